@@ -49,15 +49,16 @@ def _gift_order(amount: Column, committee: Column) -> list[Column]:
     return [amount.isNull(), -amount, committee.isNull(), committee]
 
 
-def gift_counts(gifts: DataFrame) -> DataFrame:
+def gift_counts(gifts: DataFrame, by=()) -> DataFrame:
     """Stage one: gifts counted per donor, cycle, amount, committee and employment."""
     g = keyed(gifts).select(
+        *by,
         *KEY,
         F.col("transaction_amt").alias("amount"),
         "cmte_nm",
         employment_item(F.col("occupation"), F.col("employer")).alias("item"),
     )
-    return g.groupBy(*KEY, "amount", "cmte_nm", "item").agg(F.count(F.lit(1)).alias("n"))
+    return g.groupBy(*by, *KEY, "amount", "cmte_nm", "item").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _ranked_gifts(amount: Column, committee: Column, n: Column) -> Column:
@@ -102,17 +103,28 @@ def donor_profile(
     gifts: DataFrame,
     distinct_employment_cycles: Iterable[int] = DISTINCT_EMPLOYMENT_CYCLES,
     k: int = DEFAULT_K,
+    by=(),
 ) -> DataFrame:
     """One profile row per (donor_key, cycle) with at least one gift.
 
     ``gifts`` are kept gifts with ``donor_key``.  Employment items are distinct
     in the cycles listed in ``distinct_employment_cycles`` and repeated (one
-    per gift) in the others.
+    per gift) in the others.  ``by`` names extra grouping columns (such as a
+    district code) that lead the key.
     """
-    counted = gift_counts(gifts)
+    return profiles_from_counts(gift_counts(gifts, by), distinct_employment_cycles, k, by)
+
+
+def profiles_from_counts(
+    counted: DataFrame,
+    distinct_employment_cycles: Iterable[int] = DISTINCT_EMPLOYMENT_CYCLES,
+    k: int = DEFAULT_K,
+    by=(),
+) -> DataFrame:
+    """Stage two: profiles from counted gifts (``gift_counts`` rows)."""
     amount, n = F.col("amount"), F.col("n")
     cycles = [int(c) for c in distinct_employment_cycles]
-    agg = counted.groupBy(*KEY).agg(
+    agg = counted.groupBy(*by, *KEY).agg(
         F.sum(amount * n).alias("total"),
         F.max(amount).alias("largest"),
         F.sum(F.when(amount.isNotNull(), n).otherwise(F.lit(0))).alias("number_of_donations"),
@@ -123,6 +135,7 @@ def donor_profile(
     )
     distinct = F.col("cycle").isin(cycles) if cycles else False
     return agg.select(
+        *by,
         *KEY,
         F.col("total").cast(MONEY_SUM).alias("total"),
         F.col("largest").cast(MONEY).alias("largest"),

@@ -17,19 +17,21 @@ def compare_cycles(
     profiles: DataFrame,
     cycles: Sequence[int] = REPORT_CYCLES,
     anchor: int | None = ANCHOR_CYCLE,
+    by=(),
 ) -> DataFrame:
     """One row per donor with each profile metric once per cycle (``total_2018``...).
 
     With ``anchor``, only donors with a profile in that cycle are kept, which
     is what a left join from the anchor cycle's profiles gives.  With
     ``anchor=None`` every donor of any listed cycle is kept.  A missing cycle
-    leaves its columns NULL (its count too, never 0).
+    leaves its columns NULL (its count too, never 0).  ``by`` names extra
+    grouping columns that lead the key.
     """
     cols = []
     for metric, _ in schemas.PROFILE_METRICS:
         for c in cycles:
             cols.append(F.max(F.when(F.col("cycle") == F.lit(c), F.col(metric))).alias(f"{metric}_{c}"))
-    wide = profiles.where(F.col("cycle").isin(list(cycles))).groupBy("donor_key").agg(*cols)
+    wide = profiles.where(F.col("cycle").isin(list(cycles))).groupBy(*by, "donor_key").agg(*cols)
     if anchor is not None:
         if anchor not in cycles:
             raise ValueError("anchor must be one of cycles")
@@ -47,17 +49,19 @@ def attach_lookups(
     contacts: DataFrame,
     campaign: DataFrame,
     cycles: Sequence[int] = REPORT_CYCLES,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Left-join the collapsed lookups to donors by exact key equality.
 
     ``voters``, ``contacts`` and ``campaign`` are one row per key
     (``voter_key``, ``contact_key``, ``campaign_key``), so no join multiplies
-    rows; unmatched lookups stay NULL.
+    rows; unmatched lookups stay NULL.  ``keep`` names donor columns (such as
+    a district code) carried in front of the report columns.
     """
     out = donors.join(voters, donors["donor_key"] == voters["voter_key"], "left")
     out = out.join(contacts, out["donor_key"] == contacts["contact_key"], "left")
     out = out.join(campaign, out["donor_key"] == campaign["campaign_key"], "left")
-    return out.select(*report_columns(cycles))
+    return out.select(*keep, *report_columns(cycles))
 
 
 def order_report(report: DataFrame) -> DataFrame:

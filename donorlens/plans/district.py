@@ -112,7 +112,7 @@ def lookups(tables: DonorTables, keys: DataFrame | None):
 
 
 def report_from_side_by_side(
-    spark: SparkSession, tables: DonorTables, wide: DataFrame, scope: Scope
+    spark: SparkSession, tables: DonorTables, wide: DataFrame, scope: Scope, ordered: bool = True
 ) -> DataFrame:
     """Attach the lookups to donors already side by side, and order the rows.
 
@@ -124,15 +124,21 @@ def report_from_side_by_side(
         keys = F.broadcast(keys)
     voters, contacts, campaign = lookups(tables, keys)
     out = report.attach_lookups(wide, voters, contacts, campaign, scope.cycles)
-    return report.order_report(out)
+    return report.order_report(out) if ordered else out
 
 
-def donor_report(spark: SparkSession, tables: DonorTables, scope: Scope = Scope()) -> DataFrame:
-    """The district donor report: one row per donor of the anchor cycle (or any cycle)."""
+def donor_report(
+    spark: SparkSession, tables: DonorTables, scope: Scope = Scope(), ordered: bool = True
+) -> DataFrame:
+    """The district donor report: one row per donor of the anchor cycle (or any cycle).
+
+    With ``ordered`` the rows come largest campaign giver first; a caller that
+    stores the report can skip that sort.
+    """
     checkpoint_root(spark)
     prof = district_profiles(tables, scope)
     wide = report.compare_cycles(prof, scope.cycles, scope.anchor).checkpoint(eager=True)
-    return report_from_side_by_side(spark, tables, wide, scope)
+    return report_from_side_by_side(spark, tables, wide, scope, ordered)
 
 
 def open_tables(spark: SparkSession, data_dir: str, names=None) -> DonorTables:
