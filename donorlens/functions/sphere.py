@@ -1,85 +1,61 @@
-"""Spherical geometry as column expressions.
-
-Points are unit vectors ``(x, y, z)`` held as three double columns, so every
-test stays a JVM expression inside whole-stage code generation.  ``det(a, b, c)``
-is ``(a x b) . c``: its sign tells on which side of the great circle through
-``a`` and ``b`` the point ``c`` lies.
+"""Spherical geometry tests as Spark SQL expression text.
+
+Points are unit vectors held in three double columns, named by a prefix
+(``l_a`` stands for ``l_ax, l_ay, l_az``).  Every helper returns SQL text, and
+callers wrap the finished predicate in one ``F.expr``: the expression is
+parsed once in the JVM instead of being assembled operator by operator, and
+it stays a plain arithmetic expression inside whole-stage code generation.
+
+For an edge from ``a`` to ``b``, ``n`` is the unit normal ``(a x b)/|a x b|``
+of its great circle and ``ta = n x a``, ``tb = n x b`` are the directions of
+travel at its ends (computed per edge beforehand).  ``n . p`` has the sign of
+``det(a, b, p)``: it tells on which side of the great circle ``p`` lies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-Vec = tuple[Column, Column, Column]
-
-
-def unit_vector(lon_deg: Column, lat_deg: Column) -> Vec:
-    lon = F.radians(lon_deg)
-    lat = F.radians(lat_deg)
-    return (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
+Vec = tuple[str, str, str]
 
 
 def vec(prefix: str) -> Vec:
     """The vector stored in columns ``<prefix>x``, ``<prefix>y``, ``<prefix>z``."""
-    return (F.col(prefix + "x"), F.col(prefix + "y"), F.col(prefix + "z"))
-
+    return (prefix + "x", prefix + "y", prefix + "z")
 
-def cross(a: Vec, b: Vec) -> Vec:
-    return (
-        a[1] * b[2] - a[2] * b[1],
-        a[2] * b[0] - a[0] * b[2],
-        a[0] * b[1] - a[1] * b[0],
-    )
 
+def dot(a: Vec, b: Vec) -> str:
+    return f"({a[0]} * {b[0]} + {a[1]} * {b[1]} + {a[2]} * {b[2]})"
 
-def dot(a: Vec, b: Vec) -> Column:
-    return a[0] * b[0] + a[1] * b[1] + a[2] * b[2]
 
+def dist2(a: Vec, b: Vec) -> str:
+    """Squared chord length between two unit vectors."""
+    return " + ".join(f"({x} - {y}) * ({x} - {y})" for x, y in zip(a, b))
 
-def det(a: Vec, b: Vec, c: Vec) -> Column:
-    return dot(cross(a, b), c)
 
-
-def norm(a: Vec) -> Column:
-    return F.sqrt(dot(a, a))
-
-
-def wrap_degrees(d: Column) -> Column:
+def wrap_degrees(d: str) -> str:
     """Longitude difference wrapped to [-180, 180)."""
-    return F.pmod(d + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
+    return f"(pmod(({d}) + 180.0, 360.0) - 180.0)"
 
 
-def on_arc(n: Vec, ta: Vec, tb: Vec, a: Vec, b: Vec, p: Vec, tol: float) -> Column:
-    """True when ``p`` lies on the minor arc ``a -> b`` within ``tol`` radians.
+def on_arc(n: Vec, ta: Vec, tb: Vec, a: Vec, b: Vec, p: Vec, tol: float) -> str:
+    """``p`` lies on the minor arc ``a -> b`` within ``tol`` radians.
 
-    ``n`` is the arc's unit normal ``(a x b)/|a x b|``; ``ta = n x a`` and
-    ``tb = n x b`` are the directions of travel at the two ends.  ``p`` must
-    be close to the great circle and between the ends, or close to an end.
+    ``p`` must be close to the great circle and between the ends, or close to
+    one of the ends.
     """
-    t = F.lit(tol)
-    between = (F.abs(dot(n, p)) <= t) & (dot(ta, p) >= -t) & (dot(tb, p) <= t)
-    near_a = dot(_minus(p, a), _minus(p, a)) <= F.lit(tol * tol)
-    near_b = dot(_minus(p, b), _minus(p, b)) <= F.lit(tol * tol)
-    return between | near_a | near_b
-
-
-def _minus(a: Vec, b: Vec) -> Vec:
-    return (a[0] - b[0], a[1] - b[1], a[2] - b[2])
+    t = repr(float(tol))
+    t2 = repr(float(tol) * float(tol))
+    between = f"(abs({dot(n, p)}) <= {t} AND {dot(ta, p)} >= -{t} AND {dot(tb, p)} <= {t})"
+    return f"({between} OR ({dist2(p, a)}) <= {t2} OR ({dist2(p, b)}) <= {t2})"
 
 
-def arcs_cross(n_ab: Vec, n_cd: Vec, a: Vec, b: Vec, c: Vec, d: Vec) -> Column:
-    """True when minor arcs AB and CD cross at a point interior to both.
+def arcs_cross(n_ab: Vec, n_cd: Vec, a: Vec, b: Vec, c: Vec, d: Vec) -> str:
+    """Minor arcs AB and CD cross at a point interior to both.
 
-    With unit normals ``n_ab`` and ``n_cd``, the orientations ACB, BDA, CBD
-    and DAC are ``-n_ab.c``, ``n_ab.d``, ``-n_cd.b`` and ``n_cd.a`` up to
-    positive factors; they must share one strict sign.
+    The orientations ACB, BDA, CBD and DAC are ``-n_ab.c``, ``n_ab.d``,
+    ``-n_cd.b`` and ``n_cd.a`` up to positive factors; they must share one
+    strict sign.
     """
-    s1 = -dot(n_ab, c)
-    s2 = dot(n_ab, d)
-    s3 = -dot(n_cd, b)
-    s4 = dot(n_cd, a)
-    zero = F.lit(0.0)
-    return ((s1 > zero) & (s2 > zero) & (s3 > zero) & (s4 > zero)) | (
-        (s1 < zero) & (s2 < zero) & (s3 < zero) & (s4 < zero)
-    )
+    s = [f"-{dot(n_ab, c)}", dot(n_ab, d), f"-{dot(n_cd, b)}", dot(n_cd, a)]
+    pos = " AND ".join(f"({x}) > 0.0" for x in s)
+    neg = " AND ".join(f"({x}) < 0.0" for x in s)
+    return f"(({pos}) OR ({neg}))"

@@ -22,18 +22,23 @@ from __future__ import annotations
 
 import math
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from donorlens.functions import sphere
-from donorlens.session import checkpoint_root
+from donorlens.functions import edge_arrays, sphere
+
+# The edge kernel runs in Python workers; ship it by value.
+cloudpickle.register_pickle_by_value(edge_arrays)
 
 DEFAULT_CELL_DEGREES = 0.1
 DEFAULT_TOLERANCE = 1e-10  # radians
 
 
 class _Grid:
-    """A lon/lat grid whose columns divide 360 degrees exactly."""
+    """A lon/lat grid whose columns divide 360 degrees exactly (SQL text helpers)."""
 
     def __init__(self, cell_degrees: float):
         if not cell_degrees > 0:
@@ -42,127 +47,59 @@ class _Grid:
         self.width = 360.0 / self.n_lon
         self.n_lat = int(math.ceil(180.0 / self.width))
 
-    def lon_index(self, lon: Column) -> Column:
-        return F.floor((lon + F.lit(180.0)) / F.lit(self.width)).cast("long")
+    def lon_cell(self, lon: str) -> str:
+        return f"CAST(floor(({lon} + 180.0) / {self.width!r}) AS BIGINT)"
 
-    def lat_index(self, lat: Column) -> Column:
-        raw = F.floor((lat + F.lit(90.0)) / F.lit(self.width)).cast("long")
-        return F.least(F.greatest(raw, F.lit(0).cast("long")), F.lit(self.n_lat - 1).cast("long"))
+    def lat_cell(self, lat: str) -> str:
+        raw = f"CAST(floor(({lat} + 90.0) / {self.width!r}) AS BIGINT)"
+        return f"least(greatest({raw}, CAST(0 AS BIGINT)), CAST({self.n_lat - 1} AS BIGINT))"
 
-    def wrap_lon_index(self, idx: Column) -> Column:
-        return F.pmod(idx, F.lit(self.n_lon).cast("long"))
+    def wrap(self, idx: str) -> str:
+        return f"pmod({idx}, CAST({self.n_lon} AS BIGINT))"
 
+    def lon_range(self, lo: str, hi: str) -> str:
+        return f"sequence({self.lon_cell(lo)}, {self.lon_cell(hi)})"
 
-def region_edges(regions: DataFrame, id_col: str, geom_col: str) -> DataFrame:
-    """One row per non-degenerate edge: region id, part, ring, ends and their vectors.
+    def lat_range(self, lo: str, hi: str) -> str:
+        return f"sequence({self.lat_cell(lo)}, {self.lat_cell(hi)})"
 
-    NULL geometries and NULL vertices produce no rows.  Zero-length edges
-    (repeated vertices) are kept with ``usable`` false, so that filtering them
-    can wait until after the edges are stored.
-    """
-    parts = regions.select(
-        F.col(id_col).alias("rid"), F.posexplode(F.col(geom_col)).alias("part", "rings")
-    )
-    rings = parts.select(
-        "rid", "part", F.posexplode("rings").alias("ring", "verts")
-    ).select(
-        "rid",
-        "part",
-        "ring",
-        F.filter(
-            "verts", lambda v: v.isNotNull() & v["lon"].isNotNull() & v["lat"].isNotNull()
-        ).alias("verts"),
-    )
-    nxt = F.concat(F.slice("verts", 2, F.greatest(F.size("verts"), F.lit(1))), F.slice("verts", 1, 1))
-    edges = rings.select(
-        "rid",
-        "part",
-        "ring",
-        F.posexplode(
-            F.zip_with("verts", nxt, lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-        ).alias("i", "e"),
-    ).select(
-        "rid",
-        "part",
-        "ring",
-        "i",
-        F.col("e.a.lon").alias("a_lon"),
-        F.col("e.a.lat").alias("a_lat"),
-        F.col("e.b.lon").alias("b_lon"),
-        F.col("e.b.lat").alias("b_lat"),
-    )
-    a = sphere.unit_vector(F.col("a_lon"), F.col("a_lat"))
-    b = sphere.unit_vector(F.col("b_lon"), F.col("b_lat"))
-    edges = edges.select(
-        "*",
-        *[c.alias("a" + k) for c, k in zip(a, "xyz")],
-        *[c.alias("b" + k) for c, k in zip(b, "xyz")],
-    )
-    raw = sphere.cross(sphere.vec("a"), sphere.vec("b"))
-    edges = edges.select("*", *[c.alias("r" + k) for c, k in zip(raw, "xyz")])
-    edges = edges.withColumn("n_len", sphere.norm(sphere.vec("r")))
-    n = tuple(F.col("r" + k) / F.col("n_len") for k in "xyz")
-    edges = edges.select(
-        "rid", "part", "ring", "i", "a_lon", "a_lat", "b_lon", "b_lat",
-        *[F.col(p + k) for p in "ab" for k in "xyz"],
-        *[c.alias("n" + k) for c, k in zip(n, "xyz")],
-        (F.col("n_len") > F.lit(0.0)).alias("usable"),
-    )
-    # Directions of travel at each end: n x a and n x b.
-    ta = sphere.cross(sphere.vec("n"), sphere.vec("a"))
-    tb = sphere.cross(sphere.vec("n"), sphere.vec("b"))
-    return edges.select(
-        "*",
-        *[c.alias("ta" + k) for c, k in zip(ta, "xyz")],
-        *[c.alias("tb" + k) for c, k in zip(tb, "xyz")],
-    )
 
+def region_edges(regions: DataFrame, id_col: str, geom_col: str, margin_deg: float = 0.0) -> DataFrame:
+    """One row per edge: region id, part, ring, position, ends, vectors and extent.
 
-def _edge_extent(edges: DataFrame, margin_deg: float) -> DataFrame:
-    """Add the edge's longitude span and latitude range, widened by ``margin_deg``.
+    ``n`` is the unit normal of the edge's great circle, ``ta``/``tb`` the
+    directions of travel at its ends, ``lon_lo..lon_hi`` its longitude span
+    the short way round (it may pass 180) and ``lat_lo..lat_hi`` its latitude
+    range including the arc's bulge, all widened by ``margin_deg``.
 
-    The longitude span runs the short way (it may pass 180 degrees); the
-    latitude range includes the arc's poleward or equatorward bulge.
+    This is one vectorized pass over the boundary table in Arrow batches.
+    Written as column expressions, the same arithmetic makes Catalyst copy
+    the vector expressions into inferred filters of the later joins and
+    evaluate them again for every row.
     """
-    d = sphere.wrap_degrees(F.col("b_lon") - F.col("a_lon"))
-    lo = F.when(d >= 0, F.col("a_lon")).otherwise(F.col("b_lon"))
-    lo = sphere.wrap_degrees(lo)
-    n = sphere.vec("n")
-    nz = F.col("nz")
-    # w points from the circle's centre towards its northernmost point.
-    w = (-nz * n[0], -nz * n[1], F.lit(1.0) - nz * nz)
-    along_a = sphere.dot(sphere.vec("ta"), w)
-    along_b = sphere.dot(sphere.vec("tb"), w)
-    has_top = F.abs(nz) < F.lit(1.0)
-    top_lat = F.degrees(F.acos(F.least(F.abs(nz), F.lit(1.0))))
-    north = F.when(has_top & (along_a >= 0) & (along_b <= 0), top_lat)
-    south = F.when(has_top & (along_a <= 0) & (along_b >= 0), -top_lat)
-    return edges.select(
-        "*",
-        (lo - F.lit(margin_deg)).alias("lon_lo"),
-        (lo + F.abs(d) + F.lit(margin_deg)).alias("lon_hi"),
-        (F.least(F.col("a_lat"), F.col("b_lat"), south) - F.lit(margin_deg)).alias("lat_lo"),
-        (F.greatest(F.col("a_lat"), F.col("b_lat"), north) + F.lit(margin_deg)).alias("lat_hi"),
-    )
-
-
-def _edge_strips(edges: DataFrame, grid: _Grid) -> Column:
-    return F.transform(
-        F.sequence(grid.lon_index(F.col("lon_lo")), grid.lon_index(F.col("lon_hi"))),
-        grid.wrap_lon_index,
+    schema = _edge_schema(regions.schema[id_col].dataType)
+    arrow_schema = to_arrow_schema(schema)
+    src = regions.select(F.col(id_col).alias("rid"), F.col(geom_col).alias("geom"))
+    return src.mapInArrow(lambda it: edge_arrays.edge_batches(it, margin_deg, arrow_schema), schema)
+
+
+def _edge_schema(id_type) -> StructType:
+    return StructType(
+        [
+            StructField("rid", id_type),
+            StructField("part", IntegerType()),
+            StructField("ring", IntegerType()),
+            StructField("i", IntegerType()),
+        ]
+        + [StructField(c, DoubleType()) for c in edge_arrays.EDGE_FIELDS]
     )
 
 
 def _edge_cells(edges: DataFrame, grid: _Grid) -> DataFrame:
     """Explode each edge into the grid cells its widened bounding box touches."""
-    strips = _edge_strips(edges, grid)
-    rows = F.sequence(grid.lat_index(F.col("lat_lo")), grid.lat_index(F.col("lat_hi")))
-    cells = F.flatten(
-        F.transform(
-            rows, lambda r: F.transform(strips, lambda c: r * F.lit(grid.n_lon).cast("long") + c)
-        )
-    )
-    return edges.select("*", F.explode(cells).alias("cell"))
+    rows = edges.select("*", F.explode(F.expr(grid.lat_range("lat_lo", "lat_hi"))).alias("_row"))
+    cells = rows.select("*", F.explode(F.expr(grid.lon_range("lon_lo", "lon_hi"))).alias("_col"))
+    return cells.select("*", F.expr(f"_row * {grid.n_lon} + {grid.wrap('_col')}").alias("cell"))
 
 
 _EDGE_COLS = ("rid",) + tuple(p + k for p in ("a", "b", "n", "ta", "tb") for k in "xyz")
@@ -176,14 +113,16 @@ def _boundary_pairs(left: DataFrame, right: DataFrame, grid: _Grid, tol: float)
     ln, rn = sphere.vec("l_n"), sphere.vec("r_n")
     lta, ltb = sphere.vec("l_ta"), sphere.vec("l_tb")
     rta, rtb = sphere.vec("r_ta"), sphere.vec("r_tb")
-    meet = (
-        sphere.arcs_cross(ln, rn, a, b, c, d)
-        | sphere.on_arc(ln, lta, ltb, a, b, c, tol)
-        | sphere.on_arc(ln, lta, ltb, a, b, d, tol)
-        | sphere.on_arc(rn, rta, rtb, c, d, a, tol)
-        | sphere.on_arc(rn, rta, rtb, c, d, b, tol)
+    meet = " OR ".join(
+        [
+            sphere.arcs_cross(ln, rn, a, b, c, d),
+            sphere.on_arc(ln, lta, ltb, a, b, c, tol),
+            sphere.on_arc(ln, lta, ltb, a, b, d, tol),
+            sphere.on_arc(rn, rta, rtb, c, d, a, tol),
+            sphere.on_arc(rn, rta, rtb, c, d, b, tol),
+        ]
     )
-    return l.join(r, "cell").where(meet).select(
+    return l.join(r, "cell").where(F.expr(meet)).select(
         F.col("l_rid").alias("left_rid"), F.col("r_rid").alias("right_rid")
     )
 
@@ -206,47 +145,35 @@ def _part_anchors(edges: DataFrame, grid: _Grid) -> DataFrame:
         F.col("p.ax").alias("px"),
         F.col("p.ay").alias("py"),
         F.col("p.az").alias("pz"),
-        grid.lon_index(sphere.wrap_degrees(F.col("p.a_lon"))).alias("strip"),
+        F.expr(grid.lon_cell(sphere.wrap_degrees("p.a_lon"))).alias("strip"),
     )
 
 
 def _containment_pairs(points: DataFrame, edges: DataFrame, grid: _Grid) -> DataFrame:
-    """(point's region, edge's region) where the point lies inside the edge's region."""
+    """(point's region, edge's region) where the point lies inside the edge's region.
+
+    An edge counts when it crosses the point's meridian north of the point
+    (a ray to the pole); an odd count means inside.
+    """
     e = edges.select(
-        F.explode(_edge_strips(edges, grid)).alias("strip"),
+        F.explode(F.expr(grid.lon_range("lon_lo", "lon_hi"))).alias("_col"),
         F.col("rid").alias("e_rid"),
         "a_lon",
         "b_lon",
         "nx",
         "ny",
         "nz",
-    )
+    ).select("*", F.expr(grid.wrap("_col")).alias("strip"))
     p = points.select("strip", F.col("rid").alias("p_rid"), "part", "p_lon", "px", "py", "pz")
-    da = sphere.wrap_degrees(F.col("a_lon") - F.col("p_lon"))
-    db = sphere.wrap_degrees(F.col("b_lon") - F.col("p_lon"))
-    crosses_north = (
-        ((da > 0) != (db > 0))
-        & (F.abs(da - db) < F.lit(180.0))
-        & (sphere.dot(sphere.vec("n"), sphere.vec("p")) * (db - da) < 0)
-    )
-    hits = p.join(e, "strip").where(crosses_north)
+    da = sphere.wrap_degrees("a_lon - p_lon")
+    db = sphere.wrap_degrees("b_lon - p_lon")
+    side = sphere.dot(sphere.vec("n"), sphere.vec("p"))
+    crosses_north = f"(({da} > 0) != ({db} > 0)) AND abs({da} - {db}) < 180.0 AND {side} * ({db} - {da}) < 0"
+    hits = p.join(e, "strip").where(F.expr(crosses_north))
     counts = hits.groupBy("p_rid", "part", "e_rid").count()
     return counts.where(F.col("count") % 2 == 1).select("p_rid", "e_rid")
 
 
-def _stored_edges(regions: DataFrame, id_col: str, geom_col: str, margin: float) -> DataFrame:
-    """Edges with their extents, checkpointed to the shared folder.
-
-    Each side's edges feed three joins, and the checkpoint is also an
-    optimizer barrier: without it Catalyst pushes inferred NOT NULL filters
-    from the joins down through the projections and re-evaluates the vector
-    arithmetic inside them for every row.
-    """
-    checkpoint_root(regions.sparkSession)
-    stored = _edge_extent(region_edges(regions, id_col, geom_col), margin).checkpoint(eager=True)
-    return stored.where(F.col("usable"))
-
-
 def spatial_join(
     left: DataFrame,
     right: DataFrame,
@@ -266,8 +193,8 @@ def spatial_join(
         raise ValueError("left_id and right_id must differ; rename one side first")
     grid = _Grid(cell_degrees)
     margin = math.degrees(tolerance) + 1e-9
-    l_edges = _stored_edges(left, left_id, left_geom, margin)
-    r_edges = _stored_edges(right, right_id, right_geom, margin)
+    l_edges = region_edges(left, left_id, left_geom, margin)
+    r_edges = region_edges(right, right_id, right_geom, margin)
     boundary = _boundary_pairs(l_edges, r_edges, grid, tolerance)
     left_in_right = _containment_pairs(_part_anchors(l_edges, grid), r_edges, grid).select(
         F.col("p_rid").alias("left_rid"), F.col("e_rid").alias("right_rid")
