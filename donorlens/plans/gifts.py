@@ -98,10 +98,14 @@ def build_cycles_side_by_side_either(spark: SparkSession, data_dir: str, scope:
 
 
 def reattributed_with_flag(spark: SparkSession, data_dir: str, scope: Scope = Scope(), cols=()) -> DataFrame:
-    """Nationwide reattributed gifts with a ``via_conduit`` flag."""
+    """Nationwide gifts credited to a known recipient id, with a ``via_conduit`` flag.
+
+    Conduit gifts whose memo names no committee are left out.
+    """
     t = load_tables(spark, data_dir, ("contributions",))
     base = t.contributions.select(*dict.fromkeys(["cycle", "sub_id", "cmte_id", "memo_text", *cols]))
-    return contrib.reattribute_conduits(base, scope.conduit_ids, scope.pattern, flag_col="via_conduit")
+    g = contrib.reattribute_conduits(base, scope.conduit_ids, scope.pattern, flag_col="via_conduit")
+    return g.where(F.col("cmte_id").isNotNull())
 
 
 def national_keyed_gifts(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
