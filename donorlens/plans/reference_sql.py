@@ -498,6 +498,27 @@ FROM r WHERE cmte_id IS NOT NULL GROUP BY cycle, cmte_id""",
 )
 
 
+# Streaming and incremental jobs end in the same tables as their batch forms.
+QUERIES.update(
+    {
+        "streaming_kept_gifts": _with(
+            "SELECT cycle, sub_id, cmte_id, cmte_nm, name, zip5, transaction_amt, employer, occupation, donor_key"
+            " FROM keyed"
+        ),
+        "streaming_donor_profiles": QUERIES["donor_cycle_profiles"],
+        "donor_profiles_upsert": QUERIES["donor_cycle_profiles"],
+        "donor_report_refresh": QUERIES["donor_report"],
+        "streaming_campaign_totals": CAMPAIGN_TOTALS_SQL,
+        "streaming_daily_campaign_receipts": "SELECT CAST(Receipt_Date AS DATE) AS receipt_day,"
+        " CAST(count(*) AS BIGINT) AS n_receipts, CAST(sum(Amount) AS DECIMAL(28,2)) AS total"
+        " FROM campaign_gifts GROUP BY 1",
+        "contributions_load": "SELECT cmte_id, amndt_ind, rpt_tp, transaction_pgi, image_num, transaction_tp, entity_tp,"
+        " name, city, state, zip_code, employer, occupation, transaction_dt, transaction_amt, other_id, tran_id,"
+        " file_num, memo_cd, memo_text, sub_id, cycle FROM contributions",
+    }
+)
+
+
 def reference_sql(name: str) -> str:
     """The reference statement for query ``name``, with its parts filled in."""
     text = QUERIES[name]

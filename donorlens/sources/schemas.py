@@ -16,7 +16,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampType,
+    TimestampNTZType,
 )
 
 MONEY = DecimalType(18, 2)
@@ -176,7 +176,8 @@ CAMPAIGN_KEY_PARTS = ("Donor_ZIP", "Donor_First_Name", "Donor_Last_Name")
 CAMPAIGN_GIFTS = StructType(
     [
         StructField("Receipt_ID", StringType()),
-        StructField("Receipt_Date", TimestampType()),
+        # Stored without a time zone: the calendar day is the day as stored.
+        StructField("Receipt_Date", TimestampNTZType()),
         StructField("Donor_First_Name", StringType()),
         StructField("Donor_Last_Name", StringType()),
         StructField("Donor_ZIP", StringType()),
