@@ -15,6 +15,8 @@ EDGE_FIELDS = (
     + [p + k for p in ("a", "b", "n", "ta", "tb") for k in "xyz"]
     + ["lon_lo", "lon_hi", "lat_lo", "lat_hi"]
 )
+# The boolean column marking the first kept edge of each part's shell.
+ANCHOR_FIELD = "anchor"
 
 
 def _runs(parent):
@@ -107,10 +109,19 @@ def edge_batches(batches, margin: float, schema_arrow):
             for j, k in enumerate("xyz"):
                 cols[name + k] = v[:, j]
         ring_of = vr[keep]
+        # The first kept edge of each part's shell starts at a vertex of the
+        # part: it witnesses containment.
+        part_of = ring_part[ring_of]
+        shell = ring_in_part[ring_of] == 0
+        shell_idx = np.flatnonzero(shell)
+        anchor = np.zeros(len(ring_of), dtype=bool)
+        if len(shell_idx):
+            sp = part_of[shell_idx]
+            anchor[shell_idx[np.r_[True, sp[1:] != sp[:-1]]]] = True
         arrays = [
             ids.take(pa.array(part_row[ring_part[ring_of]])),
             pa.array(part_in_row[ring_part[ring_of]].astype(np.int32)),
             pa.array(ring_in_part[ring_of].astype(np.int32)),
             pa.array(pos[keep].astype(np.int32)),
-        ] + [pa.array(cols[c]) for c in EDGE_FIELDS]
+        ] + [pa.array(cols[c]) for c in EDGE_FIELDS] + [pa.array(anchor)]
         yield pa.RecordBatch.from_arrays(arrays, schema=schema_arrow)

@@ -26,7 +26,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType
 
 from donorlens.functions import edge_arrays, sphere
 
@@ -92,6 +92,7 @@ def _edge_schema(id_type) -> StructType:
             StructField("i", IntegerType()),
         ]
         + [StructField(c, DoubleType()) for c in edge_arrays.EDGE_FIELDS]
+        + [StructField(edge_arrays.ANCHOR_FIELD, BooleanType())]
     )
 
 
@@ -128,24 +129,19 @@ def _boundary_pairs(left: DataFrame, right: DataFrame, grid: _Grid, tol: float)
 
 
 def _part_anchors(edges: DataFrame, grid: _Grid) -> DataFrame:
-    """One shell vertex of every part (the start of its first kept edge).
+    """One shell vertex of every part (the start of its first kept edge, marked by the kernel).
 
     Any vertex of a part's shell is a point of the region, so it serves as
     the witness for containment.
     """
-    first = (
-        edges.where(F.col("ring") == 0)
-        .groupBy("rid", "part")
-        .agg(F.min_by(F.struct("a_lon", "ax", "ay", "az"), F.col("i")).alias("p"))
-    )
-    return first.select(
+    return edges.where(F.col("anchor")).select(
         "rid",
         "part",
-        F.col("p.a_lon").alias("p_lon"),
-        F.col("p.ax").alias("px"),
-        F.col("p.ay").alias("py"),
-        F.col("p.az").alias("pz"),
-        F.expr(grid.lon_cell(sphere.wrap_degrees("p.a_lon"))).alias("strip"),
+        F.col("a_lon").alias("p_lon"),
+        F.col("ax").alias("px"),
+        F.col("ay").alias("py"),
+        F.col("az").alias("pz"),
+        F.expr(grid.lon_cell(sphere.wrap_degrees("a_lon"))).alias("strip"),
     )
 
 
