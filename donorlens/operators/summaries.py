@@ -185,14 +185,27 @@ def refund_summary(gifts: DataFrame) -> DataFrame:
     )
 
 
-def approx_donor_counts(gifts: DataFrame, by, rsd: float = 0.01) -> DataFrame:
-    """Exact gift counts and HyperLogLog++ distinct donor estimates per group.
+def donor_sketches(gifts: DataFrame, by, lg_k: int = 14) -> DataFrame:
+    """Exact gift counts and a mergeable HyperLogLog sketch of donor keys per group.
 
-    The sketch is merged across tasks, so no task ever holds a group's keys.
+    Sketches (Apache DataSketches HLL) can be stored per period and merged
+    later with ``hll_union_agg``, so dashboards refresh without rescanning
+    gifts.  Small groups are held as exact hash lists inside the sketch.
     """
     return gifts.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_gifts"),
-        F.approx_count_distinct("donor_key", rsd).cast("double").alias("approx_donors"),
+        F.hll_sketch_agg("donor_key", lg_k).alias("donor_sketch"),
+    )
+
+
+def approx_donor_counts(gifts: DataFrame, by, lg_k: int = 14) -> DataFrame:
+    """Exact gift counts and approximate distinct donors per group.
+
+    With ``lg_k`` = 14 the relative standard error is about 0.8%.  Sketches
+    are merged across tasks, so no task ever holds a group's keys.
+    """
+    return donor_sketches(gifts, by, lg_k).select(
+        *by, "n_gifts", F.hll_sketch_estimate("donor_sketch").cast("double").alias("approx_donors")
     )
 
 

@@ -16,13 +16,14 @@ from donorlens.sources import schemas
 from donorlens.sources.tables import load_tables, write_table
 
 # Options that make a CSV round trip exact: values are written as they are
-# (no trimming), NULL is an empty field and an empty string is a quoted "".
+# (no trimming of leading spaces), quotes are doubled, an empty string is a
+# quoted "" and NULL is written as \N, the usual marker; without a marker a
+# reader cannot tell NULL from empty text.
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
