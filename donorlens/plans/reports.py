@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.operators import identity, profiles, report, summaries
+from donorlens.operators import identity, profiles, propensity, report, summaries
 from donorlens.plans import district
 from donorlens.plans.district import Scope
 from donorlens.plans.summaries import _state_gifts, _state_zip_districts
@@ -151,3 +151,10 @@ def build_campaign_donors_outside_report(
     donors = prof.where(F.col("cycle") == F.lit(2020)).select(F.col("donor_key").alias("campaign_key"))
     totals = identity.campaign_totals(t.campaign_gifts).where(F.col("campaign_key").isNotNull())
     return totals.join(donors, "campaign_key", "left_anti")
+
+
+def build_campaign_donor_propensity(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Each district donor (either cycle) scored for giving to the campaign."""
+    rows = _report(spark, data_dir, replace(scope, anchor=None)).checkpoint()
+    scored, _ = propensity.score_donors(propensity.donor_features(rows))
+    return scored
