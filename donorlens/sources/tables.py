@@ -46,18 +46,29 @@ def read_with_schema(
 ) -> DataFrame:
     """Read ``path`` with a declared schema after checking its own columns.
 
-    Only the file footers are consulted for the check.  Columns of ``schema``
-    that are absent from the files and not required come back as NULL.
+    Only the file footers (or the CSV header) are consulted for the check.
+    Columns stored with another type are cast to the declared one; columns of
+    ``schema`` that are absent and not required come back as NULL.
     """
     reader = spark.read.format(fmt).options(**(options or {}))
     if fmt == "csv":
-        # Header-only check: the declared schema decides the types.
+        # Header-only check; the declared schema then decides the types.
         actual = reader.option("header", "true").option("inferSchema", "false").load(path).columns
-    else:
-        actual = reader.load(path).columns
-    require_columns(actual, required, path)
-    reader = spark.read.format(fmt).options(**(options or {})).schema(schema)
-    return reader.load(path)
+        require_columns(actual, required, path)
+        return spark.read.format(fmt).options(**(options or {})).schema(schema).load(path)
+    # Self-describing formats: open once, check, then conform to the schema.
+    df = reader.load(path)
+    require_columns(df.columns, required, path)
+    stored = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    cols = []
+    for f in schema.fields:
+        if f.name not in stored:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif stored[f.name] != f.dataType.simpleString():
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
