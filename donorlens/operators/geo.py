@@ -189,8 +189,13 @@ def spatial_join(
         raise ValueError("left_id and right_id must differ; rename one side first")
     grid = _Grid(cell_degrees)
     margin = math.degrees(tolerance) + 1e-9
-    l_edges = region_edges(left, left_id, left_geom, margin)
-    r_edges = region_edges(right, right_id, right_geom, margin)
+    # Boundary tables are small in bytes but heavy in work per row: spread
+    # their rows over all task slots before cutting them into edges, so the
+    # edge kernel and the broadcast joins that run inside those tasks do not
+    # stay on the one or two tasks the files happen to give.
+    slots = max(1, left.sparkSession.sparkContext.defaultParallelism)
+    l_edges = region_edges(left.repartition(slots), left_id, left_geom, margin)
+    r_edges = region_edges(right.repartition(slots), right_id, right_geom, margin)
     boundary = _boundary_pairs(l_edges, r_edges, grid, tolerance)
     left_in_right = _containment_pairs(_part_anchors(l_edges, grid), r_edges, grid).select(
         F.col("p_rid").alias("left_rid"), F.col("e_rid").alias("right_rid")
