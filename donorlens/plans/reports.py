@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from donorlens.operators import identity, profiles, propensity, report, summaries
 from donorlens.plans import district
 from donorlens.plans.district import Scope
-from donorlens.plans.summaries import _state_gifts, _state_zip_districts
+from donorlens.plans.summaries import state_district_gifts, state_zip_districts
 from donorlens.session import checkpoint_root, new_work_dir
 from donorlens.sources import schemas
 from donorlens.sources.tables import load_tables, write_table
@@ -75,7 +75,7 @@ def build_donor_report_all_districts(
     """
     t = load_tables(spark, data_dir)
     checkpoint_root(spark)
-    gifts = _state_gifts(t, scope, _state_zip_districts(t, scope))
+    gifts = state_district_gifts(t, scope, state_zip_districts(t, scope))
     by = ("district_fips_code",)
     prof = profiles.donor_profile(gifts, scope.distinct_employment_cycles, scope.k, by=by)
     wide = report.compare_cycles(prof, scope.cycles, scope.anchor, by=by).checkpoint(eager=True)

@@ -14,6 +14,7 @@ from donorlens.plans.gifts import (
     national_keyed_gifts,
     reattributed_with_flag,
 )
+from donorlens.session import checkpoint_root
 from donorlens.sources.tables import load_tables
 
 
@@ -115,8 +116,8 @@ def build_district_donor_counts(spark: SparkSession, data_dir: str, scope: Scope
     each ZIP intersects.
     """
     t = load_tables(spark, data_dir, GIFT_TABLES)
-    mapping = _state_zip_districts(t, scope)
-    gifts = _state_gifts(t, scope, mapping)
+    mapping = state_zip_districts(t, scope)
+    gifts = state_district_gifts(t, scope, mapping)
     g = gifts.where(F.col("donor_key").isNotNull())
     return g.groupBy("district_fips_code", "cycle").agg(
         F.countDistinct("donor_key").alias("n_donors"),
@@ -124,14 +125,20 @@ def build_district_donor_counts(spark: SparkSession, data_dir: str, scope: Scope
     )
 
 
-def _state_zip_districts(t, scope: Scope) -> DataFrame:
+def state_zip_districts(t, scope: Scope) -> DataFrame:
+    """Distinct (district code, ZIP) pairs of the scope's state, checkpointed.
+
+    The pairs feed two joins (the ZIP semi join and the fan-out to districts);
+    storing them once keeps the spatial join from running twice.
+    """
+    checkpoint_root(t.districts.sparkSession)
     state = t.districts.where(F.col("state_fips_code") == F.lit(scope.state))
     pairs = geo.district_zip_pairs(state, t.zip_areas, scope.cell_degrees)
     codes = state.select("geo_id", "district_fips_code")
-    return pairs.join(codes, "geo_id").select("district_fips_code", "zip_code").distinct()
+    return pairs.join(codes, "geo_id").select("district_fips_code", "zip_code").distinct().checkpoint()
 
 
-def _state_gifts(t, scope: Scope, mapping: DataFrame) -> DataFrame:
+def state_district_gifts(t, scope: Scope, mapping: DataFrame) -> DataFrame:
     """Kept gifts of all the state's districts, one row per gift and district."""
     small = fits_broadcast(t.zip_areas, scope.max_broadcast_rows)
     zips = mapping.select("zip_code").distinct()

@@ -47,7 +47,7 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for stored tables, from ``spark.checkpoint.dir``.
 
-    On a cluster the setting is required.  In local mode, where the driver is
+    On a cluster the setting is required.  In local mode, where Spark's driver is
     the only machine, an unset value is replaced by a fresh temporary folder
     that is then recorded in the session for later calls.
     """
