@@ -122,3 +122,44 @@ def key_name_variants(gifts: DataFrame) -> DataFrame:
 def unkeyed_gifts(gifts: DataFrame) -> DataFrame:
     """Kept gifts whose filed name yields no person key."""
     return gifts.where(F.col("donor_key").isNull()).select("sub_id", "cycle", "name", "transaction_amt")
+
+
+def earmark_double_filings(
+    contributions: DataFrame,
+    conduit_ids: Sequence[str] = CONDUIT_IDS,
+    pattern: str = RECIPIENT_PATTERN,
+    earmark_type: str = "15E",
+) -> DataFrame:
+    """Earmarked gifts filed both through the conduit and by their recipient.
+
+    A conduit row credited (by its memo) to committee X and a row that X
+    filed itself as an earmarked receipt describe the same gift when donor
+    name (ignoring case), five-digit ZIP, date and amount agree; the report
+    counts it twice.  Rows are
+    grouped on that description and each side counted, so a description
+    repeated many times costs one group, never all pairs.
+    """
+    via = F.col("cmte_id").isin(list(conduit_ids))
+    credited = F.when(via, extract_or_null(F.col("memo_text"), pattern, 0)).otherwise(F.col("cmte_id"))
+    side = F.when(via, "conduit").when(F.col("transaction_tp") == F.lit(earmark_type), "recipient")
+    rows = contributions.select(
+        "cycle",
+        credited.alias("cmte_id"),
+        F.lower(F.col("name")).alias("donor_name"),
+        F.substring("zip_code", 1, 5).alias("zip5"),
+        "transaction_dt",
+        "transaction_amt",
+        side.alias("side"),
+    ).where(
+        F.col("side").isNotNull() & F.col("cmte_id").isNotNull() & F.col("donor_name").isNotNull()
+        & F.col("zip5").isNotNull() & F.col("transaction_dt").isNotNull() & F.col("transaction_amt").isNotNull()
+    )
+    keys = ["cycle", "cmte_id", "donor_name", "zip5", "transaction_dt", "transaction_amt"]
+    return (
+        rows.groupBy(*keys)
+        .agg(
+            F.count(F.when(F.col("side") == "conduit", 1)).alias("n_conduit_rows"),
+            F.count(F.when(F.col("side") == "recipient", 1)).alias("n_recipient_rows"),
+        )
+        .where((F.col("n_conduit_rows") > 0) & (F.col("n_recipient_rows") > 0))
+    )

@@ -79,3 +79,9 @@ def build_contact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact-list people with several records."""
     return identity.contact_duplicates(load_tables(spark, data_dir, ("contacts",)).contacts)
 
+
+
+def build_earmark_double_filings(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Earmarked gifts that appear under both the conduit and their recipient."""
+    t = load_tables(spark, data_dir, ("contributions",))
+    return quality.earmark_double_filings(t.contributions, scope.conduit_ids, scope.pattern)

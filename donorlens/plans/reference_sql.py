@@ -519,6 +519,25 @@ QUERIES.update(
 )
 
 
+QUERIES["earmark_double_filings"] = f"""
+WITH r AS (
+  SELECT cycle,
+         CASE WHEN cmte_id = '{CONDUIT}' THEN
+              CASE WHEN regexp_matches(memo_text, 'C[0-9]+') THEN regexp_extract(memo_text, 'C[0-9]+') END
+              ELSE cmte_id END AS cmte_id,
+         lower(name) AS donor_name, substr(zip_code, 1, 5) AS zip5, transaction_dt, transaction_amt,
+         CASE WHEN cmte_id = '{CONDUIT}' THEN 'conduit' WHEN transaction_tp = '15E' THEN 'recipient' END AS side
+  FROM contributions)
+SELECT cycle, cmte_id, donor_name, zip5, transaction_dt, transaction_amt,
+       CAST(count(*) FILTER (WHERE side = 'conduit') AS BIGINT) AS n_conduit_rows,
+       CAST(count(*) FILTER (WHERE side = 'recipient') AS BIGINT) AS n_recipient_rows
+FROM r
+WHERE side IS NOT NULL AND cmte_id IS NOT NULL AND donor_name IS NOT NULL AND zip5 IS NOT NULL
+  AND transaction_dt IS NOT NULL AND transaction_amt IS NOT NULL
+GROUP BY cycle, cmte_id, donor_name, zip5, transaction_dt, transaction_amt
+HAVING count(*) FILTER (WHERE side = 'conduit') > 0 AND count(*) FILTER (WHERE side = 'recipient') > 0"""
+
+
 def reference_sql(name: str) -> str:
     """The reference statement for query ``name``, with its parts filled in."""
     text = QUERIES[name]
