@@ -538,6 +538,46 @@ GROUP BY cycle, cmte_id, donor_name, zip5, transaction_dt, transaction_amt
 HAVING count(*) FILTER (WHERE side = 'conduit') > 0 AND count(*) FILTER (WHERE side = 'recipient') > 0"""
 
 
+_KEY_EXPR = lower_key(
+    "zip5 || '+' || (CASE WHEN regexp_matches(name, ', ([^ ]*)') THEN regexp_extract(name, ', ([^ ]*)', 1) END)"
+    " || '+' || regexp_extract(name, '^[^ ,]*', 0)"
+)
+
+QUERIES["district_donor_counts"] = (
+    "WITH "
+    + _spatial_ctes(f"WHERE state_fips_code = '{STATE}'")
+    + f""",
+mapping AS (SELECT DISTINCT d.district_fips_code, p.rid AS zip_code FROM pairs p JOIN districts d ON d.geo_id = p.lid),
+reattributed AS ({_REATTRIBUTED}),
+named AS (
+  SELECT r.cycle, r.name, substr(r.zip_code, 1, 5) AS zip5, r.transaction_amt
+  FROM reattributed r JOIN committees c ON c.cycle = r.cycle AND c.cmte_id = r.cmte_id
+  WHERE substr(r.zip_code, 1, 5) IN (SELECT zip_code FROM mapping)),
+keyed AS (SELECT *, {_KEY_EXPR} AS donor_key FROM named)
+SELECT m.district_fips_code, k.cycle, CAST(count(DISTINCT k.donor_key) AS BIGINT) AS n_donors,
+       CAST(sum(k.transaction_amt) AS DECIMAL(28,2)) AS total
+FROM keyed k JOIN mapping m ON m.zip_code = k.zip5
+WHERE k.donor_key IS NOT NULL
+GROUP BY m.district_fips_code, k.cycle"""
+)
+
+
+def _boundary_problem(geom: str) -> str:
+    return f"""CASE WHEN {geom} IS NULL THEN 'null'
+         WHEN len({geom}) = 0 OR list_bool_and(list_transform({geom}, lambda p: len(flatten(p)) = 0)) THEN 'empty'
+         WHEN list_bool_or(list_transform({geom}, lambda p: coalesce(list_bool_or(list_transform(p,
+              lambda r: len(list_distinct(list_filter(r, lambda v: v IS NOT NULL))) < 3)), false))) THEN 'short_ring'
+         END"""
+
+
+QUERIES["boundary_checks"] = f"""
+SELECT * FROM (
+  SELECT 'districts' AS source, geo_id AS id, {_boundary_problem("district_geom")} AS problem FROM districts
+  UNION ALL
+  SELECT 'zip_areas', zip_code, {_boundary_problem("zip_code_geom")} FROM zip_areas)
+WHERE problem IS NOT NULL"""
+
+
 def reference_sql(name: str) -> str:
     """The reference statement for query ``name``, with its parts filled in."""
     text = QUERIES[name]
