@@ -132,7 +132,3 @@ def write_table(df: DataFrame, path: str, partition_by=(), mode: str = "errorife
     writer.parquet(path)
     return path
 
-
-def table_row_count(spark: SparkSession, data_dir: str, name: str) -> int:
-    """Row count of a stored table, answered from Parquet footers."""
-    return spark.read.parquet(table_path(data_dir, name)).count()

@@ -14,7 +14,6 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v=(\d+)$")
@@ -78,16 +77,8 @@ def upsert(base: DataFrame, changed: DataFrame, keys) -> DataFrame:
     return kept.unionByName(changed.select(*base.columns))
 
 
-def touched(changed: DataFrame, keys) -> DataFrame:
-    """Distinct keys of the changed rows."""
-    return changed.select(*keys).distinct()
-
-
 def semi(df: DataFrame, keys_df: DataFrame, keys) -> DataFrame:
     """Rows of ``df`` whose key (NULL-safe) appears in ``keys_df``."""
     cond = [df[k].eqNullSafe(keys_df[k]) for k in keys]
     return df.join(keys_df, cond, "left_semi")
 
-
-def null_safe_keys(keys) -> list:
-    return [F.col(k) for k in keys]

@@ -8,7 +8,6 @@ from __future__ import annotations
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from donorlens.operators import contributions as contrib
 from donorlens.operators import identity, profiles, report

@@ -52,3 +52,13 @@ def test_filters_reach_the_scan(spark, small_dir):
     from donorlens.operators import geo
 
     assert "EqualTo(state_fips_code,36)" in plan_text(geo.select_district(t.districts, "36", "12"))
+
+
+def test_hot_keys_are_combined_before_the_shuffle(spark, small_dir):
+    # Profiles: the first aggregation runs partially on the map side.
+    text = plan_text(gifts.build_donor_cycle_profiles(spark, small_dir))
+    assert "partial_count(1)" in text
+    assert text.count("Exchange hashpartitioning") >= 2
+    # Top gifts: Spark limits each task to k rows per donor before the shuffle.
+    top = plan_text(gifts.build_top_gifts(spark, small_dir))
+    assert "WindowGroupLimit" in top
