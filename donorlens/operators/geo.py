@@ -170,6 +170,24 @@ def _containment_pairs(points: DataFrame, edges: DataFrame, grid: _Grid) -> Data
     return counts.where(F.col("count") % 2 == 1).select("p_rid", "e_rid")
 
 
+REGIONS_PER_TASK = 64
+
+
+def _spread(regions: DataFrame) -> DataFrame:
+    """Spread boundary rows over enough tasks for the work they carry.
+
+    Boundary tables are small in bytes but heavy in work per row, so the one
+    or two tasks their files give would carry the edge kernel and the
+    broadcast joins that run inside them.  Rows are redistributed to about
+    ``REGIONS_PER_TASK`` per task, never more tasks than the cluster's slots.
+    """
+    slots = max(1, regions.sparkSession.sparkContext.defaultParallelism)
+    wanted = min(slots, max(1, math.ceil(regions.count() / REGIONS_PER_TASK)))
+    if wanted <= regions.rdd.getNumPartitions():
+        return regions
+    return regions.repartition(wanted)
+
+
 def spatial_join(
     left: DataFrame,
     right: DataFrame,
@@ -189,13 +207,8 @@ def spatial_join(
         raise ValueError("left_id and right_id must differ; rename one side first")
     grid = _Grid(cell_degrees)
     margin = math.degrees(tolerance) + 1e-9
-    # Boundary tables are small in bytes but heavy in work per row: spread
-    # their rows over all task slots before cutting them into edges, so the
-    # edge kernel and the broadcast joins that run inside those tasks do not
-    # stay on the one or two tasks the files happen to give.
-    slots = max(1, left.sparkSession.sparkContext.defaultParallelism)
-    l_edges = region_edges(left.repartition(slots), left_id, left_geom, margin)
-    r_edges = region_edges(right.repartition(slots), right_id, right_geom, margin)
+    l_edges = region_edges(_spread(left), left_id, left_geom, margin)
+    r_edges = region_edges(_spread(right), right_id, right_geom, margin)
     boundary = _boundary_pairs(l_edges, r_edges, grid, tolerance)
     left_in_right = _containment_pairs(_part_anchors(l_edges, grid), r_edges, grid).select(
         F.col("p_rid").alias("left_rid"), F.col("e_rid").alias("right_rid")
