@@ -114,28 +114,45 @@ def filed_name_parts(df: DataFrame, name_col: str = "name") -> DataFrame:
     return df.withColumn("first_raw", first).withColumn("last_raw", last)
 
 
+def deletion_variants(col: str) -> Column:
+    """The string itself and every string made by deleting one of its characters.
+
+    Two strings within one edit (insertion, deletion or substitution) share
+    at least one such variant, so an equi-join on variants finds every pair
+    within one edit without comparing all pairs of a block.
+    """
+    return F.expr(
+        f"array_distinct(concat(array({col}), transform(sequence(1, length({col})), "
+        f"i -> concat(substr({col}, 1, i - 1), substr({col}, i + 1)))))"
+    )
+
+
 def match_people(donors: DataFrame, records: DataFrame, max_last_distance: int = 1) -> DataFrame:
-    """Match donors to records on normalized identity, then fuzzily within blocks.
+    """Match donors to records on normalized identity, then on near-identical names.
 
     Both inputs carry ``zip5``, ``first_n``, ``last_n`` (cleaned) and ``person``
-    (normalized key).  Exact normalized matches join on ``person``.  Fuzzy
-    matches join on the block (ZIP, first initial, Soundex of the surname) and
-    keep pairs whose surnames are within ``max_last_distance`` edits and whose
-    first names agree or one is a prefix of the other.
+    (normalized key).  Normalized matches join on ``person``.  Near matches
+    join on (ZIP, first initial, one-deletion variant of the surname), which
+    pairs only surnames within one edit, and keep pairs whose first names
+    agree or one is a prefix of the other.
     """
+    if max_last_distance > 1:
+        raise ValueError("near matches are found within one edit of the surname")
     exact = donors.join(records, "person").select(
         "donor_key", "source", "row_id", "record_key", F.lit("normalized").alias("method"),
         F.lit(0).alias("distance"),
     )
     d = donors.select(
         "donor_key", F.col("person").alias("d_person"), "zip5",
-        F.substring("first_n", 1, 1).alias("fi"), F.soundex("last_n").alias("sx"),
+        F.substring("first_n", 1, 1).alias("fi"),
         F.col("first_n").alias("d_first"), F.col("last_n").alias("d_last"),
+        F.explode(deletion_variants("last_n")).alias("variant"),
     )
     r = records.select(
         "source", "row_id", "record_key", F.col("person").alias("r_person"), "zip5",
-        F.substring("first_n", 1, 1).alias("fi"), F.soundex("last_n").alias("sx"),
+        F.substring("first_n", 1, 1).alias("fi"),
         F.col("first_n").alias("r_first"), F.col("last_n").alias("r_last"),
+        F.explode(deletion_variants("last_n")).alias("variant"),
     )
     dist = F.levenshtein("d_last", "r_last")
     firsts_agree = (
@@ -143,9 +160,10 @@ def match_people(donors: DataFrame, records: DataFrame, max_last_distance: int =
         | F.col("d_first").startswith(F.col("r_first"))
         | F.col("r_first").startswith(F.col("d_first"))
     )
-    fuzzy = (
-        d.join(r, ["zip5", "fi", "sx"])
+    near = (
+        d.join(r, ["zip5", "fi", "variant"])
         .where((F.col("d_person") != F.col("r_person")) & (dist <= max_last_distance) & firsts_agree)
         .select("donor_key", "source", "row_id", "record_key", F.lit("fuzzy").alias("method"), dist.alias("distance"))
+        .distinct()
     )
-    return exact.unionByName(fuzzy)
+    return exact.unionByName(near)

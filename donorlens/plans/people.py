@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from donorlens.operators import identity, linking
 from donorlens.operators import contributions as contrib
+from donorlens.session import checkpoint_root
 from donorlens.sources.tables import load_tables
 
 
@@ -101,7 +102,9 @@ def donor_identity_matches(
             lookup(campaign_gifts, "campaign_gifts", "Receipt_ID", "campaign_key", identity.schemas.CAMPAIGN_KEY_PARTS)
         )
     ).distinct()
-    matches = linking.match_people(donors, records)
+    # Both sides feed two joins (normalized and near matches): store them once.
+    checkpoint_root(contributions.sparkSession)
+    matches = linking.match_people(donors.checkpoint(), records.checkpoint())
     method = F.when(F.col("donor_key") == F.col("record_key"), "exact").otherwise(F.col("method"))
     return matches.select("donor_key", "source", "row_id", "record_key", method.alias("method"), "distance").distinct()
 
