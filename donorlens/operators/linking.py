@@ -127,14 +127,28 @@ def deletion_variants(col: str) -> Column:
     )
 
 
+def leading_parts(col: str) -> Column:
+    """Every leading part of the string, from its first character to the whole.
+
+    An empty string yields itself, so empty first names still pair with each
+    other.
+    """
+    return F.expr(f"transform(sequence(1, greatest(length({col}), 1)), i -> substr({col}, 1, i))")
+
+
 def match_people(donors: DataFrame, records: DataFrame, max_last_distance: int = 1) -> DataFrame:
     """Match donors to records on normalized identity, then on near-identical names.
 
     Both inputs carry ``zip5``, ``first_n``, ``last_n`` (cleaned) and ``person``
     (normalized key).  Normalized matches join on ``person``.  Near matches
-    join on (ZIP, first initial, one-deletion variant of the surname), which
-    pairs only surnames within one edit, and keep pairs whose first names
-    agree or one is a prefix of the other.
+    are pairs in one ZIP whose surnames are within one edit and whose first
+    names agree or one is a leading part of the other (``J`` and ``JOHN``).
+
+    Every rule is part of the join key, so the join returns candidate matches
+    only, never all pairs of a ZIP or surname block: the surname side joins
+    on a shared one-deletion variant, and the first-name side joins one
+    name's leading parts to the other's whole name, once in each direction.
+    Each name adds at most (surname length + 1) x (first-name length) rows.
     """
     if max_last_distance > 1:
         raise ValueError("near matches are found within one edit of the surname")
@@ -144,25 +158,27 @@ def match_people(donors: DataFrame, records: DataFrame, max_last_distance: int =
     )
     d = donors.select(
         "donor_key", F.col("person").alias("d_person"), "zip5",
-        F.substring("first_n", 1, 1).alias("fi"),
         F.col("first_n").alias("d_first"), F.col("last_n").alias("d_last"),
         F.explode(deletion_variants("last_n")).alias("variant"),
     )
     r = records.select(
         "source", "row_id", "record_key", F.col("person").alias("r_person"), "zip5",
-        F.substring("first_n", 1, 1).alias("fi"),
         F.col("first_n").alias("r_first"), F.col("last_n").alias("r_last"),
         F.explode(deletion_variants("last_n")).alias("variant"),
     )
-    dist = F.levenshtein("d_last", "r_last")
-    firsts_agree = (
-        (F.col("d_first") == F.col("r_first"))
-        | F.col("d_first").startswith(F.col("r_first"))
-        | F.col("r_first").startswith(F.col("d_first"))
+    keys = ["zip5", "variant", "first_key"]
+    # The record's first name is a leading part of the donor's (equal included) ...
+    record_shorter = d.withColumn("first_key", F.explode(leading_parts("d_first"))).join(
+        r.withColumn("first_key", F.col("r_first")), keys
+    )
+    # ... or the donor's is a leading part of the record's.
+    donor_shorter = d.withColumn("first_key", F.col("d_first")).join(
+        r.withColumn("first_key", F.explode(leading_parts("r_first"))), keys
     )
+    dist = F.levenshtein("d_last", "r_last")
     near = (
-        d.join(r, ["zip5", "fi", "variant"])
-        .where((F.col("d_person") != F.col("r_person")) & (dist <= max_last_distance) & firsts_agree)
+        record_shorter.unionByName(donor_shorter)
+        .where((F.col("d_person") != F.col("r_person")) & (dist <= max_last_distance))
         .select("donor_key", "source", "row_id", "record_key", F.lit("fuzzy").alias("method"), dist.alias("distance"))
         .distinct()
     )

@@ -96,3 +96,56 @@ def test_identity_matching_beyond_the_exact_key(spark, small_dir):
     assert got[("10002+eva+müller", "v3")] == "normalized"
     assert got[("10003+kate+smith", "v4")] == "fuzzy"
     assert ("10003+kate+smith", "v5") not in got
+
+
+def _edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        prev, row[0] = row[0], i
+        for j, cb in enumerate(b, 1):
+            prev, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, prev + (ca != cb))
+    return row[-1]
+
+
+def test_near_matches_equal_brute_force(spark):
+    # Short names over a two-letter alphabet, so that edits, transpositions,
+    # leading parts, empty and missing names all occur; none are real people.
+    rng = random.Random(11)
+    firsts = ["", "j", "jo", "jon", "ja", "jab", None]
+
+    def person_rows(n):
+        rows = []
+        for _ in range(n):
+            zip5 = rng.choice(["10001", "10002", None])
+            first = rng.choice(firsts)
+            last = rng.choice([None, ""] + ["".join(rng.choice("ab") for _ in range(rng.randint(1, 4))) for _ in range(6)])
+            person = None if zip5 is None or first is None or last is None else f"{zip5}+{first}+{last}"
+            rows.append((zip5, first, last, person))
+        return rows
+
+    donor_rows = [(f"d{i}", *row) for i, row in enumerate(person_rows(60))]
+    record_rows = [(rng.choice(["voters", "contacts"]), str(i), f"r{i}", *row) for i, row in enumerate(person_rows(60))]
+    donors = spark.createDataFrame(
+        donor_rows, "donor_key string, zip5 string, first_n string, last_n string, person string"
+    ).where(F.col("person").isNotNull())
+    records = spark.createDataFrame(
+        record_rows, "source string, row_id string, record_key string, zip5 string, first_n string, last_n string, person string"
+    ).where(F.col("person").isNotNull())
+
+    def leading_part(a, b):
+        return a != "" and b.startswith(a)
+
+    expected = set()
+    for dk, dz, dfirst, dlast, dp in donor_rows:
+        for src, rid, rk, rz, rfirst, rlast, rp in record_rows:
+            if dp is None or rp is None:
+                continue
+            if dp == rp:
+                expected.add((dk, src, rid, rk, "normalized", 0))
+            elif dz == rz and _edit_distance(dlast, rlast) <= 1 and (
+                dfirst == rfirst or leading_part(dfirst, rfirst) or leading_part(rfirst, dfirst)
+            ):
+                expected.add((dk, src, rid, rk, "fuzzy", _edit_distance(dlast, rlast)))
+    got = {tuple(r) for r in linking.match_people(donors, records).collect()}
+    assert got == expected
+    assert any(m[4] == "fuzzy" for m in expected)
