@@ -209,6 +209,46 @@ def approx_donor_counts(gifts: DataFrame, by, lg_k: int = 14) -> DataFrame:
     )
 
 
+def monthly_donor_sketches(gifts: DataFrame, by, lg_k: int = 14) -> DataFrame:
+    """Per group and calendar month of the gift date: gifts, dollars and a donor sketch.
+
+    Stored once, these rows answer distinct-donor questions for any run of
+    months by merging sketches (``rollup_donor_sketches``) instead of
+    rescanning gifts.  Undated gifts fall in a NULL month.
+    """
+    return (
+        gifts.withColumn("month", F.trunc("transaction_dt", "month"))
+        .groupBy(*by, "month")
+        .agg(
+            F.count(F.lit(1)).alias("n_gifts"),
+            _money_sum().alias("total"),
+            F.hll_sketch_agg("donor_key", lg_k).alias("donor_sketch"),
+        )
+    )
+
+
+def rollup_donor_sketches(sketches: DataFrame, by, first_month=None, last_month=None) -> DataFrame:
+    """Merge stored monthly sketches per group, optionally over a run of months.
+
+    ``first_month`` and ``last_month`` (dates or ``'YYYY-MM-01'`` text) bound
+    the months taken, both included; with a bound set, undated gifts are left
+    out.  Gift counts and dollars add up exactly; distinct donors are
+    estimated from the merged sketch, so a donor giving in several months
+    counts once.
+    """
+    if first_month is not None:
+        sketches = sketches.where(F.col("month") >= F.to_date(F.lit(str(first_month))))
+    if last_month is not None:
+        sketches = sketches.where(F.col("month") <= F.to_date(F.lit(str(last_month))))
+    return sketches.groupBy(*by).agg(
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        F.sum("n_gifts").alias("n_gifts"),
+        F.sum("total").cast(MONEY_SUM).alias("total"),
+        F.hll_sketch_estimate(F.hll_union_agg("donor_sketch")).cast("double").alias("approx_donors"),
+    )
+
+
 def approx_gift_quantiles(gifts: DataFrame, by, accuracy: int = 1000) -> DataFrame:
     """Median and 90th percentile gift per group from mergeable quantile sketches."""
     amt = F.col("transaction_amt").cast("double")

@@ -14,7 +14,7 @@ from donorlens.plans.gifts import (
     national_keyed_gifts,
     reattributed_with_flag,
 )
-from donorlens.session import checkpoint_root
+from donorlens.session import checkpoint_root, new_work_dir
 from donorlens.sources.tables import load_tables
 
 
@@ -161,6 +161,30 @@ def build_approx_committee_donor_counts(spark: SparkSession, data_dir: str, scop
     return summaries.approx_donor_counts(national_keyed_gifts(spark, data_dir, scope), ("cycle", "cmte_id"))
 
 
+def store_monthly_donor_sketches(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> str:
+    """Write the district's per-(ZIP, cycle, month) donor sketches; return the folder.
+
+    The table is partitioned by cycle below the shared folder, so a range
+    rollup reads only the cycles it needs.  It holds one small row per ZIP
+    and month whatever the number of gifts.
+    """
+    g = district_gifts(spark, data_dir, scope, extra_cols=("transaction_dt",))
+    path = new_work_dir(spark, "monthly_donor_sketches")
+    summaries.monthly_donor_sketches(g, ("zip5", "cycle")).write.partitionBy("cycle").parquet(path)
+    return path
+
+
+def build_donor_sketch_rollup(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """District gifts, dollars and approximate donors per ZIP and cycle, from stored monthly sketches.
+
+    The gifts are scanned once to store the monthly sketches; the answer is
+    then the merge of those sketches, the same merge a dashboard runs for
+    any run of months without touching the gifts again.
+    """
+    stored = spark.read.parquet(store_monthly_donor_sketches(spark, data_dir, scope))
+    return summaries.rollup_donor_sketches(stored, ("zip5", "cycle"))
+
+
 def build_approx_committee_gift_quantiles(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Nationwide median and 90th percentile gift per recipient and cycle."""
     g = reattributed_with_flag(spark, data_dir, scope, ("transaction_amt",))

@@ -40,3 +40,32 @@ def test_quantiles_within_one_percent_of_rank(spark, mid_dir):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= slack
+
+
+def test_stored_monthly_sketches_roll_up_within_five_percent(spark, mid_dir):
+    from donorlens.operators import summaries as ops
+
+    rolled = {(r.zip5, r.cycle): r for r in summaries.build_donor_sketch_rollup(spark, mid_dir).collect()}
+    exact = {(r.zip5, r.cycle): r for r in summaries.build_zip_cycle_totals(spark, mid_dir).collect()}
+    assert rolled and rolled.keys() == exact.keys()
+    for key, r in rolled.items():
+        assert r.n_gifts == exact[key].n_gifts and r.total == exact[key].total
+        assert abs(r.approx_donors - exact[key].n_donors) <= 0.05 * exact[key].n_donors
+
+    # A run of months: merged sketches against exact distinct donors of the same gifts.
+    stored = spark.read.parquet(summaries.store_monthly_donor_sketches(spark, mid_dir))
+    first, last = "2019-04-01", "2020-03-01"
+    ranged = {(r.zip5, r.cycle): r for r in ops.rollup_donor_sketches(stored, ("zip5", "cycle"), first, last).collect()}
+    g = gifts.district_gifts(spark, mid_dir, extra_cols=("transaction_dt",)).where(
+        F.col("transaction_dt").between(F.to_date(F.lit(first)), F.last_day(F.to_date(F.lit(last))))
+    )
+    truth = {
+        (r.zip5, r.cycle): r
+        for r in g.groupBy("zip5", "cycle").agg(
+            F.countDistinct("donor_key").alias("donors"), F.count(F.lit(1)).alias("n")
+        ).collect()
+    }
+    assert ranged and ranged.keys() == truth.keys()
+    for key, r in ranged.items():
+        assert r.n_gifts == truth[key].n
+        assert abs(r.approx_donors - truth[key].donors) <= 0.05 * truth[key].donors
