@@ -176,6 +176,33 @@ def monthly_totals(gifts: DataFrame) -> DataFrame:
     )
 
 
+def committee_monthly_trends(gifts: DataFrame) -> DataFrame:
+    """Per recipient committee, cycle and month: gifts, donors, dollars and the running total.
+
+    ``cumulative_total`` adds the committee's dollars of the cycle month by
+    month; undated gifts form a NULL month with no running total.  The window
+    runs over the aggregated months, a few dozen rows per committee and
+    cycle, so a committee holding most gifts never lands whole in one task.
+    """
+    monthly = (
+        gifts.withColumn("month", F.trunc("transaction_dt", "month"))
+        .groupBy("cmte_id", "cycle", "month")
+        .agg(
+            F.count(F.lit(1)).alias("n_gifts"),
+            F.countDistinct("donor_key").alias("n_donors"),
+            _money_sum().alias("total"),
+        )
+    )
+    so_far = (
+        Window.partitionBy("cmte_id", "cycle")
+        .orderBy(F.col("month").asc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return monthly.withColumn(
+        "cumulative_total", F.when(F.col("month").isNotNull(), F.sum("total").over(so_far).cast(MONEY_SUM))
+    )
+
+
 def refund_summary(gifts: DataFrame) -> DataFrame:
     """Refunds (negative amounts) per donor and cycle."""
     return (

@@ -103,6 +103,11 @@ def build_monthly_gift_totals(spark: SparkSession, data_dir: str, scope: Scope =
     return summaries.monthly_totals(district_gifts(spark, data_dir, scope, extra_cols=("transaction_dt",)))
 
 
+def build_committee_cycle_trends(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """District gifts, donors and dollars per recipient committee, cycle and month, with running dollars."""
+    return summaries.committee_monthly_trends(district_gifts(spark, data_dir, scope, extra_cols=("transaction_dt",)))
+
+
 def build_refund_summary(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Refunds per district donor and cycle."""
     return summaries.refund_summary(district_gifts(spark, data_dir, scope))
