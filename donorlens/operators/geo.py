@@ -33,7 +33,10 @@ from donorlens.functions import edge_arrays, sphere
 # The edge kernel runs in Python workers; ship it by value.
 cloudpickle.register_pickle_by_value(edge_arrays)
 
-DEFAULT_CELL_DEGREES = 0.1
+# None sizes the grid from the edges themselves (``edge_cell_degrees``).
+DEFAULT_CELL_DEGREES = None
+MIN_CELL_DEGREES = 1e-4
+MAX_CELL_DEGREES = 1.0
 DEFAULT_TOLERANCE = 1e-10  # radians
 
 
@@ -188,6 +191,27 @@ def _spread(regions: DataFrame) -> DataFrame:
     return regions.repartition(wanted)
 
 
+def edge_cell_degrees(*edge_sets: DataFrame, quantile: float = 0.9) -> float:
+    """A grid cell size that fits the edges: the 90th percentile of their extents.
+
+    Cells much larger than the edges hold many edges of both sides, and the
+    edge pairs to test grow with the square of the boundary detail; cells
+    much smaller cut each long edge into many cells.  A cell as wide as most
+    edges keeps nearly every edge in one to four cells at any detail.  The
+    percentile is a distributed sketch; one number reaches Spark's driver.
+    """
+    extents = None
+    for edges in edge_sets:
+        e = edges.select(
+            F.greatest(F.col("lon_hi") - F.col("lon_lo"), F.col("lat_hi") - F.col("lat_lo")).alias("extent")
+        )
+        extents = e if extents is None else extents.unionByName(e)
+    q = extents.agg(F.percentile_approx("extent", quantile, 1000)).first()[0]
+    if q is None:
+        return MAX_CELL_DEGREES
+    return min(MAX_CELL_DEGREES, max(MIN_CELL_DEGREES, float(q)))
+
+
 def spatial_join(
     left: DataFrame,
     right: DataFrame,
@@ -195,20 +219,21 @@ def spatial_join(
     left_geom: str,
     right_id: str,
     right_geom: str,
-    cell_degrees: float = DEFAULT_CELL_DEGREES,
+    cell_degrees: float | None = DEFAULT_CELL_DEGREES,
     tolerance: float = DEFAULT_TOLERANCE,
 ) -> DataFrame:
     """Distinct ``(left_id, right_id)`` pairs of regions that share a point.
 
     Touching and containment count.  The relation is symmetric and does not
-    depend on ``cell_degrees``, which only sets the grid used to pair edges.
+    depend on ``cell_degrees``, which only sets the grid used to pair edges;
+    ``None`` sizes the grid from the edges (``edge_cell_degrees``).
     """
     if left_id == right_id:
         raise ValueError("left_id and right_id must differ; rename one side first")
-    grid = _Grid(cell_degrees)
     margin = math.degrees(tolerance) + 1e-9
     l_edges = region_edges(_spread(left), left_id, left_geom, margin)
     r_edges = region_edges(_spread(right), right_id, right_geom, margin)
+    grid = _Grid(cell_degrees if cell_degrees is not None else edge_cell_degrees(l_edges, r_edges))
     boundary = _boundary_pairs(l_edges, r_edges, grid, tolerance)
     left_in_right = _containment_pairs(_part_anchors(l_edges, grid), r_edges, grid).select(
         F.col("p_rid").alias("left_rid"), F.col("e_rid").alias("right_rid")
@@ -228,7 +253,7 @@ def select_district(districts: DataFrame, state: str, district: str) -> DataFram
 
 
 def district_zip_pairs(
-    districts: DataFrame, zip_areas: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES
+    districts: DataFrame, zip_areas: DataFrame, cell_degrees: float | None = DEFAULT_CELL_DEGREES
 ) -> DataFrame:
     """Every intersecting ``(geo_id, zip_code)`` pair."""
     return spatial_join(
@@ -247,7 +272,7 @@ def district_zips(
     zip_areas: DataFrame,
     state: str,
     district: str,
-    cell_degrees: float = DEFAULT_CELL_DEGREES,
+    cell_degrees: float | None = DEFAULT_CELL_DEGREES,
 ) -> DataFrame:
     """Distinct ZIP codes whose area intersects the chosen district.
 
@@ -265,7 +290,7 @@ def district_zip_array(zips: DataFrame) -> DataFrame:
 
 
 def district_zip_counts(
-    districts: DataFrame, zip_areas: DataFrame, cell_degrees: float = DEFAULT_CELL_DEGREES
+    districts: DataFrame, zip_areas: DataFrame, cell_degrees: float | None = DEFAULT_CELL_DEGREES
 ) -> DataFrame:
     """ZIP areas intersecting each district row, zero included."""
     counts = (

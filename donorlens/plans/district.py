@@ -48,7 +48,7 @@ class Scope:
     distinct_employment_cycles: tuple[int, ...] = field(
         default=profiles.DISTINCT_EMPLOYMENT_CYCLES
     )
-    cell_degrees: float = geo.DEFAULT_CELL_DEGREES
+    cell_degrees: float | None = geo.DEFAULT_CELL_DEGREES
     max_broadcast_rows: int = MAX_BROADCAST_ROWS
 
 
