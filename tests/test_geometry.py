@@ -54,7 +54,7 @@ def brute_expected():
     return {(name, name) for name, _, _, hit in CASES if hit}
 
 
-@pytest.mark.parametrize("cell", [0.1, 1.0, 7.5, 90.0])
+@pytest.mark.parametrize("cell", [None, 0.1, 1.0, 7.5, 90.0])
 def test_cases_at_any_cell_size(spark, sides, cell):
     left, right = sides
     got = {(r.lid, r.rid) for r in geo.spatial_join(left, right, "lid", "lg", "rid", "rg", cell).collect()}
