@@ -104,3 +104,15 @@ def test_district_zip_array_has_one_row_even_when_empty(spark, small_dir):
     t = load_tables(spark, small_dir, ("districts", "zip_areas"))
     row = geo.district_zip_array(geo.district_zips(t.districts, t.zip_areas, "99", "01")).collect()
     assert len(row) == 1 and row[0].zip_codes == [] and row[0].n_zips == 0
+
+
+def test_cell_size_follows_edges_within_bounds(spark):
+    def edges(extents):
+        return spark.createDataFrame(
+            [(0.0, e, 10.0, 10.0 + e / 2) for e in extents], "lon_lo double, lon_hi double, lat_lo double, lat_hi double"
+        )
+
+    assert geo.edge_cell_degrees(edges([1e-6] * 20)) == geo.MIN_CELL_DEGREES
+    assert geo.edge_cell_degrees(edges([5.0] * 20)) == geo.MAX_CELL_DEGREES
+    # Most edges are 0.01 degree long, a few long ones do not set the size.
+    assert geo.edge_cell_degrees(edges([0.01] * 95), edges([3.0] * 5)) == pytest.approx(0.01)
