@@ -31,6 +31,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def lookup_side(df: DataFrame, max_rows: int = 5_000_000) -> DataFrame:
+    """A stored table of a few numbers a row, marked for broadcast if it has few rows.
+
+    A larger table is left as it is, for a shuffled join.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def words(text: Column) -> Column:
     """The words of a text in order; NULL has none."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), SEPARATORS), lambda w: w != "")

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.llm.common import let, read_table, stored, words
+from donorlens.llm.common import let, lookup_side, read_table, stored, words
 from donorlens.llm.similarity import ODD, list_values, mixed
 
 STEPS = 14
@@ -215,4 +215,4 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_leaking_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` without those that hold a copy of a benchmark item."""
     leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(stored(leaks, "decontamination"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(lookup_side(stored(leaks, "decontamination")), "doc_id", "left_anti").select(*docs.columns)

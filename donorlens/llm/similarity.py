@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.llm.common import let, read_table, stored, words
+from donorlens.llm.common import let, lookup_side, read_table, stored, words
 from donorlens.operators.linking import connected_components
 
 N_TOKENS = 64
@@ -114,18 +114,16 @@ def _describe(n: int):
     return describe
 
 
-def chances(similarity: float, depth: int) -> float:
-    """The chance that one run keeps a pair of the given similarity together to ``depth``."""
-    # Each split passes on similarity / threshold shared tokens on average; see runs_for.
-    alive = 1.0
-    for _ in range(depth):
-        alive = 1 - math.exp(-similarity * alive)
-    return alive
-
-
 def runs_for(recall: float, depth: int) -> int:
-    """Runs after which a pair exactly at the threshold is found with chance ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - chances(1.0, depth)))
+    """Runs after which a pair exactly at the threshold is found with chance ``recall``.
+
+    Each split samples so many tokens that such a pair shares one of them on average, so
+    the pair stays together like a branching process with one child per node.
+    """
+    together = 1.0
+    for _ in range(depth):
+        together = 1 - math.exp(-together)
+    return math.ceil(math.log(1 - recall) / math.log(1 - together))
 
 
 def _split(threshold: float, runs: int):
@@ -377,7 +375,8 @@ def near_duplicates(
         .mapInArrow(_likely(threshold), "rep long, node long, low int, high int, block int, nodes array<long>"),
         "similarity",
     )
-    ids = wanted.select("rep").distinct()
+    # Keeps texts without a partner out of the shuffle.
+    ids = lookup_side(stored(wanted.select("rep").distinct(), "similarity"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text).join(
         ids.withColumnRenamed("rep", "doc_id"), "doc_id", "left_semi"
     )
@@ -417,4 +416,4 @@ def document_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` with one document of each near-duplicate class, that of the smallest id."""
     repeats = near_duplicates(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(stored(repeats, "similarity"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(lookup_side(stored(repeats, "similarity")), "doc_id", "left_anti").select(*docs.columns)
