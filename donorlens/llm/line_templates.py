@@ -44,15 +44,8 @@ def _recurring(lines: DataFrame, key: str, min_documents: int) -> DataFrame:
     return stored(found.where(F.col("documents") >= min_documents), "line-templates")
 
 
-def find_templates(
-    docs: DataFrame, text: str = "text", depth: int = 3, min_tokens: int = 5, min_documents: int = 3, similarity: float = 0.6
-) -> tuple[DataFrame, DataFrame]:
-    """Lines that recur word for word ``(full, documents)``, and templates ``(leaf, template, documents)``."""
-    lines = _lines(docs, text, depth, min_tokens)
-    exact = _recurring(lines.select("full", "row"), "full", min_documents)
-    rest = lines.join(lookup_side(exact.select("full")), "full", "left_anti")
-    leaves = _recurring(rest.select("leaf", "row"), "leaf", min_documents)
-    inside = stored(rest.join(lookup_side(leaves), "leaf").select("leaf", "row", "line"), "line-templates")
+def leaf_templates(inside: DataFrame, similarity: float) -> DataFrame:
+    """``(leaf, template)`` of the leaves of ``inside`` with enough constant positions."""
     sizes = inside.groupBy("leaf").agg(F.count("*").alias("lines"), F.max(F.size(F.split("line", " "))).alias("tokens"))
     constant = (
         inside.select("leaf", F.posexplode(F.split("line", " ")).alias("position", "token"))
@@ -65,10 +58,27 @@ def find_templates(
         .where(F.size("known") >= similarity * F.col("tokens"))
     )
     template = F.transform(F.sequence(F.lit(0), F.col("tokens") - 1), lambda i: F.coalesce(F.col("known")[i], F.lit(VARIABLE)))
-    general = stored(constant.select("leaf", template.alias("template")), "line-templates")
-    follows = _follows(F.col("line"), F.col("template"), similarity)
-    seen = inside.join(general, "leaf").where(follows)
-    return exact, general.join(_recurring(seen.select("leaf", "row"), "leaf", min_documents), "leaf")
+    return constant.select("leaf", template.alias("template"))
+
+
+def find_recurring_lines(
+    docs: DataFrame, text: str = "text", depth: int = 3, min_tokens: int = 5, min_documents: int = 3, similarity: float = 0.6
+) -> DataFrame:
+    """``(row, at)`` of every line that follows a template of ``min_documents`` or more documents.
+
+    ``row`` is the hash of the document's id and text, ``at`` the line's place from 0.
+    """
+    lines = _lines(docs, text, depth, min_tokens)
+    keys = stored(lines.drop("line"), "line-templates")
+    exact = lookup_side(_recurring(keys, "full", min_documents).select("full"))
+    leaves = lookup_side(_recurring(keys.join(exact, "full", "left_anti"), "leaf", min_documents).select("leaf"))
+    inside = lines.join(leaves, "leaf", "left_semi").join(exact, "full", "left_anti")
+    inside = stored(inside.select("leaf", "row", "at", "line"), "line-templates")
+    general = stored(leaf_templates(inside, similarity), "line-templates")
+    follow = inside.join(general, "leaf").where(_follows(F.col("line"), F.col("template"), similarity)).select("leaf", "row", "at")
+    follow = stored(follow, "line-templates")
+    general = follow.join(_recurring(follow, "leaf", min_documents).select("leaf"), "leaf", "left_semi")
+    return keys.join(exact, "full", "left_semi").select("row", "at").union(general.select("row", "at"))
 
 
 def _follows(line: Column, template: Column, similarity: float) -> Column:
@@ -77,22 +87,15 @@ def _follows(line: Column, template: Column, similarity: float) -> Column:
     return F.size(F.filter(same, lambda x: x)) >= similarity * F.size(template)
 
 
-def drop_recurring_lines(
-    docs: DataFrame, text: str = "text", depth: int = 3, min_tokens: int = 5, min_documents: int = 3, similarity: float = 0.6
-) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, text: str = "text", **rules: float) -> DataFrame:
     """``docs`` with ``text`` free of recurring lines, and the long column ``dropped_lines``.
 
-    A line counts once per document, and rows that are equal in id and text are one
-    document. Lines of fewer than ``min_tokens`` tokens stay. A NULL text stays NULL. Copies
-    of a whole document make all its lines recur, so remove near duplicates first. Other
-    columns pass through unchanged.
+    ``rules`` are those of :func:`find_recurring_lines`. A line counts once per document,
+    and rows that are equal in id and text are one document. Lines of fewer than
+    ``min_tokens`` tokens stay. A NULL text stays NULL. Copies of a whole document make all
+    its lines recur, so remove near duplicates first. Other columns pass through unchanged.
     """
-    exact, general = find_templates(docs, text, depth, min_tokens, min_documents, similarity)
-    exact, general = stored(exact.select("full"), "line-templates"), stored(general.select("leaf", "template"), "line-templates")
-    lines = _lines(docs, text, depth, min_tokens)
-    literal = lines.join(lookup_side(exact), "full", "left_semi").select("row", "at")
-    other = lines.join(lookup_side(general), "leaf").where(_follows(F.col("line"), F.col("template"), similarity))
-    gone = literal.union(other.select("row", "at")).groupBy("row").agg(F.collect_set("at").alias("_gone"))
+    gone = find_recurring_lines(docs, text, **rules).groupBy("row").agg(F.collect_set("at").alias("_gone"))
     marked = docs.withColumn("_row", F.xxhash64("doc_id", text))
     marked = marked.join(stored(gone, "line-templates").withColumnRenamed("row", "_row"), "_row", "left")
     kept = F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("_gone", i))

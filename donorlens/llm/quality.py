@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.llm.common import let, read_table, words
+from donorlens.llm.common import let, read_table, stored, words
 
 # Frequent function words by language code. Other languages are compared by
 # character classes alone.
@@ -27,12 +27,11 @@ COMMON_WORDS = {
 }
 OTHER = "other"
 
-# Character classes, each a regular expression for what is NOT in the class.
+# Character classes, each a regular expression for what is NOT in the class. Small
+# letters, spaces and all else are what remains.
 CHARACTER_CLASSES = {
-    "lower": r"[^\p{Ll}]+",
     "upper": r"[^\p{Lu}]+",
-    "digit": r"[^\p{Nd}]+",
-    "space": r"[^\x20\x09-\x0D]+",
+    "digit": r"[^0-9]+",
     "stop": r"[^.,;:?'\"()\-]+",
     "symbol": r"[^#*$%&|<>!@^_~={}\[\]\\/+]+",
 }
@@ -144,25 +143,32 @@ def _repeated_window_words(found: Column, width: int = 3) -> Column:
     return let(found, lambda w: F.when(any_repeat(w), windows(w)).otherwise(0))
 
 
-def _histograms(docs: DataFrame, text: str, lang: str) -> DataFrame:
-    """Columns ``_lang``, ``_words``, ``_n``, ``_classes`` and ``_common`` beside the input."""
+def measure_documents(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """``docs`` with counts, histograms and language of each text in columns ``_...``."""
     body = F.coalesce(F.col(text), F.lit(""))
+    lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     return (
         docs.withColumn("_lang", _language(F.col(lang)))
         .withColumn("_words", words(F.col(text)))
-        .withColumn("_n", F.size("_words"))
+        .withColumn("_n_words", F.size("_words"))
         .withColumn("_classes", _class_shares(body))
         .withColumn("_common", _word_shares(F.col("_words"), F.col("_lang")))
+        .withColumn("_word_chars", F.length(F.array_join("_words", "")))
+        .withColumn("_n_symbols", F.length(F.regexp_replace(body, SYMBOLS, "")))
+        .withColumn("_n_dup_lines", let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))))
+        .withColumn("_n_repeat_words", _repeated_window_words(F.col("_words")))
+        .drop("_words")
     )
 
 
-def language_references(docs: DataFrame, text: str = "text", lang: str = "lang", min_words: int = 50) -> DataFrame:
-    """Average histograms per language over all documents of ``min_words`` or more.
+def language_references(measured: DataFrame, min_words: int = 50) -> DataFrame:
+    """Average histograms per language over all measured documents of ``min_words`` or more.
 
     At most one row for each listed language and one for the rest.
     """
-    rows = _histograms(docs.select(text, lang), text, lang).where(F.col("_n") >= min_words)
-    bins = rows.select("_lang", F.posexplode(F.concat("_classes", "_common")).alias("bin", "share"))
+    bins = measured.where(F.col("_n_words") >= min_words).select(
+        "_lang", F.posexplode(F.concat("_classes", "_common")).alias("bin", "share")
+    )
     n_classes = len(CHARACTER_CLASSES) + 1
     return (
         bins.groupBy("_lang", "bin")
@@ -177,15 +183,10 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang",
     )
 
 
-def judge_quality(
-    docs: DataFrame,
-    text: str = "text",
-    lang: str = "lang",
-    min_words: int = 50,
-    max_class_distance: float = 0.2,
-    max_word_distance: float = 0.3,
+def judge_documents(
+    measured: DataFrame, min_words: int = 50, max_class_distance: float = 0.25, max_word_distance: float = 0.3
 ) -> DataFrame:
-    """``docs`` with a struct column ``quality`` of counts, distances and the verdict.
+    """Measured documents with a struct column ``quality`` of counts, distances and the verdict.
 
     Fields: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``class_distance``, ``word_distance``, ``base_failed``, ``kept``.
@@ -193,40 +194,34 @@ def judge_quality(
     unlisted or NULL language is compared with all such documents. Repeated rows are
     judged alike, each on its own. Other columns pass through unchanged.
     """
-    references = F.broadcast(language_references(docs, text, lang, min_words))
-    body = F.coalesce(F.col(text), F.lit(""))
-    lines = F.filter(F.split(body, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    repeats = _repeated_window_words(F.col("_words"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    failed = (F.col("_n_words") < min_words) | (100 * F.col("_n_repeat_words") > 50 * F.col("_n_words"))
     rows = (
-        _histograms(docs, text, lang)
-        .join(references, "_lang", "left")
-        .withColumn("_repeats", repeats)
-        .withColumn("_base", (F.col("_n") < min_words) | (100 * F.col("_repeats") > 50 * F.col("_n")))
+        measured.join(F.broadcast(language_references(measured, min_words)), "_lang", "left")
+        .withColumn("_failed", failed)
         .withColumn("_class_distance", jensen_shannon(F.col("_classes"), F.col("_ref_classes")))
         .withColumn("_word_distance", jensen_shannon(F.col("_common"), F.col("_ref_common")))
     )
-    near = (F.col("_class_distance") <= max_class_distance) & (F.col("_word_distance") <= max_word_distance)
-    long = lambda c: c.cast("long")
+    # Common words are few, so their shares need twice as many words to settle.
+    few = F.col("_n_words") < 2 * min_words
+    near = (F.col("_class_distance") <= max_class_distance) & (few | (F.col("_word_distance") <= max_word_distance))
     verdict = F.struct(
-        long(F.col("_n")).alias("n_words"),
-        long(F.length(F.array_join("_words", ""))).alias("word_chars"),
-        long(F.length(F.regexp_replace(body, SYMBOLS, ""))).alias("n_symbols"),
-        long(let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))).alias("n_dup_lines"),
-        long(F.col("_repeats")).alias("n_repeat_words"),
+        *[F.col(f"_{c}").cast("long").alias(c) for c in counts],
         F.col("_class_distance").alias("class_distance"),
         F.col("_word_distance").alias("word_distance"),
-        F.col("_base").alias("base_failed"),
-        (~F.col("_base") & F.coalesce(near, F.lit(True))).alias("kept"),
+        F.col("_failed").alias("base_failed"),
+        (~F.col("_failed") & F.coalesce(near, F.lit(True))).alias("kept"),
     )
-    return rows.select(*docs.columns, verdict.alias("quality"))
+    return rows.select(*[c for c in measured.columns if not c.startswith("_")], verdict.alias("quality"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, distances and the quality verdict of every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    return judge_quality(docs).select("doc_id", "quality.*")
+    measured = measure_documents(docs).drop("text", "lang")
+    return judge_documents(stored(measured, "quality")).select("doc_id", "quality.*")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that pass the quality rules."""
-    return judge_quality(docs).where("quality.kept").select(*docs.columns)
+    return judge_documents(measure_documents(docs)).where("quality.kept").select(*docs.columns)

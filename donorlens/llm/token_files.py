@@ -30,16 +30,17 @@ ORC_OPTIONS = {
     "orc.row.index.stride": "1000",
     "orc.stripe.size": str(16 << 20),
 }
-# Entries of the word cache in one Python worker; some 150 MB.
-MAX_CACHED_WORDS = 500_000
+# Entries of the word cache in one Python worker; some 200 MB.
+MAX_CACHED_WORDS = 1_000_000
 
 
 class WordCachingEncoder:
     """Encodes whole texts, remembering the ids of words met before.
 
-    A byte-level BPE never joins text across a space that precedes a non-space, so the
-    pieces between such spaces can be encoded apart. Texts in which a space precedes
-    other white space are encoded in one go.
+    A byte-level BPE splits text at single white spaces before it merges bytes, and a
+    space belongs to the word after it. So a text without runs of white space can be
+    encoded word by word. New words are encoded in one go, a line each; every id stands
+    for a known number of bytes, which tells the words' ids apart again.
     """
 
     _loaded: dict[str, WordCachingEncoder] = {}
@@ -50,7 +51,11 @@ class WordCachingEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.ids: dict[str, bytes] = {}
-        self.irregular = re.compile(r" (?:\s|$)")
+        self.irregular = re.compile(r"\s\s|\0").search
+        special = {x.content for x in self.tokenizer.get_added_tokens_decoder().values()}
+        # In the vocabulary each byte is one character, but for special tokens.
+        size = {i: len(w.encode()) if w in special else len(w) for w, i in self.tokenizer.get_vocab().items()}
+        self.bytes_of = np.array([size.get(i, 0) for i in range(max(size) + 1)])
 
     @classmethod
     def of(cls, path: str) -> WordCachingEncoder:
@@ -59,21 +64,32 @@ class WordCachingEncoder:
             cls._loaded[path] = cls(path)
         return cls._loaded[path]
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def _learn(self, new: list[str]) -> None:
+        lines = [w for w in new if w and not w[-1].isspace()]
+        for i in range(0, len(lines), 5000):
+            part = lines[i : i + 5000]
+            ids = self._encode("\n".join(part) + "\n")
+            ends = np.cumsum([len(w.encode()) + 1 for w in part])
+            after = np.searchsorted(np.cumsum(self.bytes_of[ids]), ends) + 1  # ids up to and with the line's end
+            raw, start = ids.tobytes(), 0
+            for word, end in zip(part, (4 * after).tolist(), strict=True):
+                self.ids[word] = raw[start : end - 4]
+                start = end
+        self.ids.update((w, self._encode(w).tobytes()) for w in new if not w or w[-1].isspace())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         if len(self.ids) > MAX_CACHED_WORDS:
             self.ids.clear()
-        pieces = [None if self.irregular.search(x) else x.replace(" ", "\0 ").split("\0") if "\0" not in x else None for x in texts]
-        new = list({w for p in pieces if p for w in p if w not in self.ids})
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            self.ids.update(zip(part, self._encode(part), strict=True))
+        split = lambda x: x.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+        pieces = [None if self.irregular(x) else split(x) for x in texts]
+        new = set().union(*filter(None, pieces)).difference(self.ids)
+        self._learn(list(new))
         known = self.ids.__getitem__
-        return [self._encode([x])[0] if p is None else b"".join(map(known, p)) for x, p in zip(texts, pieces, strict=True)]
+        return [self._encode(x).tobytes() if p is None else b"".join(map(known, p)) for x, p in zip(texts, pieces, strict=True)]
 
 
 def _small_batches(batch: pa.RecordBatch, column: int, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
