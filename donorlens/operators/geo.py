@@ -100,9 +100,30 @@ def _edge_schema(id_type) -> StructType:
 
 
 def _edge_cells(edges: DataFrame, grid: _Grid) -> DataFrame:
-    """Explode each edge into the grid cells its widened bounding box touches."""
-    rows = edges.select("*", F.explode(F.expr(grid.lat_range("lat_lo", "lat_hi"))).alias("_row"))
-    cells = rows.select("*", F.explode(F.expr(grid.lon_range("lon_lo", "lon_hi"))).alias("_col"))
+    """Explode each edge into the grid cells its arc passes, column by column.
+
+    Within a column the arc keeps between its latitudes at the column's two
+    sides, but for a bulge that the column's width bounds.  So cells grow with
+    an edge's length, not with the area of its bounding box.  Arcs close to a
+    meridian span hardly any columns and take their whole latitude range.
+    """
+    columns = edges.select("*", F.explode(F.expr(grid.lon_range("lon_lo", "lon_hi"))).alias("_col"))
+
+    def latitude(lon: str) -> str:
+        at = f"radians({lon})"
+        return f"degrees(atan(-(nx * cos({at}) + ny * sin({at})) / nullif(nz, 0D)))"
+
+    west = latitude(f"greatest(_col * {grid.width!r} - 180.0, lon_lo)")
+    east = latitude(f"least((_col + 1) * {grid.width!r} - 180.0, lon_hi)")
+    bulge = math.degrees(math.radians(grid.width) ** 2 / 8) + 1e-6
+    sides = columns.select("*", F.expr(west).alias("_west"), F.expr(east).alias("_east"))
+    steep = "abs(nz) < 1e-3"
+    spans = sides.select(
+        "*",
+        F.expr(f"CASE WHEN {steep} THEN lat_lo ELSE greatest(lat_lo, least(_west, _east) - {bulge!r}) END").alias("_low"),
+        F.expr(f"CASE WHEN {steep} THEN lat_hi ELSE least(lat_hi, greatest(_west, _east) + {bulge!r}) END").alias("_high"),
+    )
+    cells = spans.select("*", F.explode(F.expr(grid.lat_range("_low", "greatest(_low, _high)"))).alias("_row"))
     return cells.select("*", F.expr(f"_row * {grid.n_lon} + {grid.wrap('_col')}").alias("cell"))
 
 
@@ -152,11 +173,14 @@ def _containment_pairs(points: DataFrame, edges: DataFrame, grid: _Grid) -> Data
     """(point's region, edge's region) where the point lies inside the edge's region.
 
     An edge counts when it crosses the point's meridian north of the point
-    (a ray to the pole); an odd count means inside.
+    (a ray to the pole); an odd count means inside a ring.  A region is the
+    union of its parts, and a part its first ring without its later ones.
     """
     e = edges.select(
         F.explode(F.expr(grid.lon_range("lon_lo", "lon_hi"))).alias("_col"),
         F.col("rid").alias("e_rid"),
+        F.col("part").alias("e_part"),
+        F.col("ring").alias("e_ring"),
         "a_lon",
         "b_lon",
         "nx",
@@ -169,8 +193,11 @@ def _containment_pairs(points: DataFrame, edges: DataFrame, grid: _Grid) -> Data
     side = sphere.dot(sphere.vec("n"), sphere.vec("p"))
     crosses_north = f"(({da} > 0) != ({db} > 0)) AND abs({da} - {db}) < 180.0 AND {side} * ({db} - {da}) < 0"
     hits = p.join(e, "strip").where(F.expr(crosses_north))
-    counts = hits.groupBy("p_rid", "part", "e_rid").count()
-    return counts.where(F.col("count") % 2 == 1).select("p_rid", "e_rid")
+    rings = hits.groupBy("p_rid", "part", "e_rid", "e_part", "e_ring").count().where(F.col("count") % 2 == 1)
+    parts = rings.groupBy("p_rid", "part", "e_rid", "e_part").agg(
+        F.min("e_ring").alias("first_ring"), F.max("e_ring").alias("last_ring")
+    )
+    return parts.where("first_ring = 0 AND last_ring = 0").select("p_rid", "e_rid")
 
 
 REGIONS_PER_TASK = 64

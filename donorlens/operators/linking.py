@@ -93,11 +93,19 @@ def clean_name(s: Column) -> Column:
     return F.array_join(tokens, " ")
 
 
+def clean_surname(s: Column) -> Column:
+    """Like ``clean_name``, but the first word always stays: DO and MD are surnames too."""
+    t = F.upper(F.translate(s, ACCENTED, PLAIN))
+    t = F.regexp_replace(t, "İ", "I")
+    tokens = F.filter(F.split(F.regexp_replace(t, r"[^A-Z ]", " "), " "), lambda x: x != F.lit(""))
+    return F.array_join(F.filter(tokens, lambda x, i: (i == 0) | ~x.isin(list(NAME_NOISE))), " ")
+
+
 def normalized_person(zip_code: Column, first: Column, last: Column) -> Column:
     """zip5|first token of the first name|whole last name, cleaned; NULL if a part is empty."""
     z = F.regexp_extract(zip_code, r"^\s*([0-9]{5})", 1)
     f = F.element_at(F.split(clean_name(first), " "), 1)
-    l_ = clean_name(last)
+    l_ = clean_surname(last)
     ok = (z != "") & (f != "") & (l_ != "")
     return F.when(ok, F.concat_ws("|", z, f, l_))
 

@@ -236,6 +236,10 @@ def approx_donor_counts(gifts: DataFrame, by, lg_k: int = 14) -> DataFrame:
     )
 
 
+# The stored sketches of ``monthly_donor_sketches`` per ZIP and cycle.
+MONTHLY_SKETCH_SCHEMA = "zip5 string, month date, n_gifts long, total decimal(28,2), donor_sketch binary, cycle int"
+
+
 def monthly_donor_sketches(gifts: DataFrame, by, lg_k: int = 14) -> DataFrame:
     """Per group and calendar month of the gift date: gifts, dollars and a donor sketch.
 

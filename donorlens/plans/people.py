@@ -63,7 +63,7 @@ def _normalized(df: DataFrame, zip_col: str, first_col: str, last_col: str) -> D
         "*",
         F.regexp_extract(F.col(zip_col), r"^\s*([0-9]{5})", 1).alias("zip5"),
         first.alias("first_n"),
-        linking.clean_name(F.col(last_col)).alias("last_n"),
+        linking.clean_surname(F.col(last_col)).alias("last_n"),
         linking.normalized_person(F.col(zip_col), F.col(first_col), F.col(last_col)).alias("person"),
     ).where(F.col("person").isNotNull())
 
@@ -84,9 +84,10 @@ def donor_identity_matches(
     donors = donors.withColumn("zip5_raw", contrib.zip5(F.col("zip_code")))
     donors = contrib.with_donor_key(donors, "zip5_raw", "name")
     donors = linking.filed_name_parts(donors)
+    # A name without ', ' has no report key; its cleaned identity stands in for one.
     donors = _normalized(donors, "zip_code", "first_raw", "last_raw").select(
-        "donor_key", "zip5", "first_n", "last_n", "person"
-    ).where(F.col("donor_key").isNotNull()).distinct()
+        F.coalesce("donor_key", "person").alias("donor_key"), "zip5", "first_n", "last_n", "person"
+    ).distinct()
 
     def lookup(df, source, row_id, key, parts):
         k = identity.with_key(df, "record_key", parts)

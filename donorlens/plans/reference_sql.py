@@ -520,14 +520,16 @@ QUERIES.update(
 
 
 QUERIES["committee_cycle_trends"] = _with(
-    """SELECT cmte_id, cycle, month, n_gifts, n_donors, total,
+    f"""SELECT cmte_id, cycle, month, n_gifts, n_donors, total,
        CASE WHEN month IS NOT NULL THEN CAST(sum(total) OVER (
          PARTITION BY cmte_id, cycle ORDER BY month ASC NULLS LAST
          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) END AS cumulative_total
 FROM (SELECT cmte_id, cycle, CAST(date_trunc('month', transaction_dt) AS DATE) AS month,
              CAST(count(*) AS BIGINT) AS n_gifts, CAST(count(DISTINCT donor_key) AS BIGINT) AS n_donors,
              CAST(sum(transaction_amt) AS DECIMAL(28,2)) AS total
-      FROM keyed GROUP BY 1, 2, 3) m"""
+      FROM (SELECT *, {lower_key("zip5 || '+' || (CASE WHEN regexp_matches(name, ', ([^ ]*)') THEN regexp_extract(name, ', ([^ ]*)', 1) END) || '+' || regexp_extract(name, '^[^ ,]*', 0)")} AS donor_key
+            FROM restricted r WHERE EXISTS (SELECT 1 FROM committees c WHERE c.cycle = r.cycle AND c.cmte_id = r.cmte_id)) k
+      GROUP BY 1, 2, 3) m"""
 )
 
 QUERIES["earmark_double_filings"] = f"""

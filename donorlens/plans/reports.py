@@ -17,17 +17,18 @@ from donorlens.sources.tables import load_tables, write_table
 
 # Options that make a CSV round trip exact: values are written as they are
 # (no trimming of leading spaces), quotes are doubled, an empty string is a
-# quoted "" and NULL is written as \N, the usual marker; without a marker a
-# reader cannot tell NULL from empty text.
+# quoted "" and NULL is written as nothing.
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
 }
+# A reader also takes text equal to its NULL marker for NULL, so the marker is a control
+# character that no field consists of.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\x01"}
 
 
 def _stored(spark: SparkSession, df: DataFrame, job: str, out: str | None, partition_by=()) -> str:
@@ -87,7 +88,8 @@ def build_donor_report_all_districts(
     rows = rows.select(F.lit(scope.state).alias("state_fips_code"), *rows.columns)
     path = _stored(spark, rows, "donor_report_all_districts", out, partition_by=by)
     cols = ["state_fips_code", "district_fips_code", *report.report_columns(scope.cycles)]
-    return spark.read.parquet(path).select(*cols)
+    # A district code must stay text: the reader would take the folder name '01' for a number.
+    return spark.read.schema(rows.schema).parquet(path).select(*cols)
 
 
 def build_donor_report_csv_export(
@@ -99,7 +101,7 @@ def build_donor_report_csv_export(
     path = out or new_work_dir(spark, "donor_report_csv")
     rows.write.options(**CSV_OPTIONS).csv(path)
     schema = schemas.report_schema(scope.cycles)
-    back = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    back = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
     return report.order_report(back)
 
 

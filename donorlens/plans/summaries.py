@@ -18,22 +18,26 @@ from donorlens.session import checkpoint_root, new_work_dir
 from donorlens.sources.tables import load_tables
 
 
-def build_committee_district_totals(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
-    """Per cycle and recipient: the district's gifts, donors and dollars.
-
-    A committee listed twice in a cycle is counted once: gifts are matched to
-    the distinct listed ids with a semi join.
-    """
+def _listed_committee_gifts(spark: SparkSession, data_dir: str, scope: Scope, extra_cols: tuple = ()) -> DataFrame:
+    """Keyed district gifts to committees listed that cycle, each gift once however often its committee is listed."""
     t = load_tables(spark, data_dir, GIFT_TABLES)
     g = contrib.zip_restricted_gifts(
         t.contributions, zip_set(t, scope), scope.conduit_ids, scope.pattern,
-        fits_broadcast(t.zip_areas, scope.max_broadcast_rows),
+        fits_broadcast(t.zip_areas, scope.max_broadcast_rows), extra_cols,
     )
     listed = contrib.listed_committees(t.committees)
     if fits_broadcast(t.committees, scope.max_broadcast_rows):
         listed = F.broadcast(listed)
-    g = g.join(listed, ["cycle", "cmte_id"], "left_semi")
-    return summaries.gift_totals(contrib.with_donor_key(g), ("cycle", "cmte_id"))
+    return contrib.with_donor_key(g.join(listed, ["cycle", "cmte_id"], "left_semi"))
+
+
+def build_committee_district_totals(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Per cycle and recipient: the district's gifts, donors and dollars.
+
+    A committee listed twice in a cycle is counted once: gifts are matched to
+    the distinct listed ids with a semi join.
+    """
+    return summaries.gift_totals(_listed_committee_gifts(spark, data_dir, scope), ("cycle", "cmte_id"))
 
 
 def build_conduit_recipient_totals(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
@@ -105,7 +109,8 @@ def build_monthly_gift_totals(spark: SparkSession, data_dir: str, scope: Scope =
 
 def build_committee_cycle_trends(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """District gifts, donors and dollars per recipient committee, cycle and month, with running dollars."""
-    return summaries.committee_monthly_trends(district_gifts(spark, data_dir, scope, extra_cols=("transaction_dt",)))
+    g = _listed_committee_gifts(spark, data_dir, scope, ("transaction_dt",))
+    return summaries.committee_monthly_trends(g)
 
 
 def build_refund_summary(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
@@ -145,7 +150,7 @@ def state_zip_districts(t, scope: Scope) -> DataFrame:
 
 def state_district_gifts(t, scope: Scope, mapping: DataFrame) -> DataFrame:
     """Kept gifts of all the state's districts, one row per gift and district."""
-    small = fits_broadcast(t.zip_areas, scope.max_broadcast_rows)
+    small = fits_broadcast(mapping, scope.max_broadcast_rows)
     zips = mapping.select("zip_code").distinct()
     g = contrib.named_gifts(
         t.contributions, t.committees, zips, scope.conduit_ids, scope.pattern, small,
@@ -186,7 +191,8 @@ def build_donor_sketch_rollup(spark: SparkSession, data_dir: str, scope: Scope =
     then the merge of those sketches, the same merge a dashboard runs for
     any run of months without touching the gifts again.
     """
-    stored = spark.read.parquet(store_monthly_donor_sketches(spark, data_dir, scope))
+    path = store_monthly_donor_sketches(spark, data_dir, scope)
+    stored = spark.read.schema(summaries.MONTHLY_SKETCH_SCHEMA).parquet(path)
     return summaries.rollup_donor_sketches(stored, ("zip5", "cycle"))
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from donorlens.plans.loading import build_contributions_table
-from donorlens.plans.reports import CSV_OPTIONS
+from donorlens.plans.reports import CSV_OPTIONS, CSV_READ_OPTIONS
 from donorlens.sources import schemas
 from donorlens.sources.tables import MissingColumnsError, load_contributions
 from tests.reference import bag
@@ -21,12 +21,13 @@ def test_csv_round_trip_keeps_spaces_quotes_nulls_and_zeros(spark, tmp_path):
         {**blank, "donor_key": "01234+ann+lee", "employment_2020": " NURSE/CLINIC, RN/\"A, B\" CO",
          "list_2020": "$250 BETA,$25.5 ALPHA", "total_2020": D("275.50"), "Zip": "01234", "VANID": 7,
          "Notes": "line one\nline two", "PreferredEmail": ""},
+        {**blank, "donor_key": "00002+cy+y", "Notes": "\\N", "State": "\"", "City": "NULL"},
         {**blank, "donor_key": "00001+bo+x", "Notes": "  padded  ", "State": "", "total_to_candidate": D("-5.00")},
     ]
     df = spark.createDataFrame(rows, schema)
     path = str(tmp_path / "csv")
     df.write.options(**CSV_OPTIONS).csv(path)
-    back = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    back = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
     assert bag(back.collect()) == bag(df.collect())
 
 
@@ -54,4 +55,4 @@ def test_zip_codes_stay_text(spark, tmp_path):
     df = spark.createDataFrame([("09980", "A", "B")], "zip_code string, x string, y string")
     p = str(tmp_path / "z")
     df.write.options(**CSV_OPTIONS).csv(p)
-    assert spark.read.options(**CSV_OPTIONS).schema(df.schema).csv(p).first().zip_code == "09980"
+    assert spark.read.options(**CSV_READ_OPTIONS).schema(df.schema).csv(p).first().zip_code == "09980"

@@ -35,6 +35,9 @@ CASES = [
     ("across_antimeridian", region([box(179, 0, -179, 2)]), region([box(-179.8, 0.5, -179.2, 1)]), True),
     ("far_side_of_globe", region([box(179, 0, -179, 2)]), region([box(-0.5, 0.5, 0.5, 1)]), False),
     ("repeated_vertex", region([[(0, 0), (4, 0), (4, 0), (4, 4), (0, 4)]]), region([box(4, 2, 5, 3)]), True),
+    ("inside_two_overlapping_parts", region([A], [box(2, 2, 6, 6)]), region([box(2.5, 2.5, 3.5, 3.5)]), True),
+    ("inside_two_overlapping_holes", region([box(0, 0, 9, 9), box(1, 1, 5, 5), box(3, 3, 8, 8)]), region([box(3.5, 3.5, 4.5, 4.5)]), False),
+    ("hole_past_its_shell", region([A, box(3, 1, 7, 3)]), region([box(5, 1.5, 6, 2.5)]), False),
     ("null_geometry", None, region([A]), False),
     ("empty_geometry", [], region([A]), False),
 ]
@@ -116,3 +119,15 @@ def test_cell_size_follows_edges_within_bounds(spark):
     assert geo.edge_cell_degrees(edges([5.0] * 20)) == geo.MAX_CELL_DEGREES
     # Most edges are 0.01 degree long, a few long ones do not set the size.
     assert geo.edge_cell_degrees(edges([0.01] * 95), edges([3.0] * 5)) == pytest.approx(0.01)
+
+
+def test_cells_grow_with_edge_length_not_area(spark):
+    fine = [(10 + 0.001 * i, 0) for i in range(400)] + [(10.2, 0.001)]
+    rows = [("fine", region([fine])), ("long", region([[(0, 0), (5, 5), (0, 0.001)]]))]
+    left = spark.createDataFrame(rows, LEFT)
+    edges = geo.region_edges(left, "lid", "lg", 1e-9)
+    cells = geo._edge_cells(edges, geo._Grid(geo.edge_cell_degrees(edges)))
+    assert cells.count() < 100_000
+    right = spark.createDataFrame([("on", region([box(2, 1.9, 2.1, 2.2)])), ("off", region([box(2, 3, 2.1, 3.1)]))], RIGHT)
+    pairs = {tuple(r) for r in geo.spatial_join(left, right, "lid", "lg", "rid", "rg", 0.001).collect()}
+    assert pairs == {("long", "on")}

@@ -149,3 +149,15 @@ def test_near_matches_equal_brute_force(spark):
     got = {tuple(r) for r in linking.match_people(donors, records).collect()}
     assert got == expected
     assert any(m[4] == "fuzzy" for m in expected)
+
+
+def test_names_without_comma_and_short_surnames_match(spark):
+    # Made-up donors and voters.
+    donors = [("10001", n) for n in ("DO, LINH", "DOE,JANE", "MARY FOX", "LEE, ANN")]
+    voters = [(str(i), "10001", f, l) for i, (f, l) in enumerate([("Linh", "Do"), ("Jane", "Doe"), ("Mary", "Fox"), ("Ann", "Lee")])]
+    given = spark.createDataFrame(donors, "zip_code string, name string")
+    listed = spark.createDataFrame(voters, "sboeid string, rzip5 string, firstname string, lastname string")
+    contacts = spark.createDataFrame([], "VANID long, Zip string, FirstName string, LastName string")
+    gifts = spark.createDataFrame([], "Receipt_ID string, Donor_ZIP string, Donor_First_Name string, Donor_Last_Name string")
+    found = people.donor_identity_matches(given, listed, contacts, gifts)
+    assert {r.row_id for r in found.collect()} == {"0", "1", "2", "3"}

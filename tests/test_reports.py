@@ -30,3 +30,10 @@ def test_report_order(spark, mid_dir):
     keys = [(r.total_to_candidate is None, -(r.total_to_candidate or 0), r.donor_key) for r in rows]
     assert keys == sorted(keys)
     assert len({r.donor_key for r in rows}) == len(rows)
+
+
+def test_district_codes_stay_text(spark, small_dir):
+    rows = reports.build_donor_report_all_districts(spark, small_dir)
+    assert dict(rows.dtypes)["district_fips_code"] == "string"
+    assert all(len(r[0]) == 2 for r in rows.select("district_fips_code").distinct().collect())
+    assert reports.build_donor_report_all_districts(spark, small_dir, Scope(state="00")).collect() == []
