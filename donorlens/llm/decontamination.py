@@ -106,15 +106,24 @@ class ItemIndex:
 
 def edit_distances(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The least word edit distance of ``item`` to any part of each window, and where that part ends."""
-    along = np.arange(windows.shape[1] + 1)
-    row = np.zeros((len(windows), len(along)), np.int64)
+    along = np.arange(windows.shape[1] + 1, dtype=np.int32)
+    row = np.zeros((len(windows), len(along)), np.int32)
     for i, word in enumerate(item):
         new = np.minimum(row[:, 1:] + 1, row[:, :-1] + (windows != word))
-        new = np.concatenate([np.full((len(windows), 1), i + 1), new], axis=1)
+        new = np.concatenate([np.full((len(windows), 1), i + 1, np.int32), new], axis=1)
         row = np.minimum.accumulate(new - along, axis=1) + along
     return row.min(axis=1), row.argmin(axis=1)
 
 
+def shared_words(item: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """How many words of each window occur in ``item``.
+
+    A part within ``k`` edits of the item has at least all but ``k`` of its words.
+    """
+    known = np.unique(item)
+    return (known[np.minimum(np.searchsorted(known, windows), len(known) - 1)] == windows).sum(axis=1)
+
+
 def _edited(item: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
     words_ = list(item)
     for _ in range(edits):
@@ -158,7 +167,9 @@ def _search(index: ItemIndex, ids: np.ndarray, max_edits: float):
                 place = at[:, None] - allowed + np.arange(width)
                 inside = (place >= bounds[row, None]) & (place < bounds[row + 1, None])
                 windows = np.where(inside, values[np.clip(place, 0, len(values) - 1)], np.uint64(0))
-                edits, end = edit_distances(words_, windows)
+                enough = shared_words(words_, windows) >= len(words_) - allowed
+                at, row = at[enough], row[enough]
+                edits, end = edit_distances(words_, windows[enough])
                 last = at - allowed + end - bounds[row]
                 found += [(r, ids[i], e, len(words_), z) for r, e, z in zip(row, edits, last, strict=True) if e <= allowed]
             if found:
