@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from donorlens.operators import identity, profiles, propensity, report, summaries
 from donorlens.plans import district
 from donorlens.plans.district import Scope
-from donorlens.plans.summaries import state_district_gifts, state_zip_districts
+from donorlens.plans.summaries import in_districts, state_gifts, state_zip_districts
 from donorlens.session import checkpoint_root, new_work_dir
 from donorlens.sources import schemas
 from donorlens.sources.tables import load_tables, write_table
@@ -70,23 +70,26 @@ def build_donor_report_all_districts(
 ) -> DataFrame:
     """The donor report of every district of the state, in one pass over contributions.
 
-    Gifts are restricted once to all the state's district ZIPs and tagged with
-    each district their ZIP intersects; profiles and the side-by-side step are
-    grouped by district and donor.  Stored partitioned by district.
+    A donor key starts with its ZIP code, so each donor's row is built once, with
+    its lookups, and only then repeated for every district that the ZIP
+    intersects.  Stored partitioned by district.
     """
     t = load_tables(spark, data_dir)
     checkpoint_root(spark)
-    gifts = state_district_gifts(t, scope, state_zip_districts(t, scope))
-    by = ("district_fips_code",)
-    prof = profiles.donor_profile(gifts, scope.distinct_employment_cycles, scope.k, by=by)
+    mapping = state_zip_districts(t, scope)
+    by = ("zip5",)
+    prof = profiles.donor_profile(
+        state_gifts(t, scope, mapping), scope.distinct_employment_cycles, scope.k, by=by
+    )
     wide = report.compare_cycles(prof, scope.cycles, scope.anchor, by=by).checkpoint(eager=True)
-    keys = wide.select("donor_key").distinct()
+    keys = wide.select("donor_key")
     if district.fits_broadcast(keys, scope.max_broadcast_rows):
         keys = F.broadcast(keys)
     voters, contacts, campaign = district.lookups(t, keys)
-    rows = report.attach_lookups(wide, voters, contacts, campaign, scope.cycles, keep=by)
+    donors = report.attach_lookups(wide, voters, contacts, campaign, scope.cycles, keep=by)
+    rows = in_districts(donors, mapping, scope).drop("zip5")
     rows = rows.select(F.lit(scope.state).alias("state_fips_code"), *rows.columns)
-    path = _stored(spark, rows, "donor_report_all_districts", out, partition_by=by)
+    path = _stored(spark, rows, "donor_report_all_districts", out, partition_by=("district_fips_code",))
     cols = ["state_fips_code", "district_fips_code", *report.report_columns(scope.cycles)]
     # A district code must stay text: the reader would take the folder name '01' for a number.
     return spark.read.schema(rows.schema).parquet(path).select(*cols)

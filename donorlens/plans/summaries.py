@@ -121,24 +121,24 @@ def build_refund_summary(spark: SparkSession, data_dir: str, scope: Scope = Scop
 def build_district_donor_counts(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """For every district of the state: donors and dollars per cycle, in one pass.
 
-    The (district, ZIP) pairs of the state are a bounded reference set; gifts
-    are restricted to their ZIPs once and then fanned out to every district
-    each ZIP intersects.
+    A donor key starts with its ZIP code, so donors are counted per ZIP and the
+    counts are added up over each district's ZIPs.
     """
     t = load_tables(spark, data_dir, GIFT_TABLES)
     mapping = state_zip_districts(t, scope)
-    gifts = state_district_gifts(t, scope, mapping)
-    g = gifts.where(F.col("donor_key").isNotNull())
-    return g.groupBy("district_fips_code", "cycle").agg(
-        F.countDistinct("donor_key").alias("n_donors"),
-        F.sum("transaction_amt").cast("decimal(28,2)").alias("total"),
+    gifts = state_gifts(t, scope, mapping).where(F.col("donor_key").isNotNull())
+    per_zip = gifts.groupBy("zip5", "cycle").agg(
+        F.countDistinct("donor_key").alias("n_donors"), F.sum("transaction_amt").alias("total")
+    )
+    return in_districts(per_zip, mapping, scope).groupBy("district_fips_code", "cycle").agg(
+        F.sum("n_donors").alias("n_donors"), F.sum("total").cast("decimal(28,2)").alias("total")
     )
 
 
 def state_zip_districts(t, scope: Scope) -> DataFrame:
     """Distinct (district code, ZIP) pairs of the scope's state, checkpointed.
 
-    The pairs feed two joins (the ZIP semi join and the fan-out to districts);
+    The pairs feed two joins (the ZIP semi join and the join to districts);
     storing them once keeps the spatial join from running twice.
     """
     checkpoint_root(t.districts.sparkSession)
@@ -148,19 +148,21 @@ def state_zip_districts(t, scope: Scope) -> DataFrame:
     return pairs.join(codes, "geo_id").select("district_fips_code", "zip_code").distinct().checkpoint()
 
 
-def state_district_gifts(t, scope: Scope, mapping: DataFrame) -> DataFrame:
-    """Kept gifts of all the state's districts, one row per gift and district."""
-    small = fits_broadcast(mapping, scope.max_broadcast_rows)
-    zips = mapping.select("zip_code").distinct()
+def state_gifts(t, scope: Scope, mapping: DataFrame) -> DataFrame:
+    """Kept gifts of all the state's districts with ``zip5`` and ``donor_key``, one row per gift."""
     g = contrib.named_gifts(
-        t.contributions, t.committees, zips, scope.conduit_ids, scope.pattern, small,
-        fits_broadcast(t.committees, scope.max_broadcast_rows),
+        t.contributions, t.committees, mapping.select("zip_code").distinct(), scope.conduit_ids, scope.pattern,
+        fits_broadcast(mapping, scope.max_broadcast_rows), fits_broadcast(t.committees, scope.max_broadcast_rows),
     )
-    m = mapping.select("district_fips_code", F.col("zip_code").alias("zip5"))
-    g = g.join(F.broadcast(m) if small else m, "zip5")
     return contrib.with_donor_key(g)
 
 
+def in_districts(rows: DataFrame, mapping: DataFrame, scope: Scope) -> DataFrame:
+    """``rows`` with ``zip5``, repeated for each district that the ZIP intersects."""
+    m = mapping.select("district_fips_code", F.col("zip_code").alias("zip5"))
+    return rows.join(F.broadcast(m) if fits_broadcast(mapping, scope.max_broadcast_rows) else m, "zip5")
+
+
 def build_approx_zip_donor_counts(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
     """Approximate distinct donors per district ZIP and cycle."""
     return summaries.approx_donor_counts(district_gifts(spark, data_dir, scope), ("zip5", "cycle"))
