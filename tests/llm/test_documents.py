@@ -95,6 +95,14 @@ def test_edit_distance():
     assert distance.tolist() == [1, 0] and end.tolist() == [4, 4]
 
 
+def test_windows_within_reach_share_enough_words():
+    random_ = np.random.default_rng(0)
+    for size in (1, 5, 12):
+        item, windows = random_.integers(4, size=size).astype(np.uint64), random_.integers(6, size=(2000, size + 4)).astype(np.uint64)
+        distance, _ = decontamination.edit_distances(item, windows)
+        assert (decontamination.shared_words(item, windows) >= size - distance).all()
+
+
 def test_mix_reaches_targets(docs):
     rows = mixing.mix_sources(docs).collect()
     assert len(rows) == docs.count()
