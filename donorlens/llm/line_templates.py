@@ -3,12 +3,12 @@
 Lines are parsed like log messages (He and others, "Drain: an online log parsing approach
 with fixed depth tree", ICWS 2017): down a tree of fixed depth by their number of tokens
 and their leading tokens. Fields with digits are variables from the start. Within a leaf,
-a position on which most lines agree is constant and any other is a variable; the leaf
-is a template if enough positions are constant. Lines that recur word for word are
-templates of their own, so they are set aside first and can't outvote others in a leaf.
+a token that several documents have at the same position is constant and any other is a
+variable. Lines with the same constant tokens make a template if these are enough of the
+line, so a leaf holds any number of templates, and other lines in it don't hide them.
 
-Every line that follows a template found in several documents is dropped. All of it is
-DataFrame operations; what a leaf passes on is one template, however many lines it has.
+Every line that recurs word for word or follows a template found in several documents is
+dropped.
 """
 
 from __future__ import annotations
@@ -44,21 +44,33 @@ def _recurring(lines: DataFrame, key: str, min_documents: int) -> DataFrame:
     return stored(found.where(F.col("documents") >= min_documents), "line-templates")
 
 
-def leaf_templates(inside: DataFrame, similarity: float) -> DataFrame:
-    """``(leaf, template)`` of the leaves of ``inside`` with enough constant positions."""
-    sizes = inside.groupBy("leaf").agg(F.count("*").alias("lines"), F.max(F.size(F.split("line", " "))).alias("tokens"))
-    constant = (
-        inside.select("leaf", F.posexplode(F.split("line", " ")).alias("position", "token"))
-        .groupBy("leaf", "position", "token")
-        .agg(F.count("*").alias("n"))
-        .join(sizes, "leaf")
-        .where(2 * F.col("n") > F.col("lines"))
-        .groupBy("leaf")
-        .agg(F.map_from_entries(F.collect_list(F.struct("position", "token"))).alias("known"), F.first("tokens").alias("tokens"))
-        .where(F.size("known") >= similarity * F.col("tokens"))
+def follow_templates(inside: DataFrame, depth: int, min_documents: int, similarity: float) -> DataFrame:
+    """``(row, at)`` of the lines of ``inside`` that follow one of their leaf's templates.
+
+    A token is constant if ``min_documents`` documents have it at its position in the leaf.
+    A line's constant tokens are its shape, and shapes of ``min_documents`` documents are
+    templates. A line follows a template if they share ``similarity`` of its tokens.
+    """
+    tokens, least = F.split("line", " "), F.ceil(F.lit(similarity) * F.size(F.split("line", " "))).cast("int")
+    places = inside.select("row", "at", "leaf", least.alias("least"), F.posexplode(tokens).alias("position", "token"))
+    # Where the leading tokens are enough, all lines of the leaf follow one template.
+    places = places.where((F.col("position") < depth) | (F.col("least") > depth))
+    places = places.select("row", "at", "least", F.xxhash64("leaf", "position", "token").alias("place"))
+    constant = places.join(lookup_side(_recurring(places, "place", min_documents)), "place")
+    shapes = (
+        constant.groupBy("row", "at")
+        .agg(F.sort_array(F.collect_list(F.struct("documents", "place")))["place"].alias("shape"), F.first("least").alias("least"))
+        .where("size(shape) >= least")
     )
-    template = F.transform(F.sequence(F.lit(0), F.col("tokens") - 1), lambda i: F.coalesce(F.col("known")[i], F.lit(VARIABLE)))
-    return constant.select("leaf", template.alias("template"))
+    shapes = stored(shapes.withColumn("name", F.xxhash64("shape")), "line-templates")
+    names = lookup_side(_recurring(shapes, "name", min_documents).select("name"))
+    known, others = shapes.join(names, "name", "left_semi"), shapes.join(names, "name", "left_anti")
+    # Two shapes that share ``least`` places share one of these, the rarest of each.
+    rarest = F.explode(F.expr("slice(shape, 1, size(shape) - least + 1)")).alias("place")
+    templates = stored(known.dropDuplicates(["name"]).select(F.col("shape").alias("template"), rarest), "line-templates")
+    follow = others.select("row", "at", "shape", "least", rarest).join(templates, "place")
+    follow = follow.where(F.size(F.array_intersect("template", "shape")) >= F.col("least"))
+    return known.select("row", "at").union(follow.select("row", "at").distinct())
 
 
 def find_recurring_lines(
@@ -74,17 +86,8 @@ def find_recurring_lines(
     leaves = lookup_side(_recurring(keys.join(exact, "full", "left_anti"), "leaf", min_documents).select("leaf"))
     inside = lines.join(leaves, "leaf", "left_semi").join(exact, "full", "left_anti")
     inside = stored(inside.select("leaf", "row", "at", "line"), "line-templates")
-    general = stored(leaf_templates(inside, similarity), "line-templates")
-    follow = inside.join(general, "leaf").where(_follows(F.col("line"), F.col("template"), similarity)).select("leaf", "row", "at")
-    follow = stored(follow, "line-templates")
-    general = follow.join(_recurring(follow, "leaf", min_documents).select("leaf"), "leaf", "left_semi")
-    return keys.join(exact, "full", "left_semi").select("row", "at").union(general.select("row", "at"))
-
-
-def _follows(line: Column, template: Column, similarity: float) -> Column:
-    """Whether enough of the line's tokens equal the template's."""
-    same = F.zip_with(F.split(line, " "), template, lambda a, b: (a == b) & (b != VARIABLE) | (a == VARIABLE))
-    return F.size(F.filter(same, lambda x: x)) >= similarity * F.size(template)
+    general = follow_templates(inside, depth, min_documents, similarity)
+    return keys.join(exact, "full", "left_semi").select("row", "at").union(general)
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", **rules: float) -> DataFrame:

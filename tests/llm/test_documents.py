@@ -127,6 +127,16 @@ def test_recurring_lines(spark):
     assert found[9]["text"] is None and found[None]["text"] == "" and found[10]["dropped_lines"] == 0
 
 
+def test_templates_share_a_leaf_with_prose(spark):
+    names = ["Ann", "Bob", "Cyd", "Dee"]
+    lines = [f"Please call our agent {n} at the office" for n in names] + [f"Please call our shop before {n} comes home" for n in names]
+    # Prose of the same length and start; Dee is a common word in it.
+    lines += [f"Please call our {'abcdefghijkl'[i] * 3} Dee {'mnopqrstuvwx'[i] * 3} {'ABCDEFGHIJKL'[i] * 3} {'MNOPQRSTUVWX'[i] * 3}" for i in range(12)]
+    lines[8:] = [x.replace(" Dee ", " ").replace("our ", "our own ") if i % 2 else x for i, x in enumerate(lines[8:])]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert {r["doc_id"] for r in found.collect() if r["dropped_lines"]} == set(range(8))
+
+
 @pytest.mark.parametrize(
     "job",
     [
