@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.llm.common import lookup_side, read_table, stored
+from donorlens.llm.similarity import near_duplicates
 
 VARIABLE = "<*>"
 
@@ -39,8 +40,17 @@ def _lines(docs: DataFrame, text: str, depth: int, min_tokens: int) -> DataFrame
     )
 
 
+def _with_class(lines: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+    """``lines`` with ``class``, which near-duplicate documents share."""
+    classes = near_duplicates(docs.select(F.xxhash64("doc_id", text).alias("doc_id"), text), text)
+    copies = classes.where("doc_id != class_id").select(F.col("doc_id").alias("row"), "class_id").distinct()
+    joined = lines.join(lookup_side(stored(copies, "line-templates")), "row", "left")
+    return joined.withColumn("class", F.coalesce("class_id", "row")).drop("class_id")
+
+
 def _recurring(lines: DataFrame, key: str, min_documents: int) -> DataFrame:
-    found = lines.groupBy(key, "row").agg(F.lit(1).alias("one")).groupBy(key).agg(F.count("*").alias("documents"))
+    """Keys of ``min_documents`` documents or more; near duplicates count as one."""
+    found = lines.groupBy(key, "class").agg(F.lit(1).alias("one")).groupBy(key).agg(F.count("*").alias("documents"))
     return stored(found.where(F.col("documents") >= min_documents), "line-templates")
 
 
@@ -52,13 +62,13 @@ def follow_templates(inside: DataFrame, depth: int, min_documents: int, similari
     templates. A line follows a template if they share ``similarity`` of its tokens.
     """
     tokens, least = F.split("line", " "), F.ceil(F.lit(similarity) * F.size(F.split("line", " "))).cast("int")
-    places = inside.select("row", "at", "leaf", least.alias("least"), F.posexplode(tokens).alias("position", "token"))
+    places = inside.select("row", "class", "at", "leaf", least.alias("least"), F.posexplode(tokens).alias("position", "token"))
     # Where the leading tokens are enough, all lines of the leaf follow one template.
     places = places.where((F.col("position") < depth) | (F.col("least") > depth))
-    places = places.select("row", "at", "least", F.xxhash64("leaf", "position", "token").alias("place"))
+    places = places.select("row", "class", "at", "least", F.xxhash64("leaf", "position", "token").alias("place"))
     constant = places.join(lookup_side(_recurring(places, "place", min_documents)), "place")
     shapes = (
-        constant.groupBy("row", "at")
+        constant.groupBy("row", "class", "at")
         .agg(F.sort_array(F.collect_list(F.struct("documents", "place")))["place"].alias("shape"), F.first("least").alias("least"))
         .where("size(shape) >= least")
     )
@@ -80,12 +90,12 @@ def find_recurring_lines(
 
     ``row`` is the hash of the document's id and text, ``at`` the line's place from 0.
     """
-    lines = _lines(docs, text, depth, min_tokens)
+    lines = _with_class(_lines(docs, text, depth, min_tokens), docs, text)
     keys = stored(lines.drop("line"), "line-templates")
     exact = lookup_side(_recurring(keys, "full", min_documents).select("full"))
     leaves = lookup_side(_recurring(keys.join(exact, "full", "left_anti"), "leaf", min_documents).select("leaf"))
     inside = lines.join(leaves, "leaf", "left_semi").join(exact, "full", "left_anti")
-    inside = stored(inside.select("leaf", "row", "at", "line"), "line-templates")
+    inside = stored(inside.select("leaf", "row", "class", "at", "line"), "line-templates")
     general = follow_templates(inside, depth, min_documents, similarity)
     return keys.join(exact, "full", "left_semi").select("row", "at").union(general)
 
@@ -93,10 +103,10 @@ def find_recurring_lines(
 def drop_recurring_lines(docs: DataFrame, text: str = "text", **rules: float) -> DataFrame:
     """``docs`` with ``text`` free of recurring lines, and the long column ``dropped_lines``.
 
-    ``rules`` are those of :func:`find_recurring_lines`. A line counts once per document,
-    and rows that are equal in id and text are one document. Lines of fewer than
-    ``min_tokens`` tokens stay. A NULL text stays NULL. Copies of a whole document make all
-    its lines recur, so remove near duplicates first. Other columns pass through unchanged.
+    ``rules`` are those of :func:`find_recurring_lines`. A line counts once per class of
+    near-duplicate documents, so copies of a document don't make its lines recur. Lines of
+    fewer than ``min_tokens`` tokens stay. A NULL text stays NULL. Other columns pass
+    through unchanged.
     """
     gone = find_recurring_lines(docs, text, **rules).groupBy("row").agg(F.collect_set("at").alias("_gone"))
     marked = docs.withColumn("_row", F.xxhash64("doc_id", text))

@@ -137,6 +137,13 @@ def test_templates_share_a_leaf_with_prose(spark):
     assert {r["doc_id"] for r in found.collect() if r["dropped_lines"]} == set(range(8))
 
 
+def test_lines_of_copies_stay(spark):
+    text = "\n".join(" ".join(prose(seed, 40)) for seed in range(60, 64))
+    rows = [(i, text) for i in range(4)] + [(4, text + " end"), (5, "end " + text), (None, text)]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [r["dropped_lines"] for r in found.collect()] == [0] * 7
+
+
 @pytest.mark.parametrize(
     "job",
     [
