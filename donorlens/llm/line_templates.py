@@ -24,20 +24,22 @@ VARIABLE = "<*>"
 
 def masked(line: Column) -> Column:
     """The line with a mark for every token that has a digit."""
-    trimmed = F.trim(F.regexp_replace(line, r"[\x09-\x0D]", " "))
-    return F.when(trimmed.rlike("[0-9]"), F.regexp_replace(trimmed, r"[^ ]*[0-9][^ ]*", VARIABLE)).otherwise(trimmed)
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^ ]*[0-9][^ ]*", VARIABLE)).otherwise(line)
 
 
 def _lines(docs: DataFrame, text: str, depth: int, min_tokens: int) -> DataFrame:
-    """Long enough lines with their document, position, full hash and leaf."""
+    """Lines with a token: their document, position, full hash and leaf.
+
+    Lines of fewer than ``min_tokens`` tokens have no leaf and keep their digits.
+    """
     # Equal rows get equal decisions, so a hash of the row stands for it.
     rows = docs.select(
         F.xxhash64("doc_id", text).alias("row"), F.posexplode(F.split(F.coalesce(text, F.lit("")), "\n")).alias("at", "raw")
-    ).select("row", "at", masked(F.col("raw")).alias("line"))
-    count = F.size(F.split("line", " "))
-    return rows.where(count >= min_tokens).select(
-        "row", "at", "line", F.xxhash64("line").alias("full"), F.xxhash64(count, F.substring_index("line", " ", depth)).alias("leaf")
-    )
+    ).select("row", "at", F.trim(F.regexp_replace("raw", r"[\x09-\x0D]", " ")).alias("raw"))
+    long = F.size(F.split("raw", " ")) >= min_tokens
+    rows = rows.where("raw != ''").select("row", "at", F.when(long, masked(F.col("raw"))).otherwise(F.col("raw")).alias("line"), long.alias("long"))
+    leaf = F.xxhash64(F.size(F.split("line", " ")), F.substring_index("line", " ", depth))
+    return rows.select("row", "at", "line", F.xxhash64("line").alias("full"), F.when(F.col("long"), leaf).alias("leaf"))
 
 
 def _with_class(lines: DataFrame, docs: DataFrame, text: str) -> DataFrame:
@@ -86,14 +88,15 @@ def follow_templates(inside: DataFrame, depth: int, min_documents: int, similari
 def find_recurring_lines(
     docs: DataFrame, text: str = "text", depth: int = 3, min_tokens: int = 5, min_documents: int = 3, similarity: float = 0.6
 ) -> DataFrame:
-    """``(row, at)`` of every line that follows a template of ``min_documents`` or more documents.
+    """``(row, at)`` of every line that recurs or follows a template in ``min_documents`` or more documents.
 
+    Lines of fewer than ``min_tokens`` tokens follow no template and recur only word for word.
     ``row`` is the hash of the document's id and text, ``at`` the line's place from 0.
     """
     lines = _with_class(_lines(docs, text, depth, min_tokens), docs, text)
     keys = stored(lines.drop("line"), "line-templates")
     exact = lookup_side(_recurring(keys, "full", min_documents).select("full"))
-    leaves = lookup_side(_recurring(keys.join(exact, "full", "left_anti"), "leaf", min_documents).select("leaf"))
+    leaves = lookup_side(_recurring(keys.where("leaf IS NOT NULL").join(exact, "full", "left_anti"), "leaf", min_documents).select("leaf"))
     inside = lines.join(leaves, "leaf", "left_semi").join(exact, "full", "left_anti")
     inside = stored(inside.select("leaf", "row", "class", "at", "line"), "line-templates")
     general = follow_templates(inside, depth, min_documents, similarity)
@@ -104,9 +107,8 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", **rules: float) ->
     """``docs`` with ``text`` free of recurring lines, and the long column ``dropped_lines``.
 
     ``rules`` are those of :func:`find_recurring_lines`. A line counts once per class of
-    near-duplicate documents, so copies of a document don't make its lines recur. Lines of
-    fewer than ``min_tokens`` tokens stay. A NULL text stays NULL. Other columns pass
-    through unchanged.
+    near-duplicate documents, so copies of a document don't make its lines recur. Blank lines
+    stay. A NULL text stays NULL. Other columns pass through unchanged.
     """
     gone = find_recurring_lines(docs, text, **rules).groupBy("row").agg(F.collect_set("at").alias("_gone"))
     marked = docs.withColumn("_row", F.xxhash64("doc_id", text))

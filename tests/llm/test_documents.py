@@ -144,6 +144,12 @@ def test_lines_of_copies_stay(spark):
     assert [r["dropped_lines"] for r in found.collect()] == [0] * 7
 
 
+def test_short_lines_recur_word_for_word(spark):
+    rows = [(i, f"All rights reserved.\n\nPart {i}\n" + " ".join(prose(70 + i, 40))) for i in range(4)]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == {i: t.split("\n", 1)[1] for i, t in rows}
+
+
 @pytest.mark.parametrize(
     "job",
     [
