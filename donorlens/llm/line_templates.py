@@ -27,19 +27,22 @@ def masked(line: Column) -> Column:
     return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^ ]*[0-9][^ ]*", VARIABLE)).otherwise(line)
 
 
-def _lines(docs: DataFrame, text: str, depth: int, min_tokens: int) -> DataFrame:
-    """Lines with a token: their document, position, full hash and leaf.
+def _lines(docs: DataFrame, text: str, depth: int, min_tokens: int, long_tokens: int) -> DataFrame:
+    """Lines with a token: their document, position, full hash, leaf, and whether they are long.
 
-    Lines of fewer than ``min_tokens`` tokens have no leaf and keep their digits.
+    Lines of fewer than ``min_tokens`` tokens have no leaf and keep their digits. The full
+    hash of a long line has its digits too: two rows of numbers aren't the same passage.
     """
     # Equal rows get equal decisions, so a hash of the row stands for it.
     rows = docs.select(
         F.xxhash64("doc_id", text).alias("row"), F.posexplode(F.split(F.coalesce(text, F.lit("")), "\n")).alias("at", "raw")
     ).select("row", "at", F.trim(F.regexp_replace("raw", r"[\x09-\x0D]", " ")).alias("raw"))
-    long = F.size(F.split("raw", " ")) >= min_tokens
-    rows = rows.where("raw != ''").select("row", "at", F.when(long, masked(F.col("raw"))).otherwise(F.col("raw")).alias("line"), long.alias("long"))
-    leaf = F.xxhash64(F.size(F.split("line", " ")), F.substring_index("line", " ", depth))
-    return rows.select("row", "at", "line", F.xxhash64("line").alias("full"), F.when(F.col("long"), leaf).alias("leaf"))
+    tokens = F.size(F.split("raw", " "))
+    rows = rows.where("raw != ''").select("row", "at", "raw", tokens.alias("tokens"))
+    rows = rows.withColumn("line", F.when(F.col("tokens") >= min_tokens, masked(F.col("raw"))).otherwise(F.col("raw")))
+    long = F.col("tokens") >= long_tokens
+    leaf = F.when(F.col("tokens") >= min_tokens, F.xxhash64("tokens", F.substring_index("line", " ", depth)))
+    return rows.select("row", "at", "line", F.xxhash64(F.when(long, F.col("raw")).otherwise(F.col("line"))).alias("full"), leaf.alias("leaf"), long.alias("long"))
 
 
 def _with_class(lines: DataFrame, docs: DataFrame, text: str) -> DataFrame:
@@ -86,16 +89,18 @@ def follow_templates(inside: DataFrame, depth: int, min_documents: int, similari
 
 
 def find_recurring_lines(
-    docs: DataFrame, text: str = "text", depth: int = 3, min_tokens: int = 5, min_documents: int = 3, similarity: float = 0.6
+    docs: DataFrame, text: str = "text", depth: int = 3, min_tokens: int = 5, min_documents: int = 3, similarity: float = 0.6, long_tokens: int = 20
 ) -> DataFrame:
     """``(row, at)`` of every line that recurs or follows a template in ``min_documents`` or more documents.
 
     Lines of fewer than ``min_tokens`` tokens follow no template and recur only word for word.
+    A line of ``long_tokens`` or more that stands word for word in two documents recurs too.
     ``row`` is the hash of the document's id and text, ``at`` the line's place from 0.
     """
-    lines = _with_class(_lines(docs, text, depth, min_tokens), docs, text)
+    lines = _with_class(_lines(docs, text, depth, min_tokens, long_tokens), docs, text)
     keys = stored(lines.drop("line"), "line-templates")
-    exact = lookup_side(_recurring(keys, "full", min_documents).select("full"))
+    passages = _recurring(keys.where("long"), "full", min(2, min_documents))
+    exact = lookup_side(_recurring(keys.where("NOT long"), "full", min_documents).union(passages).select("full"))
     leaves = lookup_side(_recurring(keys.where("leaf IS NOT NULL").join(exact, "full", "left_anti"), "leaf", min_documents).select("leaf"))
     inside = lines.join(leaves, "leaf", "left_semi").join(exact, "full", "left_anti")
     inside = stored(inside.select("leaf", "row", "class", "at", "line"), "line-templates")

@@ -150,6 +150,13 @@ def test_short_lines_recur_word_for_word(spark):
     assert {r["doc_id"]: r["text"] for r in found.collect()} == {i: t.split("\n", 1)[1] for i, t in rows}
 
 
+def test_long_lines_recur_from_two_documents_on(spark):
+    shared, numbers = " ".join(prose(80, 60)), [" ".join(str(i * k) for k in range(100, 160)) for i in (1, 2)]
+    rows = [(i, "\n".join([" ".join(prose(81 + i, 90)), shared, numbers[i], "A short line of both texts"])) for i in range(2)]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == {i: t.replace(shared + "\n", "") for i, t in rows}
+
+
 @pytest.mark.parametrize(
     "job",
     [
