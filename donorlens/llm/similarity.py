@@ -414,6 +414,20 @@ def document_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` with one document of each near-duplicate class, that of the smallest id."""
-    repeats = near_duplicates(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(lookup_side(stored(repeats, "similarity")), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each near-duplicate class, that of the smallest id.
+
+    Rows are told apart by all their columns, so different texts may share an id. Of fully
+    equal rows one stays, also without a text.
+    """
+    # NULLs don't change a hash, so where they stand is hashed too.
+    row = F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns])
+    classes = near_duplicates(docs.select(row.alias("doc_id"), "text")).where("n_links > 0")
+    linked = stored(classes.select(F.col("doc_id").alias("_row"), "class_id").distinct(), "similarity")
+    ids = docs.select(row.alias("_row"), F.col("doc_id").alias("id")).join(linked, "_row")
+    first = ids.groupBy("class_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row"))["_row"].alias("_row"))
+    gone = lookup_side(stored(linked.select("_row").join(first, "_row", "left_anti"), "similarity"))
+    kept = docs.withColumn("_row", row).join(gone, "_row", "left_anti")
+    again = lookup_side(stored(kept.groupBy("_row").count().where("count > 1").select("_row"), "similarity"))
+    # Only repeated rows are shuffled.
+    once = kept.join(again, "_row", "left_anti")
+    return once.unionByName(kept.join(again, "_row", "left_semi").dropDuplicates(["_row"])).select(*docs.columns)

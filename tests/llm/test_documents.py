@@ -75,6 +75,14 @@ def test_one_document_of_each_class_stays(spark, docs):
     kept = [r["doc_id"] for r in similarity.keep_one_of_each(spark, docs, "").select("doc_id").collect()]
     assert {3, 5, 42, 44, 45, None} <= set(kept)
     assert not {20, 31, 40, 41, 43} & set(kept)
+    assert kept.count(7) == 1
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark, docs):
+    copy, own = " ".join(prose(3, 120)), " ".join(prose(90, 120))
+    more = docs.union(spark.createDataFrame([(50, copy, "en", "s0", 1), (50, own, "en", "s0", 1), (51, None, "en", "s0", 1), (51, None, "en", "s0", 1)], SCHEMA))
+    kept = similarity.keep_one_of_each(spark, more, "").where("doc_id >= 50").collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == [(50, own), (51, None)]
 
 
 def test_leaks_with_edits(spark, docs):
