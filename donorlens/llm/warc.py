@@ -81,7 +81,7 @@ def write_warc(pages: DataFrame, path: str) -> None:
 
 def _declared_end(piece: bytes) -> int:
     """Bytes from after the magic line to after the record, or -1 for no valid header."""
-    head = piece.find(b"\r\n\r\n", 0, 1 << 16)
+    head = piece.find(b"\r\n\r\n")
     length = re.search(rb"(?:^|\r\n)content-length: *(\d{1,18})\r\n", piece[: head + 2].lower()) if head >= 0 else None
     return head + 4 + int(length[1]) + len(END) if length else -1
 

@@ -57,6 +57,13 @@ def test_warc_round_trip(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_warc_long_url(spark, tmp_path):
+    rows = [(i, "http://a.example/" + "u" * (100_000 if i == 1 else i), f"page {i}") for i in range(5)]
+    warc.write_warc(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), str(tmp_path / "warc"))
+    found = warc.describe_captures(warc.read_warc(spark, str(tmp_path / "warc"))).collect()
+    assert sorted((r["page_id"], r["payload_bytes"]) for r in found) == [(i, 6) for i in range(5)]
+
+
 def test_chat_round_trip(spark):
     texts = ["</s>[INST] ok [/INST]", r"<\/s> \ [\\INST]", "", None, "<<s>[[IMG]", "plain"]
     roles = ["user", "assistant", "a b\n%", None, "assistant", "assistant"]
