@@ -34,11 +34,13 @@ from donorlens.llm.common import read_table
 from donorlens.llm.suffixes import same_prefix, suffix_array
 
 WINDOW = 50
-GRAM = 16
+GRAM = 24
 # Pieces hold at most this many windows, which bounds runs of one byte in a shard.
 PIECE_WINDOWS = 64
 SLICE_BYTES = 1 << 18
 NO_ID = (1 << 63) - 1
+# What a block says about its pieces: anchor, smallest and largest document id, size, and places.
+PIECE_LISTS = {"anchor": "int", "first": "long", "last": "long", "size": "int", "count": "int", "places": "int"}
 
 
 @dataclass(frozen=True)
@@ -47,16 +49,20 @@ class Sizes:
 
     block: int = 4 << 20
     hashes: int = 64 << 20
-    shard: int = 16 << 20
+    shard: int = 4 << 20
     many_blocks: int = 4096
 
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
     """A 47-bit hash of the ``GRAM`` bytes at each place."""
-    value, factor, length = data.astype(np.uint64) + np.uint64(1), np.uint64(0x9E3779B97F4A7C15), 1
-    while length < GRAM:
-        value = value[:-length] * factor + value[length:]
-        factor, length = factor * factor, 2 * length
+    part, factor, length = data.astype(np.uint64) + np.uint64(1), np.uint64(0x9E3779B97F4A7C15), 1
+    value, done = np.zeros(len(data) + 1, np.uint64), 0
+    # Hashes of 1, 2, 4.. bytes; those whose lengths add up to GRAM are joined.
+    while done < GRAM:
+        if GRAM & length:
+            rest = part[done:]
+            value, done = value[: len(rest)] * factor + rest, done + length
+        part, factor, length = part[:-length] * factor + part[length:], factor * factor, 2 * length
     value = (value ^ (value >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     return ((value ^ (value >> np.uint64(32))) >> np.uint64(17)).astype(np.int64)
 
@@ -115,6 +121,26 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values))
 
 
+def _flat(table: pa.Table, *columns: str) -> list[np.ndarray]:
+    """The lists of each column one after another."""
+    return [pc.list_flatten(table[c]).to_numpy() for c in columns]
+
+
+def _binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def _packed(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Hashes of 48 bits in 6 bytes each."""
+    return _binaries(hashes.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :6], 6 * bounds).cast(pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    data = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 6)
+    return np.pad(data, ((0, 0), (0, 2))).view("<i8").ravel()
+
+
 def _grouped(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A stable order by ``key`` and the start of each group in it."""
     order = np.argsort(key, kind="stable")
@@ -135,7 +161,7 @@ def _ask(groups: int) -> Callable[[pa.Table], pa.Table]:
         hashes, bounds = hashes[by_group], np.append(first, len(hashes))
         group = (hashes[first] >> 1) % groups
         number = np.repeat(rows["block"][0].as_py(), len(first))
-        return pa.table({"group": pa.array(group), "block": pa.array(number, pa.int64()), "hashes": _lists(hashes, bounds)})
+        return pa.table({"group": pa.array(group), "block": pa.array(number, pa.int64()), "hashes": _packed(hashes, bounds)})
 
     return ask
 
@@ -144,10 +170,8 @@ def _answer(many_blocks: int) -> Callable[[pa.Table], pa.Table]:
     """Which anchors of each block occur in two documents; plus 1 if in very many blocks."""
 
     def answer(rows: pa.Table) -> pa.Table:
-        rows = rows.combine_chunks()
-        hashes = rows["hashes"].combine_chunks()
-        row = np.repeat(np.arange(rows.num_rows), pc.list_value_length(hashes).to_numpy())
-        packed = hashes.flatten().to_numpy()
+        row = np.repeat(np.arange(rows.num_rows), pc.binary_length(rows["hashes"]).to_numpy() // 6)
+        packed = _unpacked(rows["hashes"])
         order, first = _grouped(packed >> 1)
         size = np.diff(np.append(first, len(order)))
         wanted = (size > 1) | (np.maximum.reduceat(packed[order] & 1, first) > 0)
@@ -157,7 +181,7 @@ def _answer(many_blocks: int) -> Callable[[pa.Table], pa.Table]:
         many[order] = np.repeat(size > many_blocks, size)
         reply = (packed >> 1 << 1) + many
         bounds = np.append(0, np.cumsum(np.bincount(row[kept], minlength=rows.num_rows)))
-        return pa.table({"block": rows["block"], "hashes": _lists(reply[kept], bounds)})
+        return pa.table({"block": rows["block"], "hashes": _packed(reply[kept], bounds)})
 
     return answer
 
@@ -166,9 +190,8 @@ def _cut(shards: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The distinct pieces of a block around anchors that other documents have."""
 
     def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        names = ["shard", "anchor", "block", "first", "last", "places", "piece"]
         block = Block.of(rows)
-        packed = np.sort(np.concatenate([np.zeros(0, np.int64), *[x.values.to_numpy() for x in answers["hashes"]]]))
+        packed = np.sort(_unpacked(answers["hashes"]))
         start, windows, anchor = block.pieces()
         at = np.minimum(np.searchsorted(packed >> 1, anchor), max(len(packed) - 1, 0))
         wanted = (packed[at] >> 1 == anchor) if len(packed) else np.zeros(len(anchor), bool)
@@ -182,19 +205,35 @@ def _cut(shards: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         size = windows + WINDOW - 1
         bounds = np.append(0, np.cumsum(size))
         text = block.data[np.repeat(start - bounds[:-1], size) + np.arange(bounds[-1])]
-        all_pieces = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(bounds), pa.py_buffer(text)])
-        encoded = all_pieces.dictionary_encode()
-        pieces, number = encoded.dictionary.cast(pa.binary()), encoded.indices.to_numpy().astype(np.int64)
-        order, first = _grouped(number)
-        ids = block.ids[block.document(start)][order]
-        anchor = anchor[order][first]
-        for i in np.flatnonzero(many[order][first]):
-            anchor[i] = zlib.crc32(pieces[i].as_buffer())
-        places = _lists(start[order], np.append(first, len(order)))
+        encoded = _binaries(text, bounds).dictionary_encode()
+        order, first = _grouped(encoded.indices.to_numpy())
         last = np.append(first[1:], len(order)) - 1
-        number = np.repeat(rows["block"][0].as_py(), len(first))
-        values = [anchor % shards, anchor, number, ids[first], ids[last]]
-        return pa.table([*[pa.array(v, pa.int64()) for v in values], places, pieces], names)
+        ids = block.ids[block.document(start)][order]
+        anchor, many = anchor[order][first], many[order][first]
+        for i in np.flatnonzero(many):
+            anchor[i] = zlib.crc32(encoded.dictionary[i].as_buffer())
+
+        # One row a shard: its pieces as text and lists.
+        by_shard, begin = _grouped(anchor % shards)
+        bounds = np.append(begin, len(by_shard))
+        count = (last - first + 1)[by_shard]
+        spread = np.append(0, np.cumsum(count))
+        places = start[order][np.repeat(first[by_shard] - spread[:-1], count) + np.arange(spread[-1])]
+        pieces = encoded.dictionary.take(pa.array(by_shard))
+        sizes = pc.binary_length(pieces).to_numpy()
+        text = np.frombuffer(b"".join(pieces.to_pylist()), np.uint8)
+        columns = {
+            "shard": pa.array((anchor % shards)[by_shard][begin]),
+            "block": pa.array(np.repeat(rows["block"][0].as_py(), len(begin)), pa.int64()),
+            "anchor": _lists((anchor[by_shard] & 0x7FFFFFFF).astype(np.int32), bounds),
+            "first": _lists(ids[first][by_shard], bounds),
+            "last": _lists(ids[last][by_shard], bounds),
+            "size": _lists(sizes.astype(np.int32), bounds),
+            "count": _lists(count.astype(np.int32), bounds),
+            "places": _lists(places.astype(np.int32), spread[bounds]),
+            "text": _binaries(text, np.append(0, np.cumsum(sizes))[bounds]).cast(pa.binary()),
+        }
+        return pa.table(columns)
 
     return cut
 
@@ -229,48 +268,44 @@ def _owners(pieces: pa.Array, anchor: np.ndarray, owner: np.ndarray) -> tuple[np
 
 
 def _judge(rows: pa.Table) -> pa.Table:
-    """Runs of windows that a smaller id has, for each piece and its places in a block."""
-    rows = rows.combine_chunks()
-    encoded = rows["piece"].combine_chunks().dictionary_encode()
+    """For each block, the runs of windows that a smaller id may have: start, length and that id."""
+    anchors, firsts, lasts, size, count, places = _flat(rows, "anchor", "first", "last", "size", "count", "places")
+    text = np.frombuffer(b"".join(rows["text"].to_pylist()), np.uint8)
+    encoded = _binaries(text, np.append(0, np.cumsum(size))).dictionary_encode()
     piece = encoded.indices.to_numpy().astype(np.int64)
     anchor = np.zeros(len(encoded.dictionary), np.int64)
-    anchor[piece] = rows["anchor"].to_numpy()
+    anchor[piece] = anchors
     owner = np.full(len(anchor), NO_ID)
-    np.minimum.at(owner, piece, rows["first"].to_numpy())
+    np.minimum.at(owner, piece, firsts)
     smallest, bounds = _owners(encoded.dictionary, anchor, owner)
     changes = np.append(True, smallest[1:] != smallest[:-1])
     changes[bounds[:-1]] = True
     run = np.flatnonzero(changes)
-    run_end = np.append(run[1:], len(smallest))
+    length = np.diff(np.append(run, len(smallest)))
     first_run = np.searchsorted(run, bounds)
-    runs = np.diff(first_run)[piece]
-    row = np.repeat(np.arange(len(piece)), runs)
-    at = np.repeat(first_run[piece], runs) + np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
-    late = smallest[run[at]] < rows["last"].to_numpy()[row]
-    row, at = row[late], at[late]
-    columns = {
-        "block": rows["block"].take(pa.array(row)),
-        "places": rows["places"].take(pa.array(row)),
-        "offset": pa.array(run[at] - bounds[piece[row]]),
-        "windows": pa.array(run_end[at] - run[at]),
-        "owner": pa.array(smallest[run[at]]),
-    }
-    return pa.table(columns)
+
+    # Every place of every piece, then every run of its piece there.
+    place_piece, last = np.repeat(piece, count), np.repeat(lasts, count)
+    row = np.repeat(np.repeat(np.arange(rows.num_rows), pc.list_value_length(rows["size"]).to_numpy()), count)
+    runs = np.diff(first_run)[place_piece]
+    at = np.repeat(first_run[place_piece] - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
+    place_piece, last, row, places = (np.repeat(x, runs) for x in (place_piece, last, row, places))
+    late = smallest[run[at]] < last
+    at, row = at[late], row[late]
+    start = places[late] + run[at] - bounds[place_piece[late]]
+    edges = np.searchsorted(row, np.arange(rows.num_rows + 1))
+    lists = [_lists(x, edges) for x in (start.astype(np.int32), length[at].astype(np.int32), smallest[run[at]])]
+    return pa.table([rows["block"], *lists], ["block", "start", "windows", "owner"])
 
 
 def _remove(rows: pa.Table, verdicts: pa.Table) -> pa.Table:
     """Each text of a block without the bytes that belong to smaller ids."""
     block = Block.of(rows)
     change = np.zeros(len(block.data) + 1, np.int64)
-    if verdicts.num_rows:
-        places = verdicts["places"].combine_chunks()
-        times = pc.list_value_length(places).to_numpy()
-        place = places.flatten().to_numpy()
-        offset, windows, owner = (np.repeat(verdicts[c].to_numpy(), times) for c in ("offset", "windows", "owner"))
-        late = block.ids[block.document(place)] > owner
-        start = (place + offset)[late]
-        np.add.at(change, start, 1)
-        np.add.at(change, start + windows[late] + WINDOW - 1, -1)
+    start, windows, owner = _flat(verdicts, "start", "windows", "owner")
+    late = block.ids[block.document(start)] > owner
+    np.add.at(change, start[late], 1)
+    np.add.at(change, (start + windows)[late] + WINDOW - 1, -1)
     gone = np.cumsum(change[:-1]) > 0
     opens = gone & np.append(True, ~gone[:-1])[: len(gone)]
     full = block.bounds[:-1][np.diff(block.bounds) > 0]
@@ -278,7 +313,7 @@ def _remove(rows: pa.Table, verdicts: pa.Table) -> pa.Table:
     removed, spans = (np.append(0, np.cumsum(x))[block.bounds] for x in (gone, opens))
     kept = np.diff(block.bounds) - np.diff(removed)
     offsets = np.append(0, np.cumsum(kept))
-    texts = pa.Array.from_buffers(pa.large_binary(), len(kept), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(block.data[~gone]))])
+    texts = _binaries(block.data[~gone], offsets)
     ids = pa.array(block.ids, mask=block.ids == NO_ID)
     values = [ids, *[pa.array(np.diff(v)) for v in (block.bounds, removed, spans)], texts.cast(pa.binary())]
     return pa.table(values, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
@@ -300,14 +335,15 @@ def remove_repeats(docs: DataFrame, sizes: Sizes = Sizes()) -> DataFrame:
         text.alias("text"),
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
     )
-    asked = texts.groupBy("block").applyInArrow(_ask(groups), "group long, block long, hashes array<long>")
-    answers = asked.groupBy("group").applyInArrow(_answer(sizes.many_blocks), "block long, hashes array<long>")
+    asked = texts.groupBy("block").applyInArrow(_ask(groups), "group long, block long, hashes binary")
+    answers = asked.groupBy("group").applyInArrow(_answer(sizes.many_blocks), "block long, hashes binary")
+    lists = ", ".join(f"{c} array<{t}>" for c, t in PIECE_LISTS.items())
     pieces = (
         texts.groupBy("block")
         .cogroup(answers.groupBy("block"))
-        .applyInArrow(_cut(shards), "shard long, anchor long, block long, first long, last long, places array<long>, piece binary")
+        .applyInArrow(_cut(shards), f"shard long, block long, {lists}, text binary")
     )
-    verdicts = pieces.groupBy("shard").applyInArrow(_judge, "block long, places array<long>, offset long, windows long, owner long")
+    verdicts = pieces.groupBy("shard").applyInArrow(_judge, "block long, start array<int>, windows array<int>, owner array<long>")
     return (
         texts.groupBy("block")
         .cogroup(verdicts.groupBy("block"))
