@@ -23,6 +23,7 @@ import math
 import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -231,7 +232,7 @@ def _cut(shards: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             "size": _lists(sizes.astype(np.int32), bounds),
             "count": _lists(count.astype(np.int32), bounds),
             "places": _lists(places.astype(np.int32), spread[bounds]),
-            "text": _binaries(text, np.append(0, np.cumsum(sizes))[bounds]).cast(pa.binary()),
+            "text": pa.array([pa.compress(text[a:b], "zstd", asbytes=True) for a, b in pairwise(np.append(0, np.cumsum(sizes))[bounds])], pa.binary()),
         }
         return pa.table(columns)
 
@@ -270,8 +271,9 @@ def _owners(pieces: pa.Array, anchor: np.ndarray, owner: np.ndarray) -> tuple[np
 def _judge(rows: pa.Table) -> pa.Table:
     """For each block, the runs of windows that a smaller id may have: start, length and that id."""
     anchors, firsts, lasts, size, count, places = _flat(rows, "anchor", "first", "last", "size", "count", "places")
-    text = np.frombuffer(b"".join(rows["text"].to_pylist()), np.uint8)
-    encoded = _binaries(text, np.append(0, np.cumsum(size))).dictionary_encode()
+    lengths = [int(x.values.to_numpy().sum()) for x in rows["size"]]
+    text = b"".join(pa.decompress(t.as_buffer(), n, "zstd", asbytes=True) for t, n in zip(rows["text"], lengths, strict=True))
+    encoded = _binaries(np.frombuffer(text, np.uint8), np.append(0, np.cumsum(size))).dictionary_encode()
     piece = encoded.indices.to_numpy().astype(np.int64)
     anchor = np.zeros(len(encoded.dictionary), np.int64)
     anchor[piece] = anchors
