@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from donorlens.functions.region_overlap import region_of, true_border
+
 EDGE_FIELDS = (
     ["a_lon", "a_lat", "b_lon", "b_lat"]
     + [p + k for p in ("a", "b", "n", "ta", "tb") for k in "xyz"]
@@ -42,6 +44,22 @@ def _unit(lon_deg, lat_deg):
     return np.stack([c * np.cos(lon), c * np.sin(lon), np.sin(lat)], axis=1)
 
 
+def _redrawn(geom, row_of_ring):
+    """Rows, starts and ends (degrees) of the true borders of regions whose rings meet or overlap.
+
+    Only there can an edge lie inside its region or outside it, where it borders nothing.
+    """
+    rows, starts, ends = [np.zeros(0, np.int64)], [np.zeros((0, 2))], [np.zeros((0, 2))]
+    for row in np.unique(row_of_ring[1:][row_of_ring[1:] == row_of_ring[:-1]]):
+        region = region_of(geom[int(row)])
+        border = true_border(region) if len(region.start) else None
+        if border:
+            rows.append(np.full(len(border[0]), row))
+            for found, points in zip((starts, ends), border):
+                found.append(np.degrees(np.stack([np.arctan2(points[:, 1], points[:, 0]), np.arcsin(points[:, 2])], axis=1)))
+    return np.concatenate(rows), np.concatenate(starts), np.concatenate(ends)
+
+
 def edge_batches(batches, margin: float, schema_arrow):
     """Arrow batches of (id, geometry) -> one row per edge with its vectors and extent.
 
@@ -73,7 +91,17 @@ def edge_batches(batches, margin: float, schema_arrow):
         nxt[last] = first[last]
         part_in_row, _ = _runs(part_row)
         ring_in_part, _ = _runs(ring_part)
+        row, part, ring = part_row[ring_part[vr]], part_in_row[ring_part[vr]], ring_in_part[vr]
         a_lon, a_lat, b_lon, b_lat = lon, lat, lon[nxt], lat[nxt]
+        new_row, start, end = _redrawn(geom, part_row[ring_part])
+        if len(new_row):
+            # A new border is one ring, and each of its edges a witness of containment.
+            old = ~np.isin(row, new_row)
+            a_lon, a_lat = np.r_[a_lon[old], start[:, 0]], np.r_[a_lat[old], start[:, 1]]
+            b_lon, b_lat = np.r_[b_lon[old], end[:, 0]], np.r_[b_lat[old], end[:, 1]]
+            none = np.zeros(len(new_row), np.int64)
+            row, pos = np.r_[row[old], new_row], np.r_[pos[old], np.arange(len(new_row))]
+            part, ring = np.r_[part[old], none], np.r_[ring[old], none]
         a, b = _unit(a_lon, a_lat), _unit(b_lon, b_lat)
         r = np.cross(a, b)
         n_len = np.linalg.norm(r, axis=1)
@@ -108,20 +136,16 @@ def edge_batches(batches, margin: float, schema_arrow):
         for name, v in (("a", a), ("b", b), ("n", n), ("ta", ta), ("tb", tb)):
             for j, k in enumerate("xyz"):
                 cols[name + k] = v[:, j]
-        ring_of = vr[keep]
+        row, part, ring, pos = row[keep], part[keep], ring[keep], pos[keep]
         # The first kept edge of each part's shell starts at a vertex of the
         # part: it witnesses containment.
-        part_of = ring_part[ring_of]
-        shell = ring_in_part[ring_of] == 0
-        shell_idx = np.flatnonzero(shell)
-        anchor = np.zeros(len(ring_of), dtype=bool)
-        if len(shell_idx):
-            sp = part_of[shell_idx]
-            anchor[shell_idx[np.r_[True, sp[1:] != sp[:-1]]]] = True
+        anchor = np.isin(row, new_row)
+        shell = np.flatnonzero((ring == 0) & ~anchor)
+        anchor[shell[np.r_[True, (np.diff(row[shell]) != 0) | (np.diff(part[shell]) != 0)][: len(shell)]]] = True
         arrays = [
-            ids.take(pa.array(part_row[ring_part[ring_of]])),
-            pa.array(part_in_row[ring_part[ring_of]].astype(np.int32)),
-            pa.array(ring_in_part[ring_of].astype(np.int32)),
-            pa.array(pos[keep].astype(np.int32)),
+            ids.take(pa.array(row)),
+            pa.array(part.astype(np.int32)),
+            pa.array(ring.astype(np.int32)),
+            pa.array(pos.astype(np.int32)),
         ] + [pa.array(cols[c]) for c in EDGE_FIELDS] + [pa.array(anchor)]
         yield pa.RecordBatch.from_arrays(arrays, schema=schema_arrow)

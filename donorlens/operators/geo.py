@@ -22,22 +22,26 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType
 
-from donorlens.functions import edge_arrays, sphere
+from donorlens.functions import edge_arrays, region_overlap, sphere
 
-# The edge kernel runs in Python workers; ship it by value.
+# These kernels run in Python workers; ship them by value.
 cloudpickle.register_pickle_by_value(edge_arrays)
+cloudpickle.register_pickle_by_value(region_overlap)
 
 # None sizes the grid from the edges themselves (``edge_cell_degrees``).
 DEFAULT_CELL_DEGREES = None
 MIN_CELL_DEGREES = 1e-4
 MAX_CELL_DEGREES = 1.0
 DEFAULT_TOLERANCE = 1e-10  # radians
+# Shares up to this are rounding errors of regions that only touch.
+SMALLEST_SHARE = 1e-6
 
 
 class _Grid:
@@ -272,6 +276,28 @@ def spatial_join(
     return pairs.select(F.col("left_rid").alias(left_id), F.col("right_rid").alias(right_id))
 
 
+def area_shares(
+    parts: DataFrame, wholes: DataFrame, part_id: str, part_geom: str, whole_id: str, whole_geom: str
+) -> DataFrame:
+    """``(part_id, whole_id, area_share)``: how much of each whole's area lies in each part.
+
+    Pairs that share no area have no row. Only pairs of regions that meet are measured.
+    """
+    pairs = spatial_join(parts, wholes, part_id, part_geom, whole_id, whole_geom)
+    both = pairs.join(parts.select(part_id, part_geom), part_id).join(wholes.select(whole_id, whole_geom), whole_id)
+
+    def measure(batches):
+        for batch in batches:
+            wholes_seen = [region_overlap.region_of(g) for g in batch.column(3)]
+            shares = [region_overlap.area_share(region_overlap.region_of(g), w) for g, w in zip(batch.column(2), wholes_seen)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(shares, pa.float64())], names)
+
+    names = [part_id, whole_id, "area_share"]
+    schema = StructType([pairs.schema[part_id], pairs.schema[whole_id], StructField("area_share", DoubleType())])
+    measured = _spread(both.select(part_id, whole_id, part_geom, whole_geom).checkpoint()).mapInArrow(measure, schema)
+    return measured.where(F.col("area_share") > SMALLEST_SHARE)
+
+
 def select_district(districts: DataFrame, state: str, district: str) -> DataFrame:
     """District rows of one state and district code, compared exactly."""
     return districts.where(

@@ -169,3 +169,26 @@ def phone_calls(contacts: DataFrame, totals: DataFrame) -> DataFrame:
         _money(F.col("total_to_candidate")).alias("total_to_candidate"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("notes")))).alias("notes"),
     )
+
+
+def district_estimates(gifts: DataFrame, shares: DataFrame) -> DataFrame:
+    """Gifts and dollars per cycle and district, each gift divided by its ZIP area's ``shares``.
+
+    Where districts overlap, a ZIP area's shares are scaled to add up to 1. What no district
+    covers goes to ``geo_id`` NULL, so a cycle's rows add up to its gifts. Gifts are summed
+    per ZIP code before they meet the shares.
+    """
+    by_zip = gifts.groupBy("cycle", F.substring("zip_code", 1, 5).alias("zip_code")).agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("transaction_amt"), F.lit(0)).cast("double").alias("dollars")
+    )
+    covered = F.greatest(F.sum("area_share"), F.lit(1.0))
+    parts = shares.groupBy("zip_code").agg(
+        covered.alias("covered"), F.sum("area_share").alias("sum"), F.collect_list(F.struct("geo_id", "area_share")).alias("shares")
+    )
+    nowhere = F.struct(F.lit(None).cast("string").alias("geo_id"), F.greatest(1 - F.coalesce("sum", F.lit(0.0)), F.lit(0.0)).alias("part"))
+    inside = F.transform("shares", lambda s: F.struct(s["geo_id"].alias("geo_id"), (s["area_share"] / F.col("covered")).alias("part")))
+    every = F.concat(F.coalesce(inside, F.array().cast("array<struct<geo_id:string,part:double>>")), F.array(nowhere))
+    divided = by_zip.join(parts, "zip_code", "left").select("cycle", "n", "dollars", F.inline(every)).where("part > 1e-9")
+    return divided.groupBy("cycle", "geo_id").agg(
+        F.sum(F.col("n") * F.col("part")).alias("est_gifts"), F.sum(F.col("dollars") * F.col("part")).alias("est_total")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from donorlens.operators import geo
 from donorlens.plans.district import Scope
+from donorlens.session import checkpoint_root
 from donorlens.sources.tables import load_tables
 
 _GEO_TABLES = ("districts", "zip_areas")
@@ -49,3 +50,10 @@ def build_boundary_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.boundary_problems(t.districts, "geo_id", "district_geom", "districts").unionByName(
         geo.boundary_problems(t.zip_areas, "zip_code", "zip_code_geom", "zip_areas")
     )
+
+
+def build_zip_district_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What part of each ZIP area lies in each district."""
+    checkpoint_root(spark)
+    t = load_tables(spark, data_dir, _GEO_TABLES)
+    return geo.area_shares(t.districts, t.zip_areas, "geo_id", "district_geom", "zip_code", "zip_code_geom")

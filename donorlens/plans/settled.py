@@ -9,6 +9,7 @@ from donorlens.operators import giving, identity, settlement
 from donorlens.operators import contributions as contrib
 from donorlens.operators.summaries import light_profiles
 from donorlens.plans.district import Scope, kept_gifts, zip_set
+from donorlens.plans.geography import build_zip_district_shares
 from donorlens.plans.gifts import GIFT_TABLES
 from donorlens.session import checkpoint_root, new_work_dir
 from donorlens.sources.tables import DonorTables, load_tables, write_table
@@ -107,3 +108,9 @@ def build_phone_call_list(spark: SparkSession, data_dir: str, scope: Scope = Sco
     t = load_tables(spark, data_dir, (*GIFT_TABLES, "contacts", "campaign_gifts"))
     totals = _lifetime(district_totals(t, scope)).join(_campaign_totals(t), "donor_key", "left")
     return giving.phone_calls(identity.contact_keys(t.contacts).withColumnRenamed("contact_key", "donor_key"), totals)
+
+
+def build_district_giving_estimates(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Every district's gifts and dollars per cycle, with shared ZIP codes divided by area."""
+    t = load_tables(spark, data_dir, GIFT_TABLES)
+    return giving.district_estimates(settled(t, scope), build_zip_district_shares(spark, data_dir))

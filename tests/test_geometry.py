@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql.types import StringType, StructField, StructType
 
 from donorlens.operators import geo
+from donorlens.plans import geography
 from donorlens.sources.schemas import GEO
 
 
@@ -38,6 +40,9 @@ CASES = [
     ("inside_two_overlapping_parts", region([A], [box(2, 2, 6, 6)]), region([box(2.5, 2.5, 3.5, 3.5)]), True),
     ("inside_two_overlapping_holes", region([box(0, 0, 9, 9), box(1, 1, 5, 5), box(3, 3, 8, 8)]), region([box(3.5, 3.5, 4.5, 4.5)]), False),
     ("hole_past_its_shell", region([A, box(3, 1, 7, 3)]), region([box(5, 1.5, 6, 2.5)]), False),
+    ("across_a_hole_edge_outside_its_shell", region([A, box(3, 1, 7, 3)]), region([box(6.5, 1.5, 7.5, 2.5)]), False),
+    ("across_a_hole_edge_in_another_hole", region([box(0, 0, 9, 9), box(1, 1, 5, 5), box(3, 3, 8, 8)]), region([box(4.6, 4, 5.4, 4.6)]), False),
+    ("across_an_edge_in_another_part", region([A], [box(2, 2, 6, 6)]), region([box(3.5, 2.5, 4.5, 3.5)]), True),
     ("null_geometry", None, region([A]), False),
     ("empty_geometry", [], region([A]), False),
 ]
@@ -131,3 +136,64 @@ def test_cells_grow_with_edge_length_not_area(spark):
     right = spark.createDataFrame([("on", region([box(2, 1.9, 2.1, 2.2)])), ("off", region([box(2, 3, 2.1, 3.1)]))], RIGHT)
     pairs = {tuple(r) for r in geo.spatial_join(left, right, "lid", "lg", "rid", "rg", 0.001).collect()}
     assert pairs == {("long", "on")}
+
+
+def share_on_a_grid(part, whole, n=400):
+    """Share of the area of ``whole`` in ``part``, by cells of equal area."""
+
+    def inside(shape, lon, lat):
+        def odd(ring):
+            hit = np.zeros(lon.shape, bool)
+            for a, b in zip(ring, ring[1:] + ring[:1], strict=True):
+                (x0, y0), (x1, y1) = (a["lon"], a["lat"]), (b["lon"], b["lat"])
+                hit ^= ((x0 > lon) != (x1 > lon)) & (lat < y0 + (lon - x0) * (y1 - y0) / ((x1 - x0) or 1))
+            return hit
+
+        return np.any([odd(rings[0]) & ~np.any([np.zeros(lon.shape, bool), *map(odd, rings[1:])], axis=0) for rings in shape], axis=0)
+
+    points = [(v["lon"], v["lat"]) for rings in whole for ring in rings for v in ring]
+    (w, s), (e, t) = np.min(points, axis=0), np.max(points, axis=0)
+    step = (np.arange(n) + 0.5) / n
+    lon, up = np.meshgrid(w + (e - w) * step, step)
+    low, high = np.sin(np.radians([s, t]))
+    lat = np.degrees(np.arcsin(low + (high - low) * up))
+    here = inside(whole, lon, lat)
+    return (here & inside(part, lon, lat)).sum() / here.sum()
+
+
+def small(ring):
+    """A ring near 40 degrees north, a tenth as large, with short edges that hardly bulge."""
+    corners = [(x / 10, 40 + y / 10) for x, y in ring]
+    ends = corners[1:] + corners[:1]
+    return [(a + (c - a) * k / 8, b + (d - b) * k / 8) for (a, b), (c, d) in zip(corners, ends, strict=True) for k in range(8)]
+
+
+SHARES = {
+    "half": ([[A]], [[box(2, 0, 6, 4)]]),
+    "whole": ([[box(-1, -1, 9, 9)]], [[A]]),
+    "touching": ([[A]], [[box(4, 0, 6, 4)]]),
+    "holes on both sides": ([[box(0, 0, 8, 8), box(2, 2, 5, 5)]], [[box(1, 1, 9, 7)[::-1], box(4, 3, 7, 6)]]),
+    "overlapping parts": ([[A], [box(2, 1, 7, 5)[::-1]]], [[box(1, 0, 8, 3)], [box(3, 2, 9, 6)]]),
+    "hole past its shell": ([[A, box(3, 1, 7, 3)], [box(5, 0, 8, 4)]], [[box(2, 0, 6, 4)], [box(20, 0, 22, 2)]]),
+    "slanted": ([[[(0, 0), (7, 1), (3, 6)]]], [[[(1, -1), (6, 5), (0, 4)]]]),
+    "island in a hole": ([[box(2, 2, 5, 5)]], [[box(0, 0, 8, 8), box(2, 2, 5, 5)]]),
+}
+
+
+def test_area_shares_match_a_grid(spark):
+    shapes = {name: [region(*[[small(r) for r in part] for part in side]) for side in sides] for name, sides in SHARES.items()}
+    left = spark.createDataFrame([(n, s[0]) for n, s in shapes.items()], LEFT)
+    right = spark.createDataFrame([(n, s[1]) for n, s in shapes.items()], RIGHT)
+    got = {r.lid: r.area_share for r in geo.area_shares(left, right, "lid", "lg", "rid", "rg").where("lid = rid").collect()}
+    want = {name: share_on_a_grid(*s) for name, s in shapes.items()}
+    assert set(got) == {name for name, share in want.items() if share > 0}
+    for name, share in got.items():
+        assert share == pytest.approx(want[name], rel=0.01), name
+
+
+def test_shares_of_the_boundary_tables_match_a_grid(spark, small_dir):
+    shares = geography.build_zip_district_shares(spark, small_dir).where("area_share > 0.05").orderBy("zip_code", "geo_id").limit(30)
+    tables = [spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("districts", "zip_areas")]
+    for row in shares.join(tables[0], "geo_id").join(tables[1], "zip_code").collect():
+        whole, part = ([[[v.asDict() for v in ring] for ring in rings] for rings in g] for g in (row.zip_code_geom, row.district_geom))
+        assert row.area_share == pytest.approx(share_on_a_grid(part, whole), rel=0.01)

@@ -105,3 +105,14 @@ def test_repeated_rows_change_nothing(spark, small_dir, tmp_path):
         table.write.parquet(f"{tmp_path}/{name}.parquet")
     for build in (settled.build_committee_donor_retention, settled.build_donors_at_limit):
         assert sorted(build(spark, str(tmp_path)).collect()) == sorted(build(spark, small_dir).collect())
+
+
+def test_estimates_divide_shared_zips(spark):
+    gifts = spark.createDataFrame(
+        [(2020, "11111", Decimal(10)), (2020, "111112222", None), (2020, "22222", Decimal(8)), (2020, "33333", Decimal(1)), (2018, None, Decimal(3))],
+        "cycle int, zip_code string, transaction_amt decimal(18,2)",
+    )
+    shares = spark.createDataFrame([("A", "11111", 0.25), ("B", "11111", 0.5), ("A", "22222", 1.0), ("B", "22222", 0.6)], "geo_id string, zip_code string, area_share double")
+    got = {(r.cycle, r.geo_id): (r.est_gifts, r.est_total) for r in giving.district_estimates(gifts, shares).collect()}
+    want = {(2020, "A"): (0.5 + 1 / 1.6, 2.5 + 8 / 1.6), (2020, "B"): (1 + 0.6 / 1.6, 5 + 4.8 / 1.6), (2020, None): (1.5, 3.5), (2018, None): (1, 3)}
+    assert got == {k: pytest.approx(v) for k, v in want.items()}
