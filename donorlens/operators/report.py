@@ -67,3 +67,24 @@ def attach_lookups(
 def order_report(report: DataFrame) -> DataFrame:
     """Largest campaign givers first, NULLs last, then by key."""
     return report.orderBy(F.col("total_to_candidate").desc_nulls_last(), F.col("donor_key").asc())
+
+
+def report_changes(earlier: DataFrame, later: DataFrame, total: str) -> DataFrame:
+    """Donors that only ``later`` has, or whose rows differ in any column; NULL equals NULL.
+
+    ``changed_columns`` lists the differing columns in report order. ``total`` names the
+    column shown from both reports.
+    """
+    old = earlier.select(F.struct(*earlier.columns).alias("old"))
+    both = later.join(old, later["donor_key"] == F.col("old.donor_key"), "left")
+    differs = [F.when(~F.col(c).eqNullSafe(F.col("old")[c]), F.lit(c)) for c in later.columns]
+    added = F.col("old").isNull()
+    changed = F.when(added, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs)))
+    rows = both.select(
+        "donor_key",
+        F.when(added, "added").otherwise("changed").alias("change"),
+        changed.alias("changed_columns"),
+        F.col("old")[total].alias(f"{total}_before"),
+        F.col(total).alias(f"{total}_after"),
+    )
+    return rows.where((F.col("change") == "added") | (F.size("changed_columns") > 0))

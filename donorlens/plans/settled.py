@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.operators import giving, identity, settlement
+from donorlens.operators import giving, identity, party_lean, settlement
 from donorlens.operators import contributions as contrib
 from donorlens.operators.summaries import light_profiles
 from donorlens.plans.district import Scope, kept_gifts, zip_set
@@ -114,3 +114,10 @@ def build_district_giving_estimates(spark: SparkSession, data_dir: str, scope: S
     """Every district's gifts and dollars per cycle, with shared ZIP codes divided by area."""
     t = load_tables(spark, data_dir, GIFT_TABLES)
     return giving.district_estimates(settled(t, scope), build_zip_district_shares(spark, data_dir))
+
+
+def build_party_lean_scores(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """Every donor and committee between the two main parties, by whom they share money with."""
+    t = load_tables(spark, data_dir, ("contributions", "committees"))
+    checkpoint_root(spark)
+    return party_lean.lean_scores(settled(t, scope), t.committees)
