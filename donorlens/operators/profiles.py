@@ -61,10 +61,19 @@ def gift_counts(gifts: DataFrame, by=()) -> DataFrame:
     return g.groupBy(*by, *KEY, "amount", "cmte_nm", "item").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _ranked_gifts(amount: Column, committee: Column, n: Column) -> Column:
-    """Struct of one counted gift with its sort fields, for ``collect_list``."""
+def _with_rank(counted: DataFrame, by=()) -> DataFrame:
+    """Counted gifts with their ``gift_rank`` in the donor's cycle.
+
+    The aggregation that follows groups by the same keys, so this costs a sort but no shuffle.
+    """
+    order = _gift_order(F.col("amount"), F.col("cmte_nm"))
+    return counted.withColumn("gift_rank", F.row_number().over(Window.partitionBy(*by, *KEY).orderBy(*order)))
+
+
+def _ranked_gifts(amount: Column, committee: Column, n: Column, k: int) -> Column:
+    """Struct of one counted gift with its sort fields, for ``collect_list``; NULL past rank k."""
     order = _gift_order(amount, committee)
-    return F.struct(
+    gift = F.struct(
         order[0].alias("o1"),
         order[1].alias("o2"),
         order[2].alias("o3"),
@@ -72,6 +81,7 @@ def _ranked_gifts(amount: Column, committee: Column, n: Column) -> Column:
         gift_text(amount, committee).alias("text"),
         n.alias("n"),
     )
+    return F.when(F.col("gift_rank") <= k, gift)
 
 
 def _top_list(ranked: Column, k: int) -> Column:
@@ -124,11 +134,11 @@ def profiles_from_counts(
     """Stage two: profiles from counted gifts (``gift_counts`` rows)."""
     amount, n = F.col("amount"), F.col("n")
     cycles = [int(c) for c in distinct_employment_cycles]
-    agg = counted.groupBy(*by, *KEY).agg(
+    agg = _with_rank(counted, by).groupBy(*by, *KEY).agg(
         F.sum(amount * n).alias("total"),
         F.max(amount).alias("largest"),
         F.sum(F.when(amount.isNotNull(), n).otherwise(F.lit(0))).alias("number_of_donations"),
-        F.collect_list(_ranked_gifts(amount, F.col("cmte_nm"), n)).alias("_ranked"),
+        F.collect_list(_ranked_gifts(amount, F.col("cmte_nm"), n, k)).alias("_ranked"),
         F.collect_list(
             F.when(F.col("item").isNotNull(), F.struct(F.col("item").alias("item"), n.alias("n")))
         ).alias("_items"),
@@ -170,8 +180,8 @@ def top_gift_lists(gifts: DataFrame, k: int = DEFAULT_K) -> DataFrame:
         .groupBy(*KEY, F.col("transaction_amt").alias("amount"), "cmte_nm")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    agg = counted.groupBy(*KEY).agg(
-        F.collect_list(_ranked_gifts(F.col("amount"), F.col("cmte_nm"), F.col("n"))).alias("_r")
+    agg = _with_rank(counted).groupBy(*KEY).agg(
+        F.collect_list(_ranked_gifts(F.col("amount"), F.col("cmte_nm"), F.col("n"), k)).alias("_r")
     )
     return agg.select(*KEY, _top_list(F.col("_r"), k).alias("list"))
 
