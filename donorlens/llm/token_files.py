@@ -32,6 +32,8 @@ ORC_OPTIONS = {
 }
 # Entries of the word cache in one Python worker; some 200 MB.
 MAX_CACHED_WORDS = 1_000_000
+# New words encoded as one text; much longer texts take longer per word.
+WORDS_AT_ONCE = 100
 
 
 class WordCachingEncoder:
@@ -39,8 +41,8 @@ class WordCachingEncoder:
 
     A byte-level BPE splits text at single white spaces before it merges bytes, and a
     space belongs to the word after it. So a text without runs of white space can be
-    encoded word by word. New words are encoded in one go, a line each; every id stands
-    for a known number of bytes, which tells the words' ids apart again.
+    encoded word by word. New words are encoded together; every id stands for a known
+    number of bytes, which tells the words' ids apart again.
     """
 
     _loaded: dict[str, WordCachingEncoder] = {}
@@ -68,16 +70,19 @@ class WordCachingEncoder:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
     def _learn(self, new: list[str]) -> None:
-        lines = [w for w in new if w and not w[-1].isspace()]
-        for i in range(0, len(lines), 5000):
-            part = lines[i : i + 5000]
-            ids = self._encode("\n".join(part) + "\n")
-            ends = np.cumsum([len(w.encode()) + 1 for w in part])
-            after = np.searchsorted(np.cumsum(self.bytes_of[ids]), ends) + 1  # ids up to and with the line's end
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(part, (4 * after).tolist(), strict=True):
-                self.ids[word] = raw[start : end - 4]
-                start = end
+        whole = [w for w in new if w and not w[-1].isspace()]
+        # Words with their space before them follow one another as they are, others on lines.
+        for words, end in (([w for w in whole if w[0] == " "], ""), ([w for w in whole if w[0] != " "], "\n")):
+            parts = [words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+            found = self.tokenizer.encode_batch_fast([end.join(p) + end for p in parts], add_special_tokens=False)
+            for part, encoded in zip(parts, found, strict=True):
+                ids = np.array(encoded.ids, dtype="<u4")
+                ends = np.cumsum([len(w.encode()) + len(end) for w in part])
+                after = np.searchsorted(np.cumsum(self.bytes_of[ids]), ends) + 1  # ids up to and with the word's end
+                raw, start = ids.tobytes(), 0
+                for word, stop in zip(part, (4 * after).tolist(), strict=True):
+                    self.ids[word] = raw[start : stop - 4 * len(end)]
+                    start = stop
         self.ids.update((w, self._encode(w).tobytes()) for w in new if not w or w[-1].isspace())
 
     def encode(self, texts: list[str]) -> list[bytes]:
