@@ -89,7 +89,7 @@ def follow_templates(inside: DataFrame, depth: int, min_documents: int, similari
 
 
 def find_recurring_lines(
-    docs: DataFrame, text: str = "text", depth: int = 3, min_tokens: int = 5, min_documents: int = 3, similarity: float = 0.6, long_tokens: int = 20
+    docs: DataFrame, text: str = "text", depth: int = 3, min_tokens: int = 5, min_documents: int = 3, similarity: float = 0.75, long_tokens: int = 20
 ) -> DataFrame:
     """``(row, at)`` of every line that recurs or follows a template in ``min_documents`` or more documents.
 

@@ -145,6 +145,12 @@ def test_templates_share_a_leaf_with_prose(spark):
     assert {r["doc_id"] for r in found.collect() if r["dropped_lines"]} == set(range(8))
 
 
+def test_prose_that_starts_alike_stays(spark):
+    lines = ["It was a dark night", "It was a long road", "It was a quiet house", "It was a dark road to the long house", "It was a long night in the old town"]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert not [r for r in found.collect() if r["dropped_lines"]]
+
+
 def test_lines_of_copies_stay(spark):
     text = "\n".join(" ".join(prose(seed, 40)) for seed in range(60, 64))
     rows = [(i, text) for i in range(4)] + [(4, text + " end"), (5, "end " + text), (None, text)]
