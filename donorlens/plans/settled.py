@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.operators import giving, identity, party_lean, settlement
+from donorlens.operators import giving, identity, moves, party_lean, settlement
 from donorlens.operators import contributions as contrib
 from donorlens.operators.summaries import light_profiles
 from donorlens.plans.district import Scope, kept_gifts, zip_set
@@ -121,3 +121,12 @@ def build_party_lean_scores(spark: SparkSession, data_dir: str, scope: Scope = S
     t = load_tables(spark, data_dir, ("contributions", "committees"))
     checkpoint_root(spark)
     return party_lean.lean_scores(settled(t, scope), t.committees)
+
+
+def build_moved_donors(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+    """People whose giving stands under several ZIP codes because they moved, reunited."""
+    t = load_tables(spark, data_dir, ("contributions", "voters"))
+    checkpoint_root(spark)
+    filings = settlement.credited_filings(t.contributions, scope.conduit_ids, scope.pattern)
+    gifts = settlement.settled_gifts(filings.select(*_DECIDING), filings.select("sub_id", "donor_key", "transaction_dt", "transaction_amt"))
+    return moves.moved_donors(gifts, t.voters)
