@@ -47,11 +47,19 @@ def placeholder_count(part: Column) -> Column:
     ).cast("int")
 
 
-def _visit(part: Column) -> Column:
-    mark = F.coalesce(*[F.when(part["type"] == k, F.lit(v)) for k, v in MARKS.items()])
-    return F.when(mark.isNotNull(), F.repeat(mark, placeholder_count(part))).otherwise(
-        escape(F.coalesce(part["text"], F.lit("")))
-    )
+def _body(parts: Column) -> Column:
+    """The parts in order. Texts next to each other are one text when they are escaped."""
+
+    def visit(seen: Column, part: Column) -> Column:
+        mark = F.coalesce(*[F.when(part["type"] == k, F.lit(v)) for k, v in MARKS.items()])
+        done = F.when(mark.isNull(), seen["done"]).otherwise(
+            F.concat(seen["done"], escape(seen["text"]), F.repeat(mark, placeholder_count(part)))
+        )
+        text = F.when(mark.isNull(), F.concat(seen["text"], F.coalesce(part["text"], F.lit("")))).otherwise("")
+        return F.struct(done.alias("done"), text.alias("text"))
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(parts, start, visit, lambda seen: F.concat(seen["done"], escape(seen["text"])))
 
 
 def format_turns(turns: DataFrame, content: str = "text") -> DataFrame:
@@ -73,7 +81,7 @@ def format_turns(turns: DataFrame, content: str = "text") -> DataFrame:
         F.struct(
             "turn",
             F.coalesce("role", F.lit("")).alias("role"),
-            F.array_join(F.transform(parts, _visit), "").alias("body"),
+            _body(parts).alias("body"),
             F.transform(
                 F.filter(parts, lambda p: placeholder_count(p) > 0),
                 lambda p: F.struct(p["type"].alias("type"), p["ref"].alias("ref"), placeholder_count(p).alias("n_tokens")),
