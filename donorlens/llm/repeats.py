@@ -56,7 +56,7 @@ class Sizes:
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
     """A 47-bit hash of the ``GRAM`` bytes at each place."""
-    part, factor, length = data.astype(np.uint64) + np.uint64(1), np.uint64(0x9E3779B97F4A7C15), 1
+    part, factor, length = data.astype(np.uint64) + np.uint64(1), np.array([0x9E3779B97F4A7C15], np.uint64), 1
     value, done = np.zeros(len(data) + 1, np.uint64), 0
     # Hashes of 1, 2, 4.. bytes; those whose lengths add up to GRAM are joined.
     while done < GRAM:
