@@ -10,10 +10,11 @@ runs are repeated until the target recall.
 What keeps this bounded on skewed data:
 
 * Texts with equal shingle sets are one class, joined once and weighted by its copies.
-* A bucket that stays large (many near copies of one text) is cut into blocks, and the
-  blocks are compared two by two in separate tasks.
-* A pair that meets in several buckets counts only in the first, so a text's links can
-  be added up without ever writing pairs.
+* A bucket that stays large (many near copies of one text) elects a few hubs, and every
+  text of it is compared with these, in blocks. Texts that this leaves outside the
+  bucket's largest class are then compared with all of the bucket. Two texts of one class
+  need no comparison, so the work grows with the bucket and not with its square.
+* A pair that met in a small bucket is not compared again in a later one.
 * Buckets carry minhash tokens; whole shingle sets are read only for texts that have a
   likely partner, and decide exactly.
 """
@@ -180,12 +181,12 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.T
         yield pa.Table.from_batches(held).combine_chunks()
 
 
-def _met_before(lists: np.ndarray, nodes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether rows ``a`` and ``b`` share a node smaller than the one they meet in here."""
+def _met_before(lists: np.ndarray, before: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether rows ``a`` and ``b`` share a small bucket whose node is below ``before``."""
     met = np.zeros(len(a), bool)
     for i in range(lists.shape[1]):
         x = lists[a, i]
-        open_ = np.flatnonzero(~met & (x < nodes[a]))
+        open_ = np.flatnonzero(~met & (x < before[a]))
         if not len(open_):
             break
         met[open_] = (lists[b[open_]] == x[open_, None]).any(axis=1)
@@ -225,14 +226,14 @@ def _likely(threshold: float):
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _groups(batches, ["node", "low", "high"]):
             tokens = np.frombuffer(b"".join(rows.column("tokens").to_pylist()), np.uint32).reshape(-1, N_TOKENS)
-            lists, node = _padded(rows.column("nodes")), rows.column("node").to_numpy()
-            wanted = np.zeros(len(node), bool)
+            lists, before = _padded(rows.column("nodes")), rows.column("before").to_numpy()
+            wanted = np.zeros(len(before), bool)
             for i, j in _pairs_here(rows):
                 near = (tokens[i] == tokens[j]).sum(axis=1) >= least
                 i, j = i[near], j[near]
-                new = ~_met_before(lists, node, i, j)
+                new = ~_met_before(lists, before, i, j)
                 wanted[i[new]] = wanted[j[new]] = True
-            keep = rows.filter(pa.array(wanted)).select(["rep", "node", "low", "high", "block", "nodes"])
+            keep = rows.filter(pa.array(wanted)).select(["rep", "node", "low", "high", "block", "before", "nodes"])
             yield from keep.to_batches()
 
     return likely
@@ -266,7 +267,7 @@ def _verified(threshold: float):
             node, low, high, block, rep, copies = (
                 rows.column(k).to_numpy() for k in ("node", "low", "high", "block", "rep", "copies")
             )
-            lists = _padded(rows.column("nodes"))
+            lists, before = _padded(rows.column("nodes")), rows.column("before").to_numpy()
             flat, bounds = list_values(rows.column("shingles").combine_chunks())
             edge = np.flatnonzero((node[1:] != node[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])) + 1
             links, label = np.zeros(len(rep), np.int64), rep.copy()
@@ -280,7 +281,7 @@ def _verified(threshold: float):
                 if low[a] != high[a]:
                     near &= block[a:b, None] != block[None, a:b]
                 i, j = np.nonzero(np.triu(near))
-                new = ~_met_before(lists, node, i + a, j + a)
+                new = ~_met_before(lists, before, i + a, j + a)
                 i, j = i[new] + a, j[new] + a
                 np.add.at(links, i, copies[j])
                 np.add.at(links, j, copies[i])
@@ -308,6 +309,48 @@ def _with_shingles(n: int):
     return shingles
 
 
+def _with_hubs(groups: DataFrame, small: int) -> DataFrame:
+    """Rows ``(rep, node, n)`` of groups of ``n`` texts, dealt to the blocks they are compared in.
+
+    A group of up to ``small`` texts is one block. A larger one has about ``small / 4`` hubs,
+    chosen by hash: they go to a block of their own and to each block of the others.
+    """
+    hubs = max(1, small // 4)
+    large = F.col("n") > small
+    chance = F.pmod(F.xxhash64("rep", "node"), F.lit(1 << 30)) * F.col("n")
+    blocks = F.ceil(F.col("n") / F.lit(max(1, small - hubs))).cast("int")
+    block = F.when(~large, 0).when(chance < hubs << 30, -1).otherwise(F.pmod(F.xxhash64("rep"), blocks)).cast("int")
+    placed = groups.withColumn("blocks", blocks).withColumn("block", block)
+    meets = F.when(F.col("block") < 0, F.sequence(F.lit(-1), F.col("blocks") - 1)).otherwise(F.array("block"))
+    return placed.select("rep", "node", "n", "block", F.when(large, -1).otherwise(0).alias("low"), F.explode(meets).alias("high"))
+
+
+def _outside_largest_class(groups: DataFrame, classes: DataFrame, small: int) -> DataFrame:
+    """Rows ``(rep, node, n)`` dealt so that texts outside their group's largest class meet all others.
+
+    Groups of a single class have no rows.
+    """
+    known = stored(
+        groups.join(classes, "rep", "left").select("rep", "node", "n", F.coalesce("component", "rep").alias("class")), "similarity"
+    )
+    counts = known.groupBy("node", "class").agg(F.count("*").alias("texts"))
+    largest = counts.groupBy("node").agg(
+        F.max(F.struct("texts", "class")).alias("top"), F.sum("texts").alias("all")
+    ).where("all > top.texts")
+    largest = largest.select(
+        "node",
+        F.col("top.class").alias("largest"),
+        F.ceil((F.col("all") - F.col("top.texts")) / F.lit(small)).cast("int").alias("outer"),
+        F.ceil(F.col("top.texts") / F.lit(small)).cast("int").alias("inner"),
+    )
+    outside = F.col("class") != F.col("largest")
+    spread = F.xxhash64("rep")
+    block = F.when(outside, F.pmod(spread, F.col("outer"))).otherwise(F.col("outer") + F.pmod(spread, F.col("inner"))).cast("int")
+    meets = F.sequence(F.lit(0), F.when(outside, F.col("outer") + F.col("inner")).otherwise(F.col("outer")) - 1)
+    dealt = known.join(largest, "node").withColumn("block", block).withColumn("other", F.explode(meets))
+    return dealt.select("rep", "node", "n", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+
 def near_duplicates(
     docs: DataFrame,
     text: str = "text",
@@ -320,9 +363,13 @@ def near_duplicates(
     """``(doc_id, class_id, n_links)`` for every row of ``docs``.
 
     Two texts are linked if the Jaccard similarity of their ``n``-word shingle sets is at
-    least ``threshold``. ``n_links`` counts the other rows a row is linked to, copies
-    included; ``class_id`` is the smallest ``doc_id`` reachable over links. Equal sets
-    are always linked; other pairs are found with chance ``recall`` or more each.
+    least ``threshold``. ``class_id`` is the smallest ``doc_id`` reachable over links. Equal
+    sets are always linked; other pairs are found with chance ``recall`` or more each.
+
+    ``n_links`` counts the other rows of its class that a row is linked to, copies included.
+    A class of more than ``small`` different texts is represented by about a quarter as many
+    of them: these count all their links, and the others count their copies and their links
+    to these, or 1 if that is none.
 
     A text of fewer than ``n`` words has one shingle. NULL texts, texts without a word
     and rows without a ``doc_id`` have no links and are classes of their own. Rows that
@@ -358,45 +405,63 @@ def near_duplicates(
         level = large.join(sketch.select("rep", "tokens"), "rep")
     leaves = stored(leaves, "similarity")
 
-    # Large buckets: each set goes to every pair of blocks that its own block is part of.
-    blocks = F.ceil(F.col("n") / F.lit(small)).cast("int")
-    nodes = leaves.groupBy("rep").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
-    dealt = (
-        leaves.withColumn("blocks", blocks)
-        .withColumn("block", F.pmod(F.xxhash64("rep", F.lit(1)), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("rep", "node", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-        .join(nodes.join(sketch, "rep"), "rep")
-    )
+    nodes = leaves.where(F.col("n") <= small).groupBy("rep").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
+    nodes = stored(sketch.join(nodes, "rep", "left").withColumn("nodes", F.coalesce("nodes", F.array().cast("array<long>"))), "similarity")
     bucket = ["node", "low", "high"]
-    wanted = stored(
-        dealt.repartition(*bucket)
-        .sortWithinPartitions(*bucket)
-        .mapInArrow(_likely(threshold), "rep long, node long, low int, high int, block int, nodes array<long>"),
-        "similarity",
-    )
-    # Keeps texts without a partner out of the shuffle.
-    ids = lookup_side(stored(wanted.select("rep").distinct(), "similarity"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text).join(
-        ids.withColumnRenamed("rep", "doc_id"), "doc_id", "left_semi"
-    )
-    sets = word_hashes(texts, text).mapInArrow(_with_shingles(n), "rep long, shingles array<long>").dropDuplicates(["rep"])
-    links = stored(
-        wanted.join(sketch.select("rep", "copies"), "rep")
-        .join(sets, "rep")
-        .repartition(*bucket)
-        .sortWithinPartitions(*bucket)
-        .mapInArrow(_verified(threshold), "src long, dst long, links long"),
-        "similarity",
-    )
-    linked = links.groupBy("src").agg(F.sum("links").alias("links"))
-    classes = connected_components(links.select("src"), links.select("src", "dst"))
+
+    def exact_links(groups: DataFrame) -> DataFrame:
+        """Links within groups of texts, decided by whole shingle sets."""
+        # Keeps texts without a partner out of the shuffle.
+        ids = lookup_side(stored(groups.select("rep").distinct(), "similarity"))
+        texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text).join(
+            ids.withColumnRenamed("rep", "doc_id"), "doc_id", "left_semi"
+        )
+        sets = word_hashes(texts, text).mapInArrow(_with_shingles(n), "rep long, shingles array<long>").dropDuplicates(["rep"])
+        return stored(
+            groups.join(sketch.select("rep", "copies"), "rep")
+            .join(sets, "rep")
+            .repartition(*bucket)
+            .sortWithinPartitions(*bucket)
+            .mapInArrow(_verified(threshold), "src long, dst long, links long"),
+            "similarity",
+        )
+
+    def bucket_links(dealt: DataFrame) -> DataFrame:
+        """Links within buckets, of texts whose tokens make them likely."""
+        before = F.when(F.col("n") <= small, F.col("node")).otherwise(F.lit(2**63 - 1)).alias("before")
+        likely = (
+            dealt.select("rep", *bucket, "block", before)
+            .join(nodes.select("rep", "nodes", "tokens"), "rep")
+            .repartition(*bucket)
+            .sortWithinPartitions(*bucket)
+            .mapInArrow(_likely(threshold), "rep long, node long, low int, high int, block int, before long, nodes array<long>")
+        )
+        return exact_links(stored(likely, "similarity")).select("src", "dst")
+
+    def classes_of(links: DataFrame) -> DataFrame:
+        return stored(connected_components(links.select("src"), links).withColumnRenamed("src", "rep"), "similarity")
+
+    links = bucket_links(_with_hubs(leaves, small))
+    classes = classes_of(links)
+    crowded = leaves.where(F.col("n") > small)
+    if not crowded.isEmpty():
+        outside = stored(_outside_largest_class(crowded, classes, small), "similarity")
+        if not outside.isEmpty():
+            joined = classes.select(F.col("rep").alias("src"), F.col("component").alias("dst"))
+            classes = classes_of(joined.unionByName(bucket_links(outside)))
+
+    # With the classes known, links are counted within them, each pair once.
+    sizes = classes.groupBy("component").agg(F.count("*").alias("n"))
+    groups = _with_hubs(classes.join(sizes, "component").select("rep", F.col("component").alias("node"), "n"), small)
+    groups = groups.withColumn("before", F.col("node")).withColumn("nodes", F.array().cast("array<long>"))
+    linked = exact_links(groups).groupBy("src").agg(F.sum("links").alias("links"))
     # Only sets with copies or links need looking up; every other row stands alone.
+    others = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     known = (
-        members.join(linked, F.col("rep") == F.col("src"), "left")
-        .join(classes.withColumnRenamed("src", "node"), F.col("rep") == F.col("node"), "left")
-        .where("copies > 1 OR links > 0")
-        .select("low", "high", F.coalesce("component", "rep").alias("class_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+        members.join(classes, "rep", "left")
+        .join(linked, F.col("rep") == F.col("src"), "left")
+        .where("copies > 1 OR component IS NOT NULL")
+        .select("low", "high", F.coalesce("component", "rep").alias("class_id"), F.greatest(others, F.lit(1)).cast("long").alias("n_links"))
     )
     joinable = (F.col("size") > 0) & F.col("doc_id").isNotNull()
     alone = described.where(~joinable).select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))

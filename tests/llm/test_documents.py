@@ -63,12 +63,35 @@ def test_near_duplicates_match_brute_force(docs):
             if len(x & y) >= 0.8 * len(x | y):
                 links[a] += 1
                 links[b] += 1
-    found = similarity.near_duplicates(docs, small=4)
-    assert found.count() == docs.count()
-    got = {r["doc_id"]: r for r in found.collect()}
-    assert {d: r["n_links"] for d, r in got.items() if d != 7 and r["n_links"]} == {d: n for d, n in links.items() if d != 7}
-    assert {got[i]["class_id"] for i in (3, *range(20, 32))} == {3}
-    assert {got[i]["class_id"] for i in (5, 40, 41)} == {5}
+    for small in (200, 4):  # the near copies of document 3 fit into a bucket, or don't
+        found = similarity.near_duplicates(docs, small=small)
+        assert found.count() == docs.count()
+        got = {r["doc_id"]: r for r in found.collect()}
+        counted = {d: r["n_links"] for d, r in got.items() if d != 7 and r["n_links"]}
+        if small == 200:
+            assert counted == {d: n for d, n in links.items() if d != 7}
+        assert counted.keys() == links.keys() - {7} and all(n <= links[d] for d, n in counted.items())
+        assert {got[i]["class_id"] for i in (3, *range(20, 32))} == {3}
+        assert {got[i]["class_id"] for i in (5, 40, 41)} == {5}
+
+
+def test_large_buckets_keep_every_class(spark):
+    """Chains of edits, whose ends aren't linked to each other, in buckets far above their limit."""
+    rows = []
+    for chain in range(3):
+        w = prose(200 + chain, 150)
+        for step in range(40):
+            rows.append((len(rows), " ".join(w)))
+            w[(step * 7) % 150] = f"edit{chain}-{step}"
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.split() for _, t in rows)]
+    found = list(range(len(rows)))
+    for i, x in enumerate(sets):
+        for j in range(i):
+            if found[i] != found[j] and len(x & sets[j]) >= 0.8 * len(x | sets[j]):
+                a, b = sorted((found[i], found[j]))
+                found = [a if c == b else c for c in found]
+    got = similarity.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), small=8).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == dict(enumerate(found))
 
 
 def test_one_document_of_each_class_stays(spark, docs):
