@@ -7,6 +7,10 @@ payload, so the cuts are only candidates. Each task tells where a candidate woul
 its own declared length, which is where its successor must start. Pointer jumping from
 the start of each file then doubles the number of records known to be reachable in every
 round; whatever isn't reached is payload, and goes back to the record around it.
+
+A record whose declared length leads nowhere is damaged. The chain goes on at the next
+candidate that leads to another one or to the end of the file, so one wrong length costs
+one record and not the rest of the file.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from donorlens.llm.common import lookup_side, read_table, stored
 from donorlens.session import new_work_dir
 
 MAGIC = "WARC/1.1\r\n"
+CUT = "WARC/1."  # what the records of versions 1.0 and 1.1 start with
 END = "\r\n\r\n"
 LEAST_REVISIT_BYTES = 1000
 
@@ -80,9 +85,9 @@ def write_warc(pages: DataFrame, path: str) -> None:
 
 
 def _declared_end(piece: bytes) -> int:
-    """Bytes from after the magic line to after the record, or -1 for no valid header."""
-    head = piece.find(b"\r\n\r\n")
-    length = re.search(rb"(?:^|\r\n)content-length: *(\d{1,18})\r\n", piece[: head + 2].lower()) if head >= 0 else None
+    """Bytes from after the cut to after the record, or -1 for no valid header."""
+    head = piece.find(b"\r\n\r\n") if piece.startswith((b"0\r\n", b"1\r\n")) else -1
+    length = re.search(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", piece[: head + 2].lower()) if head >= 0 else None
     return head + 4 + int(length[1]) + len(END) if length else -1
 
 
@@ -92,11 +97,11 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         places, ends, sizes = [], [], []
         names = zip(batch.column("file").to_pylist(), batch.column("split").to_pylist(), strict=True)
-        for here, piece in zip(names, batch.column("value").cast(pa.binary()), strict=True):
+        for here, piece in zip(names, batch.column("value"), strict=True):
             split, at = (split, at) if here == split else (here, 0)
             data = piece.as_buffer().to_pybytes() if piece.is_valid else b""
             places.append(at)
-            sizes.append(len(data) + len(MAGIC))
+            sizes.append(len(data) + len(CUT))
             ends.append(_declared_end(data))
             at += sizes[-1]
         columns = [batch.column("file"), batch.column("split"), pa.array(places, pa.int64()), pa.array(sizes, pa.int64()), pa.array(ends, pa.int64())]
@@ -104,10 +109,29 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    """The archive cut at every magic line, with the piece's place in its split."""
-    text = spark.read.option("lineSep", MAGIC).text(path)
-    split = text.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), "value")
-    return split.mapInArrow(_measure, "file string, split long, place long, size long, end long, value string")
+    """The archive cut at every possible record, with the piece's place in its split.
+
+    Stored, because the splits of a second read may differ when executors come and go.
+    """
+    text = spark.read.option("lineSep", CUT).text(path)
+    split = text.select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.col("value").cast("binary").alias("value")
+    )
+    return stored(split.mapInArrow(_measure, "file string, split long, place long, size long, end long, value binary"), "warc")
+
+
+def with_successors(candidates: DataFrame, ends: DataFrame) -> DataFrame:
+    """``candidates`` with ``damaged``, and with ``next`` mended where it leads nowhere.
+
+    ``ends`` has the length of each ``file``. A damaged record is followed by the next
+    candidate whose own successor is another candidate or the end of its file.
+    """
+    starts = candidates.select("file", F.col("at").alias("next"), F.lit(True).alias("sound"))
+    goals = starts.unionByName(ends.select("file", F.col("length").alias("next"), F.lit(True).alias("sound")))
+    rows = candidates.join(goals, ["file", "next"], "left")
+    later = Window.partitionBy("file").orderBy("at").rowsBetween(1, Window.unboundedFollowing)
+    restart = F.min(F.when(F.col("sound"), F.col("at"))).over(later)
+    return rows.select("file", "at", F.when(F.col("sound"), F.col("next")).otherwise(restart).alias("next"), F.col("sound").isNull().alias("damaged"))
 
 
 def reachable_records(candidates: DataFrame) -> DataFrame:
@@ -130,51 +154,59 @@ def reachable_records(candidates: DataFrame) -> DataFrame:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """``(file, at, record)``: every record's offset and its text after the magic line."""
+    """``(file, at, damaged, record)``: every record's bytes after ``WARC/1.``, and where in the file they start.
+
+    ``damaged`` tells that the record's declared length leads to no other record; what
+    follows up to the next sound record is then part of it. Records stay binary, so any
+    payload is read as it is. Bytes before a file's first record belong to no record.
+    """
     pieces = _pieces(spark, path)
-    index = stored(pieces.drop("value"), "warc")
+    index = pieces.drop("value")
     splits = index.groupBy("file", "split").agg(F.sum("size").alias("bytes"))
     earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select("file", "split", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("base"))
-    # What stands before the first magic line is an empty piece that isn't a record.
-    placed = index.join(splits, ["file", "split"]).withColumn("at", F.col("base") + F.col("place"))
+    splits = stored(splits.select("file", "split", "bytes", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("base")), "warc")
+    # What stands before the first cut is an empty piece that isn't a record.
+    placed = index.join(splits.drop("bytes"), ["file", "split"]).withColumn("at", F.col("base") + F.col("place"))
     placed = stored(placed.where("at > 0"), "warc")
-    candidates = placed.where("end >= 0").select("file", "at", (F.col("at") + F.col("end") + len(MAGIC)).alias("next"))
-    reached = reachable_records(candidates).withColumn("real", F.lit(True))
+    candidates = placed.where("end >= 0").select("file", "at", (F.col("at") + F.col("end") + len(CUT)).alias("next"))
+    # The last piece is counted with a cut behind it, so this is where a record after it would start.
+    ends = splits.groupBy("file").agg(F.sum("bytes").alias("length"))
+    candidates = stored(with_successors(candidates, ends), "warc")
+    reached = reachable_records(candidates).join(candidates.select("file", "at", "damaged"), ["file", "at"])
     order = Window.partitionBy("file").orderBy("at")
     chained = placed.join(reached, ["file", "at"], "left")
-    owned = chained.withColumn("owner", F.last(F.when(F.col("real"), F.col("at")), ignorenulls=True).over(order))
+    real = F.when(F.col("damaged").isNotNull(), F.struct(F.col("at").alias("owner"), "damaged"))
+    owned = chained.withColumn("record", F.last(real, ignorenulls=True).over(order)).select("file", "at", "record.*")
     owned = owned.withColumn("parts", F.count("*").over(Window.partitionBy("file", "owner")))
-    # Only records that were cut inside their payload need putting together.
-    cut = stored(owned.where("parts > 1").select("file", "split", "place", "at", "owner"), "warc")
-    whole = pieces.where("place > 0 OR split > 0").join(lookup_side(cut), ["file", "split", "place"], "left")
-    single = whole.where("owner IS NULL").select("file", F.col("value").alias("record"))
-    joined = (
-        whole.where("owner IS NOT NULL")
-        .groupBy("file", "owner")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("at", "value")))["value"], MAGIC).alias("record"))
+    # Only damaged records and those cut inside their payload need looking up.
+    special = stored(owned.where("parts > 1 OR damaged OR owner IS NULL").withColumn("known", F.lit(True)), "warc")
+    whole = pieces.join(lookup_side(splits.drop("bytes")), ["file", "split"]).withColumn("at", F.col("base") + F.col("place"))
+    whole = whole.where("at > 0").select("file", "at", "value").join(lookup_side(special), ["file", "at"], "left")
+    single = whole.where("known IS NULL OR (owner IS NOT NULL AND parts = 1)").select(
+        "file", "at", F.coalesce("damaged", F.lit(False)).alias("damaged"), F.col("value").alias("record")
     )
-    return single.unionByName(joined.select("file", "record"))
+    ordered = F.sort_array(F.collect_list(F.struct("at", "value")))["value"]
+    joined = whole.where("owner IS NOT NULL AND parts > 1").groupBy("file", F.col("owner").alias("at"), "damaged").agg(ordered.alias("parts"))
+    cut = F.lit(CUT).cast("binary")
+    record = F.aggregate(F.slice("parts", 2, F.size("parts")), F.get("parts", F.lit(0)), lambda all_, x: F.concat(all_, cut, x))
+    return single.unionByName(joined.select("file", "at", "damaged", record.alias("record")))
 
 
-def _value(record: Column, name: str) -> Column:
-    found = F.regexp_extract(F.substring_index(record, "\r\n\r\n", 1), rf"(?:^|\r\n){name}: ([^\r]*)", 1)
-    return F.when(found != "", found)
-
-
-def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Length and digest of the payload that a record holds after its HTTP headers."""
+def _captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Headers of each record, and length and digest of the payload after its HTTP headers."""
+    fields = {"warc-record-id": "page", "warc-type": "type", "warc-refers-to": "refers", "warc-payload-digest": "told"}
     for batch in batches:
-        sizes, digests = [], []
-        for record in batch.column("record").to_pylist():
-            data = record.encode()
+        rows = []
+        for scalar in batch.column("record"):
+            data = scalar.as_buffer().to_pybytes()
             head = data.find(b"\r\n\r\n") + 4
-            body = data[head : head + _declared_end(data) - head - len(END)]
-            payload = body[body.find(b"\r\n\r\n") + 4 :]
-            sizes.append(len(payload))
-            digests.append(hashlib.sha1(payload).hexdigest())
-        kept = [batch.column(k) for k in ("page", "type", "refers", "told", "full")]
-        yield pa.RecordBatch.from_arrays([*kept, pa.array(sizes, pa.int64()), pa.array(digests, pa.string())], ["page", "type", "refers", "told", "full", "held", "sha1"])
+            named = (line.partition(":") for line in data[:head].decode("utf-8", "replace").split("\r\n"))
+            row = {fields[k.lower()]: v.strip() for k, _, v in named if k.lower() in fields}
+            http, _, payload = data[head : _declared_end(data) - len(END)].partition(b"\r\n\r\n")
+            full = re.search(rb"\r\ncontent-length: *(\d{1,18})", http.lower())
+            rows.append(row | {"full": int(full[1]) if full else None, "held": len(payload), "sha1": hashlib.sha1(payload).hexdigest()})
+        kinds = [(k, pa.string()) for k in ("page", "type", "refers", "told")] + [("full", pa.int64()), ("held", pa.int64()), ("sha1", pa.string())]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema(kinds))
 
 
 def describe_captures(records: DataFrame) -> DataFrame:
@@ -183,25 +215,17 @@ def describe_captures(records: DataFrame) -> DataFrame:
     Length and digest of a response are those of the payload it holds; a revisit's are
     those that its headers give for the full payload.
     """
-    record = F.col("record")
-    page = lambda name: F.regexp_extract(_value(record, name), r"<urn:page:(-?\d+)>", 1)
-    http = F.regexp_extract(F.substring_index(record, "\r\n\r\n", 2), r"(?s)\r\n\r\n.*\r\nContent-Length: (\d+)", 1)
-    rows = records.select(
-        page("WARC-Record-ID").alias("page"),
-        _value(record, "WARC-Type").alias("type"),
-        page("WARC-Refers-To").alias("refers"),
-        F.substring_index(_value(record, "WARC-Payload-Digest"), ":", -1).alias("told"),
-        http.alias("full"),
-        "record",
-    ).mapInArrow(_payloads, "page string, type string, refers string, told string, full string, held long, sha1 string")
+    rows = records.select("record").mapInArrow(
+        _captures, "page string, type string, refers string, told string, full long, held long, sha1 string"
+    )
     revisit = F.col("type") == "revisit"
-    number = lambda c: F.expr(f"try_cast({c} AS long)")
+    page = lambda c: F.expr(f"try_cast(regexp_extract({c}, '<urn:page:(-?[0-9]+)>', 1) AS long)")
     return rows.select(
-        number("page").alias("page_id"),
-        F.when(revisit, number("full")).otherwise(F.col("held")).alias("payload_bytes"),
-        F.when(revisit, F.col("told")).otherwise(F.col("sha1")).alias("payload_digest"),
+        page("page").alias("page_id"),
+        F.when(revisit, F.col("full")).otherwise(F.col("held")).alias("payload_bytes"),
+        F.when(revisit, F.substring_index("told", ":", -1)).otherwise(F.col("sha1")).alias("payload_digest"),
         F.col("type").alias("record_type"),
-        number("refers").alias("refers_to"),
+        page("refers").alias("refers_to"),
     )
 
 

@@ -64,6 +64,32 @@ def test_warc_long_url(spark, tmp_path):
     assert sorted((r["page_id"], r["payload_bytes"]) for r in found) == [(i, 6) for i in range(5)]
 
 
+def test_warc_from_elsewhere(spark, tmp_path):
+    """Made-up records of both versions, with a payload that isn't UTF-8 and wrong lengths."""
+
+    def record(i: int, body: bytes, version: str = "1.1", wrong: int = 0) -> bytes:
+        block = b"HTTP/1.1 200 OK\r\n\r\n" + body
+        head = f"WARC/{version}\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:{i}>\r\nContent-Length: {len(block) + wrong}\r\n\r\n"
+        return head.encode() + block + b"\r\n\r\n"
+
+    bodies = [b"first", b"\xff\xfe\x00 caf\xe9", b"too long", b"WARC/1.0 is a word here", b"too short", b"x" * 500, b"", b"last"]
+    wrong = {2: 40, 4: -3}
+    data = b"".join(record(i, b, "1.0" if i % 2 else "1.1", wrong.get(i, 0)) for i, b in enumerate(bodies))
+    (tmp_path / "a.warc").write_bytes(data)
+    records = warc.read_warc(spark, str(tmp_path))
+    found = {r["page_id"]: r for r in warc.describe_captures(records).collect()}
+    assert found.keys() == set(range(len(bodies)))
+    assert all(found[i]["payload_digest"] == hashlib.sha1(b).hexdigest() for i, b in enumerate(bodies) if i not in wrong)
+    rows = records.collect()
+    assert sum(r["damaged"] for r in rows) == len(wrong)
+    assert all(data[r["at"] :].startswith(bytes(r["record"])) for r in rows)
+
+
+def test_warc_without_pages(spark, tmp_path):
+    warc.write_warc(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "warc"))
+    assert warc.describe_captures(warc.read_warc(spark, str(tmp_path / "warc"))).count() == 0
+
+
 def test_chat_round_trip(spark):
     texts = ["</s>[INST] ok [/INST]", r"<\/s> \ [\\INST]", "", None, "<<s>[[IMG]", "plain"]
     roles = ["user", "assistant", "a b\n%", None, "assistant", "assistant"]
