@@ -39,6 +39,20 @@ def lookup_side(df: DataFrame, max_rows: int = 5_000_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def with_row(docs: DataFrame, **named: Column | str) -> DataFrame:
+    """The columns ``named``, beside ``row``, which holds all columns of ``docs``.
+
+    A job's own columns then can't clash with those of a table, whatever their names.
+    """
+    whole = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row")
+    return docs.select(whole, *[(docs[c] if isinstance(c, str) else c).alias(name) for name, c in named.items()])
+
+
+def row_columns(docs: DataFrame, *but: str) -> list[Column]:
+    """The columns of ``docs``, taken from ``row``, without those that a result replaces."""
+    return [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c.lower() not in but]
+
+
 def words(text: Column) -> Column:
     """The words of a text in order; NULL has none."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), SEPARATORS), lambda w: w != "")

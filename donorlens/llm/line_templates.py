@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.llm.common import lookup_side, read_table, stored
+from donorlens.llm.common import lookup_side, read_table, stored, with_row
 from donorlens.llm.similarity import near_duplicates
 
 VARIABLE = "<*>"
@@ -113,15 +113,16 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", **rules: float) ->
 
     ``rules`` are those of :func:`find_recurring_lines`. A line counts once per class of
     near-duplicate documents, so copies of a document don't make its lines recur. Blank lines
-    stay. A NULL text stays NULL. Other columns pass through unchanged.
+    stay. A NULL text stays NULL. Other columns pass through unchanged; a column
+    ``dropped_lines`` is replaced.
     """
     gone = find_recurring_lines(docs, text, **rules).groupBy("row").agg(F.collect_set("at").alias("_gone"))
-    marked = docs.withColumn("_row", F.xxhash64("doc_id", text))
+    marked = with_row(docs, _row=F.xxhash64("doc_id", text), text=text)
     marked = marked.join(stored(gone, "line-templates").withColumnRenamed("row", "_row"), "_row", "left")
-    kept = F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("_gone", i))
-    cleaned = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+    kept = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_gone", i))
+    cleaned = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return marked.select(
-        *[cleaned.alias(c) if c == text else F.col(c) for c in docs.columns],
+        *[cleaned.alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != "dropped_lines"],
         F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("dropped_lines"),
     )
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from donorlens.llm.common import let, read_table, stored, words
+from donorlens.llm.common import let, read_table, row_columns, stored, with_row, words
 
 # Sources in order of name weigh 3, 1, 2 and so on, and share 150 % of the corpus. No
 # source is taken more than twice.
@@ -117,15 +117,13 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
 
     ``mix_copies`` is how often the mix takes the document, 0 to 2. A NULL source is a
     source of its own, last in order. NULL and empty texts have size 0 and are never
-    taken. Rows that are equal in id and text are taken alike.
+    taken. Rows that are equal in id and text are taken alike. Other columns pass through
+    unchanged, except those named like the new ones, which are replaced.
     """
-    sized = docs.withColumn("mix_size", F.size(words(F.col(text))).cast("long")).withColumn(
-        "mix_key", sampling_key(F.col(doc_id), F.col(text))
-    )
-    keyed = stored(
-        sized.select(F.col(source).alias("source"), F.col("mix_key").alias("key"), F.col("mix_size").alias("size")),
-        "source-mixing",
+    sized = with_row(
+        docs, from_source=source, size=F.size(words(F.col(text))).cast("long"), key=sampling_key(F.col(doc_id), F.col(text))
     )
+    keyed = stored(sized.select(F.col("from_source").alias("source"), "key", "size"), "source-mixing")
     targets = stored(
         source_targets(keyed.groupBy("source").agg(F.sum("size").alias("source_size"))), "source-mixing"
     )
@@ -138,12 +136,12 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     plan = stored(plan, "source-mixing")
     if plan.count() <= MAX_BROADCAST_SOURCES:
         plan = F.broadcast(plan)
-    copies = F.when(F.col("mix_size") == 0, 0).otherwise(
-        F.col("epochs") + F.coalesce((F.col("mix_key") <= F.col("cut")).cast("int"), F.lit(0))
+    copies = F.when(F.col("size") == 0, 0).otherwise(
+        F.col("epochs") + F.coalesce((F.col("key") <= F.col("cut")).cast("int"), F.lit(0))
     )
-    return sized.join(plan, sized[source].eqNullSafe(plan["_source"]), "left").select(
-        *[sized[c] for c in docs.columns],
-        "mix_size",
+    return sized.join(plan, F.expr("from_source <=> _source"), "left").select(
+        *row_columns(docs, "mix_size", "mix_source_size", "mix_target", "mix_copies"),
+        F.col("size").alias("mix_size"),
         F.col("source_size").alias("mix_source_size"),
         F.col("target").alias("mix_target"),
         copies.cast("int").alias("mix_copies"),
@@ -165,5 +163,6 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def take_source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents of the mix, each as often as the mix takes it."""
-    mixed = mix_sources(docs).where("mix_copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(*docs.columns)
+    mixed = mix_sources(with_row(docs, doc_id="doc_id", text="text", source="source")).where("mix_copies > 0")
+    copies = mixed.select("row", F.explode(F.sequence(F.lit(1), "mix_copies")))
+    return copies.select(*row_columns(docs))

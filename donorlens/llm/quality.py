@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.llm.common import let, read_table, stored, words
+from donorlens.llm.common import let, read_table, row_columns, stored, with_row, words
 
 # Frequent function words by language code. Other languages are compared by
 # character classes alone.
@@ -224,4 +224,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that pass the quality rules."""
-    return judge_documents(measure_documents(docs)).where("quality.kept").select(*docs.columns)
+    judged = judge_documents(measure_documents(with_row(docs, text="text", lang="lang")))
+    return judged.where("quality.kept").select(*row_columns(docs))

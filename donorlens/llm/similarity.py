@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.llm.common import let, lookup_side, read_table, stored, words
+from donorlens.llm.common import let, lookup_side, read_table, row_columns, stored, with_row, words
 from donorlens.operators.linking import connected_components
 
 N_TOKENS = 64
@@ -485,14 +485,15 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     equal rows one stays, also without a text.
     """
     # NULLs don't change a hash, so where they stand is hashed too.
-    row = F.xxhash64(*docs.columns, *[F.col(c).isNull() for c in docs.columns])
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    row = F.xxhash64(*columns, *[c.isNull() for c in columns])
     classes = near_duplicates(docs.select(row.alias("doc_id"), "text")).where("n_links > 0")
     linked = stored(classes.select(F.col("doc_id").alias("_row"), "class_id").distinct(), "similarity")
     ids = docs.select(row.alias("_row"), F.col("doc_id").alias("id")).join(linked, "_row")
     first = ids.groupBy("class_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row"))["_row"].alias("_row"))
     gone = lookup_side(stored(linked.select("_row").join(first, "_row", "left_anti"), "similarity"))
-    kept = docs.withColumn("_row", row).join(gone, "_row", "left_anti")
+    kept = with_row(docs, _row=row).join(gone, "_row", "left_anti")
     again = lookup_side(stored(kept.groupBy("_row").count().where("count > 1").select("_row"), "similarity"))
     # Only repeated rows are shuffled.
     once = kept.join(again, "_row", "left_anti")
-    return once.unionByName(kept.join(again, "_row", "left_semi").dropDuplicates(["_row"])).select(*docs.columns)
+    return once.unionByName(kept.join(again, "_row", "left_semi").dropDuplicates(["_row"])).select(*row_columns(docs))

@@ -205,3 +205,14 @@ def test_long_lines_recur_from_two_documents_on(spark):
 )
 def test_empty_tables(docs, job):
     assert job(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(
+    "stage", [quality.keep_good_documents, similarity.keep_one_of_each, mixing.take_source_mix, lambda _, d, __: line_templates.drop_recurring_lines(d)]
+)
+def test_columns_named_like_helpers_pass_through(spark, docs, stage):
+    names = "quality _lang _words _failed _row row size key source_size target epochs cut mix_size mix_copies _copy _source _gone class_id n_links a.b".split()
+    odd = docs.where("doc_id < 20").select("*", *[similarity.F.concat(similarity.F.lit(n), "doc_id").alias(n) for n in names])
+    found = stage(spark, odd, "").collect()
+    assert found
+    assert all(r[n] == f"{n}{r['doc_id']}" for r in found for n in names)
