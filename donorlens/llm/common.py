@@ -20,14 +20,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, **options: str) -> DataFrame:
     """``df`` written to the shared folder and read back.
 
     This cuts the lineage, survives lost executors, and gives Spark the true size
-    of the table when it chooses how to join it.
+    of the table when it chooses how to join it. ``options`` are those of the Parquet writer.
     """
     path = os.path.join(new_work_dir(df.sparkSession, job), "table")
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -117,7 +117,7 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
     split = text.select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.col("value").cast("binary").alias("value")
     )
-    return stored(split.mapInArrow(_measure, "file string, split long, place long, size long, end long, value binary"), "warc")
+    return stored(split.mapInArrow(_measure, "file string, split long, place long, size long, end long, value binary"), "warc", compression="zstd")
 
 
 def with_successors(candidates: DataFrame, ends: DataFrame) -> DataFrame:
