@@ -122,16 +122,24 @@ def filed_name_parts(df: DataFrame, name_col: str = "name") -> DataFrame:
     return df.withColumn("first_raw", first).withColumn("last_raw", last)
 
 
-def deletion_variants(col: str) -> Column:
-    """The string itself and every string made by deleting one of its characters.
+def surname_halves(col: str) -> Column:
+    """The two halves of the string, marked with its length and their side.
 
-    Two strings within one edit (insertion, deletion or substitution) share
-    at least one such variant, so an equi-join on variants finds every pair
-    within one edit without comparing all pairs of a block.
+    One edit changes one half only, so a string within one edit still starts
+    with the first half or ends with the second (see ``halves_within_edit``).
     """
-    return F.expr(
-        f"array_distinct(concat(array({col}), transform(sequence(1, length({col})), "
-        f"i -> concat(substr({col}, 1, i - 1), substr({col}, i + 1)))))"
+    return F.expr(_halves(col, f"array(length({col}))"))
+
+
+def halves_within_edit(col: str) -> Column:
+    """Every ``surname_halves`` value that a string within one edit of this one can share with it."""
+    return F.expr(_halves(col, f"sequence(greatest(length({col}) - 1, 0), length({col}) + 1)"))
+
+
+def _halves(col: str, lengths: str) -> str:
+    return (
+        f"flatten(transform({lengths}, n -> array(concat(n, '<', left({col}, shiftright(n, 1))), "
+        f"concat(n, '>', right({col}, n - shiftright(n, 1))))))"
     )
 
 
@@ -151,43 +159,49 @@ def match_people(donors: DataFrame, records: DataFrame, max_last_distance: int =
     (normalized key).  Normalized matches join on ``person``.  Near matches
     are pairs in one ZIP whose surnames are within one edit and whose first
     names agree or one is a leading part of the other (``J`` and ``JOHN``).
+    ``person`` stands for its three parts: equal keys have equal names.
 
     Every rule is part of the join key, so the join returns candidate matches
-    only, never all pairs of a ZIP or surname block: the surname side joins
-    on a shared one-deletion variant, and the first-name side joins one
-    name's leading parts to the other's whole name, once in each direction.
-    Each name adds at most (surname length + 1) x (first-name length) rows.
+    only, never all pairs of a ZIP or surname block: surnames join on an equal
+    half, and one first name's leading parts on the other's whole name, in
+    both directions. Keys are made of distinct people only, and these many
+    short rows are sorted and merged, never gathered in one place.
     """
     if max_last_distance > 1:
         raise ValueError("near matches are found within one edit of the surname")
-    exact = donors.join(records, "person").select(
+    # A size estimate doesn't see how many rows the keys become, so no side is left to a broadcast.
+    exact = donors.hint("merge").join(records, "person").select(
         "donor_key", "source", "row_id", "record_key", F.lit("normalized").alias("method"),
         F.lit(0).alias("distance"),
     )
-    d = donors.select(
-        "donor_key", F.col("person").alias("d_person"), "zip5",
-        F.col("first_n").alias("d_first"), F.col("last_n").alias("d_last"),
-        F.explode(deletion_variants("last_n")).alias("variant"),
-    )
-    r = records.select(
-        "source", "row_id", "record_key", F.col("person").alias("r_person"), "zip5",
-        F.col("first_n").alias("r_first"), F.col("last_n").alias("r_last"),
-        F.explode(deletion_variants("last_n")).alias("variant"),
-    )
-    keys = ["zip5", "variant", "first_key"]
-    # The record's first name is a leading part of the donor's (equal included) ...
-    record_shorter = d.withColumn("first_key", F.explode(leading_parts("d_first"))).join(
-        r.withColumn("first_key", F.col("r_first")), keys
-    )
-    # ... or the donor's is a leading part of the record's.
-    donor_shorter = d.withColumn("first_key", F.col("d_first")).join(
-        r.withColumn("first_key", F.explode(leading_parts("r_first"))), keys
-    )
+    name = ["person", "zip5", "first_n", "last_n"]
+    r = records.select(*name).distinct()
+    d = donors.select(*name).distinct().join(r.select("zip5").distinct(), "zip5", "left_semi")
+
+    def keyed(people: DataFrame, side: str, halves: Column, whole: str, parts: str) -> DataFrame:
+        firsts = F.concat(
+            F.array(F.concat(F.lit(whole), "first_n")),
+            F.transform(leading_parts("first_n"), lambda x: F.concat(F.lit(parts), x)),
+        )
+        return people.select(
+            "zip5", F.col("person").alias(f"{side}_person"), F.col("last_n").alias(f"{side}_last"),
+            F.explode(halves).alias("half"), firsts.alias("firsts"),
+        ).withColumn("first_key", F.explode("firsts")).drop("firsts")
+
+    # "<": the donor's first name is a leading part of the record's (equal included); ">": the other way round.
+    shorter = keyed(d, "d", halves_within_edit("last_n"), "<", ">")
+    longer = keyed(r, "r", surname_halves("last_n"), ">", "<")
     dist = F.levenshtein("d_last", "r_last")
     near = (
-        record_shorter.unionByName(donor_shorter)
+        shorter.hint("merge").join(longer, ["zip5", "half", "first_key"])
         .where((F.col("d_person") != F.col("r_person")) & (dist <= max_last_distance))
-        .select("donor_key", "source", "row_id", "record_key", F.lit("fuzzy").alias("method"), dist.alias("distance"))
+        .select("d_person", "r_person", dist.alias("distance"))
+        .distinct()
+    )
+    fuzzy = (
+        near.hint("merge").join(donors.select("donor_key", F.col("person").alias("d_person")), "d_person")
+        .hint("merge").join(records.withColumnRenamed("person", "r_person"), "r_person")
+        .select("donor_key", "source", "row_id", "record_key", F.lit("fuzzy").alias("method"), "distance")
         .distinct()
     )
-    return exact.unionByName(near)
+    return exact.unionByName(fuzzy)

@@ -6,6 +6,7 @@ Names, e-mails and ids are made up for the test.
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -161,3 +162,10 @@ def test_names_without_comma_and_short_surnames_match(spark):
     gifts = spark.createDataFrame([], "Receipt_ID string, Donor_ZIP string, Donor_First_Name string, Donor_Last_Name string")
     found = people.donor_identity_matches(given, listed, contacts, gifts)
     assert {r.row_id for r in found.collect()} == {"0", "1", "2", "3"}
+
+
+def test_matching_gathers_no_people_in_one_place(spark, mid_dir):
+    # Size estimates don't see how many keys a name becomes, so only the list of ZIP codes may be broadcast.
+    plan = people.build_donor_identity_matching(spark, mid_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert {re.sub("#.*", "", key) for key in re.findall(r"BroadcastHashJoin \[(.*?)\]", plan)} <= {"zip5"}
