@@ -10,10 +10,14 @@ runs are repeated until the target recall.
 What keeps this bounded on skewed data:
 
 * Texts with equal shingle sets are one class, joined once and weighted by its copies.
-* A bucket that stays large (many near copies of one text) elects a few hubs, and every
-  text of it is compared with these, in blocks. Texts that this leaves outside the
-  bucket's largest class are then compared with all of the bucket. Two texts of one class
-  need no comparison, so the work grows with the bucket and not with its square.
+* A bucket that stays large (many near copies of one text) elects a few hubs. A text is
+  compared, in blocks, with those of its largest bucket, and the hubs of all its buckets
+  with each other. Texts that this leaves outside a bucket's largest class are then
+  compared with all of the bucket. Two texts of one class need no comparison to find the
+  class, so this grows with the bucket and not with its square.
+* Links are counted once the classes are known, between all texts of a class: products of
+  blocks of shingle sets, spread over the tasks. Only this grows with the square of a
+  class's different texts, as the links themselves do.
 * A pair that met in a small bucket is not compared again in a later one.
 * Buckets carry minhash tokens; whole shingle sets are read only for texts that have a
   likely partner, and decide exactly.
@@ -26,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.llm.common import let, lookup_side, read_table, row_columns, stored, with_row, words
@@ -138,8 +142,9 @@ def _split(threshold: float, runs: int):
                 continue
             tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint32).reshape(-1, N_TOKENS)
             ids = batch.column("rep").to_numpy()
-            if "node" in batch.schema.names:
-                rows, nodes = np.arange(len(ids)), batch.column("node").to_numpy().view(np.uint64)
+            if "nodes" in batch.schema.names:
+                nodes, bounds = list_values(batch.column("nodes"))
+                rows = np.repeat(np.arange(len(ids)), np.diff(bounds))
             else:  # the roots, one per run
                 rows = np.repeat(np.arange(len(ids)), runs)
                 nodes = np.tile(mixed(np.arange(1, runs + 1, dtype=np.uint64) * ODD), len(ids))
@@ -239,8 +244,11 @@ def _likely(threshold: float):
     return likely
 
 
-def _shared(sets: list[np.ndarray]) -> np.ndarray:
-    """Sizes of all intersections within a bucket, by products of incidence blocks."""
+def _shared(sets: list[np.ndarray], cut: int = 0) -> np.ndarray:
+    """Sizes of the intersections of all ``sets``, by products of incidence blocks.
+
+    With ``cut``, of those before it with the others.
+    """
     values, inverse = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     counts = np.bincount(inverse, minlength=len(values))
@@ -249,56 +257,87 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
     owner, column = owner[keep], column[inverse][keep]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    total = np.zeros((len(sets), len(sets)), np.float32)
-    width = 4096
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+    total = np.zeros((cut or len(sets), len(sets) - cut), np.float32)
+    columns = int(column[-1]) + 1 if len(column) else 0
+    width = min(columns, max(256, (1 << 23) // len(sets)))
+    for start in range(0, columns, max(1, width)):
         a, b = np.searchsorted(column, [start, start + width])
         part = np.zeros((len(sets), width), np.float32)
         part[owner[a:b], column[a:b] - start] = 1
-        total += part @ part.T
+        total += part[: cut or None] @ part[cut:].T
     return total
 
 
+def _near(shared: np.ndarray, size: np.ndarray, other: np.ndarray, threshold: float) -> np.ndarray:
+    """Which pairs reach the threshold, from the sizes of their intersections and of both sets."""
+    return shared >= threshold * (size[:, None] + other[None, :] - shared) - 1e-3
+
+
 def _verified(threshold: float):
-    """Exact links in each bucket: per text their weighted number, and the smallest text it leads to."""
+    """Exact links in each bucket: per linked text the smallest text that they lead to."""
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _groups(batches, ["node", "low", "high"]):
-            node, low, high, block, rep, copies = (
-                rows.column(k).to_numpy() for k in ("node", "low", "high", "block", "rep", "copies")
-            )
+            node, low, high, block, rep = (rows.column(k).to_numpy() for k in ("node", "low", "high", "block", "rep"))
             lists, before = _padded(rows.column("nodes")), rows.column("before").to_numpy()
             flat, bounds = list_values(rows.column("shingles").combine_chunks())
             edge = np.flatnonzero((node[1:] != node[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])) + 1
-            links, label = np.zeros(len(rep), np.int64), rep.copy()
+            found, label = np.zeros(len(rep), bool), rep.copy()
             for a, b in zip([0, *edge], [*edge, len(rep)], strict=True):
                 if b - a < 2:
                     continue
                 shared = _shared([flat[bounds[i] : bounds[i + 1]] for i in range(a, b)])
                 size = np.diff(bounds[a : b + 1])
-                near = shared >= threshold * (size[:, None] + size[None, :] - shared) - 1e-3
+                near = _near(shared, size, size, threshold)
                 np.fill_diagonal(near, False)
                 if low[a] != high[a]:
                     near &= block[a:b, None] != block[None, a:b]
                 i, j = np.nonzero(np.triu(near))
                 new = ~_met_before(lists, before, i + a, j + a)
                 i, j = i[new] + a, j[new] + a
-                np.add.at(links, i, copies[j])
-                np.add.at(links, j, copies[i])
+                found[i] = found[j] = True
                 while len(i):  # the smallest text that links lead to within the bucket
                     least = np.minimum(label[i], label[j])
                     if (label[i] == least).all() and (label[j] == least).all():
                         break
                     np.minimum.at(label, i, least)
                     np.minimum.at(label, j, least)
-            found = links > 0
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rep[found]), pa.array(label[found]), pa.array(links[found])], ["src", "dst", "links"]
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(rep[found]), pa.array(label[found])], ["src", "dst"])
 
     return verified
 
 
+def _counted(threshold: float):
+    """Each text's links to the texts of its class in one block, or in the other of two, copies included."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _groups(batches, ["node", "low", "high"]):
+            node, low, high, block, rep, copies = (
+                rows.column(k).to_numpy() for k in ("node", "low", "high", "block", "rep", "copies")
+            )
+            flat, bounds = list_values(rows.column("shingles").combine_chunks())
+            size, links = np.diff(bounds), np.zeros(len(rep), np.int64)
+            edge = np.flatnonzero((node[1:] != node[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])) + 1
+            for a, b in zip([0, *edge], [*edge, len(rep)], strict=True):
+                within = low[a] == high[a]
+                cut = 0 if within else int((block[a:b] == low[a]).sum())
+                if b - a < 2 or not within and cut in (0, b - a):
+                    continue
+                shared = _shared([flat[bounds[i] : bounds[i + 1]] for i in range(a, b)], cut)
+                for start in range(0, len(shared), 256):
+                    here = slice(a + start, a + min(start + 256, len(shared)))
+                    near = _near(shared[start : start + 256], size[here], size[a + cut : b], threshold)
+                    if within:
+                        near[np.arange(len(near)), np.arange(start, start + len(near))] = False
+                    else:
+                        links[a + cut : b] += copies[here] @ near
+                    links[here] += near @ copies[a + cut : b]
+            some = links > 0
+            yield pa.RecordBatch.from_arrays([pa.array(rep[some]), pa.array(links[some])], ["src", "links"])
+
+    return counted
+
+
 def _with_shingles(n: int):
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_slices(batches, "hashes"):
@@ -309,22 +348,34 @@ def _with_shingles(n: int):
     return shingles
 
 
+def _is_hub(small: int) -> Column:
+    """Whether a text is one of about ``small / 4`` hubs of its group of ``n``, chosen by hash."""
+    return F.pmod(F.xxhash64("rep", "node"), F.lit(1 << 30)) * F.col("n") < max(1, small // 4) << 30
+
+
 def _with_hubs(groups: DataFrame, small: int) -> DataFrame:
     """Rows ``(rep, node, n)`` of groups of ``n`` texts, dealt to the blocks they are compared in.
 
-    A group of up to ``small`` texts is one block. A larger one has about ``small / 4`` hubs,
-    chosen by hash: they go to a block of their own and to each block of the others.
+    A group of up to ``small`` texts is one block. The hubs of a larger one go to a block of
+    their own and to each block of the others.
     """
     hubs = max(1, small // 4)
     large = F.col("n") > small
-    chance = F.pmod(F.xxhash64("rep", "node"), F.lit(1 << 30)) * F.col("n")
     blocks = F.ceil(F.col("n") / F.lit(max(1, small - hubs))).cast("int")
-    block = F.when(~large, 0).when(chance < hubs << 30, -1).otherwise(F.pmod(F.xxhash64("rep"), blocks)).cast("int")
+    block = F.when(~large, 0).when(_is_hub(small), -1).otherwise(F.pmod(F.xxhash64("rep"), blocks)).cast("int")
     placed = groups.withColumn("blocks", blocks).withColumn("block", block)
     meets = F.when(F.col("block") < 0, F.sequence(F.lit(-1), F.col("blocks") - 1)).otherwise(F.array("block"))
     return placed.select("rep", "node", "n", "block", F.when(large, -1).otherwise(0).alias("low"), F.explode(meets).alias("high"))
 
 
+def _at_home(crowded: DataFrame, small: int) -> DataFrame:
+    """Of rows ``(rep, node, n)`` each text's largest group, and the rows of groups' hubs; ``n`` counts what stays."""
+    own = crowded.groupBy("rep").agg(F.sort_array(F.collect_list(F.struct("n", "node")), asc=False).alias("groups"))
+    each = own.select("rep", F.posexplode("groups").alias("at", "group")).select("rep", "at", "group.*")
+    stay = stored(each.where((F.col("at") == 0) | _is_hub(small)).select("rep", "node"), "similarity")
+    return stay.join(stay.groupBy("node").agg(F.count("*").alias("n")), "node").select("rep", "node", "n")
+
+
 def _outside_largest_class(groups: DataFrame, classes: DataFrame, small: int) -> DataFrame:
     """Rows ``(rep, node, n)`` dealt so that texts outside their group's largest class meet all others.
 
@@ -366,10 +417,7 @@ def near_duplicates(
     least ``threshold``. ``class_id`` is the smallest ``doc_id`` reachable over links. Equal
     sets are always linked; other pairs are found with chance ``recall`` or more each.
 
-    ``n_links`` counts the other rows of its class that a row is linked to, copies included.
-    A class of more than ``small`` different texts is represented by about a quarter as many
-    of them: these count all their links, and the others count their copies and their links
-    to these, or 1 if that is none.
+    ``n_links`` counts all other rows of its class that a row is linked to, copies included.
 
     A text of fewer than ``n`` words has one shingle. NULL texts, texts without a word
     and rows without a ``doc_id`` have no links and are classes of their own. Rows that
@@ -380,12 +428,12 @@ def near_duplicates(
         hashed.mapInArrow(_describe(n), "doc_id long, low long, high long, size long, tokens binary"), "similarity"
     )
     real = described.where("size > 0 AND doc_id IS NOT NULL")
-    members = real.groupBy("low", "high").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"))
+    members = real.groupBy("low", "high").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.max("size").alias("size"))
     members = stored(members, "similarity")
     sketch = real.select("doc_id", "low", "high", "tokens").alias("r").join(
         members.alias("m"), F.expr("r.low = m.low AND r.high = m.high AND r.doc_id = m.rep")
     )
-    sketch = stored(sketch.select("rep", "copies", "tokens").dropDuplicates(["rep"]), "similarity")
+    sketch = stored(sketch.select("rep", "copies", "m.size", "tokens").dropDuplicates(["rep"]), "similarity")
 
     # Split until buckets are small. Buckets of one set end here.
     runs = runs_for(recall, depth)
@@ -399,7 +447,8 @@ def near_duplicates(
         leaves = found if leaves is None else leaves.unionByName(found)
         if at == depth:
             break
-        large = stored(placed.join(sizes.where(F.col("n") > small), "node").select("rep", "node"), "similarity")
+        large = placed.join(sizes.where(F.col("n") > small), "node").groupBy("rep").agg(F.collect_list("node").alias("nodes"))
+        large = stored(large, "similarity")
         if large.isEmpty():
             break
         level = large.join(sketch.select("rep", "tokens"), "rep")
@@ -409,22 +458,15 @@ def near_duplicates(
     nodes = stored(sketch.join(nodes, "rep", "left").withColumn("nodes", F.coalesce("nodes", F.array().cast("array<long>"))), "similarity")
     bucket = ["node", "low", "high"]
 
-    def exact_links(groups: DataFrame) -> DataFrame:
-        """Links within groups of texts, decided by whole shingle sets."""
+    def with_sets(groups: DataFrame) -> DataFrame:
+        """``groups`` with the whole shingle set of each text."""
         # Keeps texts without a partner out of the shuffle.
         ids = lookup_side(stored(groups.select("rep").distinct(), "similarity"))
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text).join(
             ids.withColumnRenamed("rep", "doc_id"), "doc_id", "left_semi"
         )
         sets = word_hashes(texts, text).mapInArrow(_with_shingles(n), "rep long, shingles array<long>").dropDuplicates(["rep"])
-        return stored(
-            groups.join(sketch.select("rep", "copies"), "rep")
-            .join(sets, "rep")
-            .repartition(*bucket)
-            .sortWithinPartitions(*bucket)
-            .mapInArrow(_verified(threshold), "src long, dst long, links long"),
-            "similarity",
-        )
+        return groups.join(sets, "rep")
 
     def bucket_links(dealt: DataFrame) -> DataFrame:
         """Links within buckets, of texts whose tokens make them likely."""
@@ -436,25 +478,32 @@ def near_duplicates(
             .sortWithinPartitions(*bucket)
             .mapInArrow(_likely(threshold), "rep long, node long, low int, high int, block int, before long, nodes array<long>")
         )
-        return exact_links(stored(likely, "similarity")).select("src", "dst")
+        sets = with_sets(stored(likely, "similarity")).repartition(*bucket).sortWithinPartitions(*bucket)
+        return stored(sets.mapInArrow(_verified(threshold), "src long, dst long"), "similarity")
 
     def classes_of(links: DataFrame) -> DataFrame:
         return stored(connected_components(links.select("src"), links).withColumnRenamed("src", "rep"), "similarity")
 
-    links = bucket_links(_with_hubs(leaves, small))
-    classes = classes_of(links)
     crowded = leaves.where(F.col("n") > small)
+    links = bucket_links(_with_hubs(leaves.where(F.col("n") <= small).unionByName(_at_home(crowded, small)), small))
+    classes = classes_of(links)
     if not crowded.isEmpty():
         outside = stored(_outside_largest_class(crowded, classes, small), "similarity")
         if not outside.isEmpty():
             joined = classes.select(F.col("rep").alias("src"), F.col("component").alias("dst"))
             classes = classes_of(joined.unionByName(bucket_links(outside)))
 
-    # With the classes known, links are counted within them, each pair once.
-    sizes = classes.groupBy("component").agg(F.count("*").alias("n"))
-    groups = _with_hubs(classes.join(sizes, "component").select("rep", F.col("component").alias("node"), "n"), small)
-    groups = groups.withColumn("before", F.col("node")).withColumn("nodes", F.array().cast("array<long>"))
-    linked = exact_links(groups).groupBy("src").agg(F.sum("links").alias("links"))
+    # With the classes known, links are counted within them: each block of texts meets each other once.
+    known = stored(classes.join(sketch.select("rep", "copies", "size"), "rep"), "similarity")
+    blocks = F.greatest(F.ceil(F.count("*") / F.lit(10 * small)), F.ceil(F.sum("size") / F.lit(1 << 20))).cast("int")
+    dealt = known.join(known.groupBy("component").agg(blocks.alias("blocks")), "component")
+    block, other = F.pmod(F.xxhash64("rep"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    met = with_sets(dealt.select("rep", F.col("component").alias("node"), "copies", "blocks"))
+    met = met.select("*", block.alias("block"), other.alias("other")).withColumns(
+        {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    )
+    met = met.select("rep", *bucket, "block", "copies", "shingles").repartition(*bucket).sortWithinPartitions(*bucket, "block")
+    linked = met.mapInArrow(_counted(threshold), "src long, links long").groupBy("src").agg(F.sum("links").alias("links"))
     # Only sets with copies or links need looking up; every other row stands alone.
     others = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     known = (

@@ -68,9 +68,7 @@ def test_near_duplicates_match_brute_force(docs):
         assert found.count() == docs.count()
         got = {r["doc_id"]: r for r in found.collect()}
         counted = {d: r["n_links"] for d, r in got.items() if d != 7 and r["n_links"]}
-        if small == 200:
-            assert counted == {d: n for d, n in links.items() if d != 7}
-        assert counted.keys() == links.keys() - {7} and all(n <= links[d] for d, n in counted.items())
+        assert counted == {d: n for d, n in links.items() if d != 7}
         assert {got[i]["class_id"] for i in (3, *range(20, 32))} == {3}
         assert {got[i]["class_id"] for i in (5, 40, 41)} == {5}
 
@@ -94,6 +92,21 @@ def test_large_buckets_keep_every_class(spark):
     assert {r["doc_id"]: r["class_id"] for r in got} == dict(enumerate(found))
 
 
+def test_texts_of_large_classes_count_all_links(spark):
+    """Made-up near copies, far more than a bucket or a block takes, some of them too far apart for a link."""
+    r, rows = random.Random(5), []
+    for _ in range(90):
+        w = prose(300, 150)
+        for at in r.sample(range(150), r.randrange(5)):
+            w[at] = f"other{r.randrange(3)}"
+        rows.append((len(rows), " ".join(w)))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.split() for _, t in rows)]
+    links = {i: sum(len(x & y) >= 0.8 * len(x | y) for y in sets) - 1 for i, x in enumerate(sets)}
+    got = similarity.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), small=3).collect()
+    assert {r["doc_id"]: r["n_links"] for r in got} == links
+    assert len(set(links.values())) > 2
+
+
 def test_one_document_of_each_class_stays(spark, docs):
     kept = [r["doc_id"] for r in similarity.keep_one_of_each(spark, docs, "").select("doc_id").collect()]
     assert {3, 5, 42, 44, 45, None} <= set(kept)
