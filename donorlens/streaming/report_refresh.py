@@ -41,14 +41,12 @@ CONTACT_STATE = StructType(
 
 
 def _merge_voters(state: DataFrame, rows: DataFrame) -> DataFrame:
-    part = identity.voter_keys(rows).groupBy("voter_key").agg(
+    # New rows join the state as they are, so that only one aggregation sorts them.
+    history = F.when(F.col("voterhistory").isNull(), F.array().cast("array<string>")).otherwise(F.array("voterhistory"))
+    part = identity.voter_keys(rows).select("voter_key", *schemas.VOTER_ATTRIBUTES, history.alias("histories"))
+    return state.unionByName(part).groupBy("voter_key").agg(
         *[F.max(c).alias(c) for c in schemas.VOTER_ATTRIBUTES],
-        F.collect_set("voterhistory").alias("histories"),
-    )
-    both = state.unionByName(part)
-    return both.groupBy("voter_key").agg(
-        *[F.max(c).alias(c) for c in schemas.VOTER_ATTRIBUTES],
-        F.array_distinct(F.flatten(F.collect_list("histories"))).alias("histories"),
+        F.array_distinct(F.flatten(F.collect_set("histories"))).alias("histories"),
     )
 
 
@@ -80,14 +78,14 @@ class ReportStore:
     def applied(self, batch: int) -> bool:
         return self.report.has(batch)
 
-    def _fold(self, table: VersionedTable, batch: int, rows: DataFrame | None, merge, key: str):
-        """Merge ``rows`` into ``table`` for ``batch``; return the changed keys (or None)."""
+    def _fold(self, table: VersionedTable, batch: int, rows: DataFrame | None, merge, key: str, donors: DataFrame):
+        """Merge ``rows`` into ``table`` for ``batch``; return the changed keys among ``donors`` (or None)."""
         if rows is None:
             return None
         table.write(batch, merge(table.read(before=batch), rows))
         keys = {"voter_key": identity.voter_keys, "contact_key": identity.contact_keys,
                 "campaign_key": identity.campaign_keys}[key](rows)
-        return keys.select(F.col(key).alias("donor_key")).where(F.col("donor_key").isNotNull()).distinct()
+        return keys.select(F.col(key).alias("donor_key")).join(donors, "donor_key", "left_semi").distinct()
 
     def apply(self, batch: int, reference: DonorTables, zips: DataFrame, new: Mapping[str, DataFrame]) -> None:
         """Apply one batch of new rows (keyed by table name) to the stored report."""
@@ -99,12 +97,16 @@ class ReportStore:
             counts = batch_gift_counts(reference, rows, zips, self.scope).checkpoint()
             self.profiles.apply_counts(batch, counts)
             touched.append(counts.select("donor_key").distinct())
+        # Only donors have report rows; other people's records wait in the state.
+        donors = self.profiles.profiles.read(before=batch + 1).select("donor_key").distinct().checkpoint()
+        if fits_broadcast(donors, self.scope.max_broadcast_rows):
+            donors = F.broadcast(donors)
         for name, table, merge, key in (
             ("voters", self.voters, _merge_voters, "voter_key"),
             ("contacts", self.contacts, _merge_contacts, "contact_key"),
             ("campaign_gifts", self.campaign, _merge_campaign, "campaign_key"),
         ):
-            keys = self._fold(table, batch, new.get(name), merge, key)
+            keys = self._fold(table, batch, new.get(name), merge, key, donors)
             if keys is not None:
                 touched.append(keys)
         base = self.report.read(before=batch)

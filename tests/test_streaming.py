@@ -12,6 +12,7 @@ from donorlens.sources import schemas
 from donorlens.sources.tables import load_tables, read_table
 from donorlens.streaming import jobs
 from donorlens.streaming.profiles import ProfileStore, upsert_profile_batches
+from donorlens.streaming.report_refresh import ReportStore, refresh_report
 from tests.reference import bag
 
 
@@ -104,3 +105,13 @@ def test_campaign_streams(spark, tmp_path, mid_dir):
         F.count(F.lit(1)).alias("n_receipts"), F.sum("Amount").cast(schemas.MONEY_SUM).alias("total")
     )
     assert bag(daily.collect()) == bag(want.collect())
+
+
+def test_refresh_recomputes_donors_only(spark, tmp_path, mid_dir, monkeypatch):
+    asked, rows_for = [], ReportStore._rows_for
+    monkeypatch.setattr(ReportStore, "_rows_for", lambda self, keys, batch: asked.append(keys) or rows_for(self, keys, batch))
+    t = load_tables(spark, mid_dir, ("districts", "zip_areas", "committees", "contributions", "voters"))
+    store = refresh_report(spark, str(tmp_path), t, [(0, {"contributions": t.contributions}), (1, {"voters": t.voters})])
+    donors = store.profiles.current().select("donor_key")
+    assert asked[1].count() > 0
+    assert asked[1].join(donors, "donor_key", "left_anti").count() == 0
