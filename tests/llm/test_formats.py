@@ -11,6 +11,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from donorlens.llm import chat, language, token_files, toxicity, warc
@@ -36,6 +37,15 @@ def test_token_files(spark, tmp_path):
     assert token_files.encode_documents(docs.limit(0), path).count() == 0
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
+def test_word_encoder_matches_plain_encoding():
+    encoder, chance = token_files.WordEncoder.of(token_files.tokenizer_file()), random.Random(3)
+    parts = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\0aB1.,!'\"é漢\u0301", " ", " the", " word.", "don't", "'s", "<|endoftext|>"]
+    texts = ["\xa0<|endoftext|>", *("".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(5000))]
+    found = [ids for part in encoder.encode(pa.array(["cut off", *texts]).slice(1), 0) for ids in part.to_pylist()]
+    assert found == [[*encoder.tokenizer.encode(x, add_special_tokens=False).ids, 0] for x in texts]
+
+
 def test_warc_round_trip(spark, tmp_path):
     inner = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:77>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     pages = [None, "", "x" * 1200, "x" * 1200, inner, "a" + inner * 2 + "é" * 700, "WARC/1.1\r\n", "x" * 1200, inner * 20, inner * 20]
