@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -46,6 +47,17 @@ def test_word_encoder_matches_plain_encoding():
     assert found == [[*encoder.tokenizer.encode(x, add_special_tokens=False).ids, 0] for x in texts]
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
+def test_word_encoder_keeps_no_words():
+    encoder = token_files.WordEncoder.of(token_files.tokenizer_file())
+    tracemalloc.start()
+    for k in range(4):
+        list(encoder.encode(pa.array([f"word{i}" for i in range(20_000 * k, 20_000 * (k + 1))]), 0))
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 1 << 20
+
+
 def test_warc_round_trip(spark, tmp_path):
     inner = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:77>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     pages = [None, "", "x" * 1200, "x" * 1200, inner, "a" + inner * 2 + "é" * 700, "WARC/1.1\r\n", "x" * 1200, inner * 20, inner * 20]
