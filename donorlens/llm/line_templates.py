@@ -33,10 +33,11 @@ def _lines(docs: DataFrame, text: str, depth: int, min_tokens: int, long_tokens:
     Lines of fewer than ``min_tokens`` tokens have no leaf and keep their digits. The full
     hash of a long line has its digits too: two rows of numbers aren't the same passage.
     """
-    # Equal rows get equal decisions, so a hash of the row stands for it.
-    rows = docs.select(
-        F.xxhash64("doc_id", text).alias("row"), F.posexplode(F.split(F.coalesce(text, F.lit("")), "\n")).alias("at", "raw")
-    ).select("row", "at", F.trim(F.regexp_replace("raw", r"[\x09-\x0D]", " ")).alias("raw"))
+    # Equal rows get equal decisions, so a hash of the row stands for it. Whole texts are
+    # hashed and cleaned before they are split: what follows runs once per line.
+    cleaned = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09\x0B-\x0D]", " ")
+    rows = docs.select(F.xxhash64("doc_id", text).alias("row"), F.split(cleaned, "\n").alias("raws"))
+    rows = rows.select("row", F.posexplode("raws").alias("at", "raw")).select("row", "at", F.trim("raw").alias("raw"))
     tokens = F.size(F.split("raw", " "))
     rows = rows.where("raw != ''").select("row", "at", "raw", tokens.alias("tokens"))
     rows = rows.withColumn("line", F.when(F.col("tokens") >= min_tokens, masked(F.col("raw"))).otherwise(F.col("raw")))
@@ -66,8 +67,9 @@ def follow_templates(inside: DataFrame, depth: int, min_documents: int, similari
     A line's constant tokens are its shape, and shapes of ``min_documents`` documents are
     templates. A line follows a template if they share ``similarity`` of its tokens.
     """
-    tokens, least = F.split("line", " "), F.ceil(F.lit(similarity) * F.size(F.split("line", " "))).cast("int")
-    places = inside.select("row", "class", "at", "leaf", least.alias("least"), F.posexplode(tokens).alias("position", "token"))
+    split = inside.select("row", "class", "at", "leaf", F.split("line", " ").alias("tokens"))
+    split = split.withColumn("least", F.ceil(F.lit(similarity) * F.size("tokens")).cast("int"))
+    places = split.select("row", "class", "at", "leaf", "least", F.posexplode("tokens").alias("position", "token"))
     # Where the leading tokens are enough, all lines of the leaf follow one template.
     places = places.where((F.col("position") < depth) | (F.col("least") > depth))
     places = places.select("row", "class", "at", "least", F.xxhash64("leaf", "position", "token").alias("place"))
@@ -83,8 +85,9 @@ def follow_templates(inside: DataFrame, depth: int, min_documents: int, similari
     # Two shapes that share ``least`` places share one of these, the rarest of each.
     rarest = F.explode(F.expr("slice(shape, 1, size(shape) - least + 1)")).alias("place")
     templates = stored(known.dropDuplicates(["name"]).select(F.col("shape").alias("template"), rarest), "line-templates")
-    follow = others.select("row", "at", "shape", "least", rarest).join(templates, "place")
-    follow = follow.where(F.size(F.array_intersect("template", "shape")) >= F.col("least"))
+    # One template is enough, however many are alike.
+    near = F.expr("o.place = t.place AND size(array_intersect(template, shape)) >= least")
+    follow = others.select("row", "at", "shape", "least", rarest).alias("o").join(templates.alias("t"), near, "left_semi")
     return known.select("row", "at").union(follow.select("row", "at").distinct())
 
 
@@ -97,13 +100,16 @@ def find_recurring_lines(
     A line of ``long_tokens`` or more that stands word for word in two documents recurs too.
     ``row`` is the hash of the document's id and text, ``at`` the line's place from 0.
     """
-    lines = _with_class(_lines(docs, text, depth, min_tokens, long_tokens), docs, text)
-    keys = stored(lines.drop("line"), "line-templates")
+    rules = text, depth, min_tokens, long_tokens
+    keys = stored(_with_class(_lines(docs, *rules).drop("line"), docs, text), "line-templates")
     passages = _recurring(keys.where("long"), "full", min(2, min_documents))
     exact = lookup_side(_recurring(keys.where("NOT long"), "full", min_documents).union(passages).select("full"))
     leaves = lookup_side(_recurring(keys.where("leaf IS NOT NULL").join(exact, "full", "left_anti"), "leaf", min_documents).select("leaf"))
-    inside = lines.join(leaves, "leaf", "left_semi").join(exact, "full", "left_anti")
-    inside = stored(inside.select("leaf", "row", "class", "at", "line"), "line-templates")
+    wanted = stored(keys.join(leaves, "leaf", "left_semi").join(exact, "full", "left_anti").select("row", "class", "at").distinct(), "line-templates")
+    # Only texts with such lines are split again.
+    texts = lookup_side(stored(wanted.select("row").distinct(), "line-templates"))
+    again = _lines(docs.join(texts, F.xxhash64(docs["doc_id"], docs[text]) == texts["row"], "left_semi"), *rules)
+    inside = stored(again.select("leaf", "row", "at", "line").join(wanted, ["row", "at"]), "line-templates")
     general = follow_templates(inside, depth, min_documents, similarity)
     return keys.join(exact, "full", "left_semi").select("row", "at").union(general)
 
@@ -116,9 +122,13 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", **rules: float) ->
     stay. A NULL text stays NULL. Other columns pass through unchanged; a column
     ``dropped_lines`` is replaced.
     """
-    gone = find_recurring_lines(docs, text, **rules).groupBy("row").agg(F.collect_set("at").alias("_gone"))
+    gone = find_recurring_lines(docs, text, **rules).groupBy(F.col("row").alias("_row")).agg(F.collect_set("at").alias("_gone"))
+    gone = stored(gone, "line-templates")
+    rows = lookup_side(gone.select("_row"))
     marked = with_row(docs, _row=F.xxhash64("doc_id", text), text=text)
-    marked = marked.join(stored(gone, "line-templates").withColumnRenamed("row", "_row"), "_row", "left")
+    # Only texts that lose lines are shuffled.
+    whole = marked.join(rows, "_row", "left_anti").withColumn("_gone", F.lit(None).cast("array<int>"))
+    marked = whole.unionByName(marked.join(rows, "_row", "left_semi").join(gone, "_row"))
     kept = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_gone", i))
     cleaned = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return marked.select(

@@ -181,6 +181,18 @@ def test_templates_share_a_leaf_with_prose(spark):
     assert {r["doc_id"] for r in found.collect() if r["dropped_lines"]} == set(range(8))
 
 
+def test_a_line_needs_one_template_only(spark):
+    # Every line follows the templates of all others, which differ in one word each.
+    words = [f"{'abcdefghij'[i] * 4} {'klmnopqrst'[i] * 4}" for i in range(10)]
+    lines = [f"{w} stands before some of the very same words of this line" for w in words for _ in range(3)]
+    lines += ["aaaa llll stands before some of the very same words of this line", "bbbb kkkk stands before some of the very same words of this line"]
+    inside = spark.createDataFrame([(1, i, i, 0, x) for i, x in enumerate(lines)], "leaf long, row long, class long, at int, line string")
+    found = line_templates.follow_templates(inside, 3, 3, 0.75)
+    assert sorted(r["row"] for r in found.collect()) == list(range(len(lines)))
+    joins = [x for x in found._jdf.queryExecution().optimizedPlan().toString().split("\n") if "array_intersect" in x]
+    assert joins and all("Join LeftSemi" in x for x in joins)
+
+
 def test_prose_that_starts_alike_stays(spark):
     lines = ["It was a dark night", "It was a long road", "It was a quiet house", "It was a dark road to the long house", "It was a long night in the old town"]
     found = line_templates.drop_recurring_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
