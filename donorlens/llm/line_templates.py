@@ -17,41 +17,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from donorlens.llm.common import lookup_side, read_table, stored, with_row
-from donorlens.llm.similarity import near_duplicates
+from donorlens.llm.text_classes import text_classes
 
 VARIABLE = "<*>"
 
 
 def masked(line: Column) -> Column:
     """The line with a mark for every token that has a digit."""
-    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^ ]*[0-9][^ ]*", VARIABLE)).otherwise(line)
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", VARIABLE)).otherwise(line)
 
 
 def _lines(docs: DataFrame, text: str, depth: int, min_tokens: int, long_tokens: int) -> DataFrame:
-    """Lines with a token: their document, position, full hash, leaf, and whether they are long.
+    """Lines with a token: their document, its text's hash, position, full hash, leaf, and whether they are long.
 
     Lines of fewer than ``min_tokens`` tokens have no leaf and keep their digits. The full
     hash of a long line has its digits too: two rows of numbers aren't the same passage.
     """
     # Equal rows get equal decisions, so a hash of the row stands for it. Whole texts are
-    # hashed and cleaned before they are split: what follows runs once per line.
-    cleaned = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09\x0B-\x0D]", " ")
-    rows = docs.select(F.xxhash64("doc_id", text).alias("row"), F.split(cleaned, "\n").alias("raws"))
-    rows = rows.select("row", F.posexplode("raws").alias("at", "raw")).select("row", "at", F.trim("raw").alias("raw"))
-    tokens = F.size(F.split("raw", " "))
-    rows = rows.where("raw != ''").select("row", "at", "raw", tokens.alias("tokens"))
+    # hashed and cleaned before they are split: what follows runs once per line. Every text has
+    # a line; an inner explode would split each text twice, to leave out those without one.
+    cleaned = F.coalesce(text, F.lit(""))
+    for space in "\t\v\f\r":
+        cleaned = F.replace(cleaned, F.lit(space), F.lit(" "))
+    rows = docs.select(F.xxhash64("doc_id", text).alias("row"), F.xxhash64(text).alias("text_id"), F.split(cleaned, "\n").alias("raws"))
+    rows = rows.select("row", "text_id", F.posexplode_outer("raws").alias("at", "raw")).select("row", "text_id", "at", F.trim("raw").alias("raw"))
+    tokens = F.octet_length("raw") - F.octet_length(F.replace("raw", F.lit(" "), F.lit(""))) + 1
+    rows = rows.where("raw != ''").select("row", "text_id", "at", "raw", tokens.alias("tokens"))
     rows = rows.withColumn("line", F.when(F.col("tokens") >= min_tokens, masked(F.col("raw"))).otherwise(F.col("raw")))
     long = F.col("tokens") >= long_tokens
     leaf = F.when(F.col("tokens") >= min_tokens, F.xxhash64("tokens", F.substring_index("line", " ", depth)))
-    return rows.select("row", "at", "line", F.xxhash64(F.when(long, F.col("raw")).otherwise(F.col("line"))).alias("full"), leaf.alias("leaf"), long.alias("long"))
+    return rows.select("row", "text_id", "at", "line", F.xxhash64(F.when(long, F.col("raw")).otherwise(F.col("line"))).alias("full"), leaf.alias("leaf"), long.alias("long"))
 
 
 def _with_class(lines: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """``lines`` with ``class``, which near-duplicate documents share."""
-    classes = near_duplicates(docs.select(F.xxhash64("doc_id", text).alias("doc_id"), text), text)
-    copies = classes.where("doc_id != class_id").select(F.col("doc_id").alias("row"), "class_id").distinct()
-    joined = lines.join(lookup_side(stored(copies, "line-templates")), "row", "left")
-    return joined.withColumn("class", F.coalesce("class_id", "row")).drop("class_id")
+    joined = lines.join(lookup_side(text_classes(docs, text)), "text_id", "left")
+    return joined.withColumn("class", F.coalesce("class_id", "text_id")).drop("text_id", "class_id")
 
 
 def _recurring(lines: DataFrame, key: str, min_documents: int) -> DataFrame:
@@ -126,9 +127,9 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", **rules: float) ->
     gone = stored(gone, "line-templates")
     rows = lookup_side(gone.select("_row"))
     marked = with_row(docs, _row=F.xxhash64("doc_id", text), text=text)
-    # Only texts that lose lines are shuffled.
+    # Only texts that lose lines are shuffled. What they lose grows with the texts, so it is never broadcast.
     whole = marked.join(rows, "_row", "left_anti").withColumn("_gone", F.lit(None).cast("array<int>"))
-    marked = whole.unionByName(marked.join(rows, "_row", "left_semi").join(gone, "_row"))
+    marked = whole.unionByName(marked.join(rows, "_row", "left_semi").join(gone.hint("merge"), "_row"))
     kept = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_gone", i))
     cleaned = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return marked.select(

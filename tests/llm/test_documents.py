@@ -12,7 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from donorlens.llm import decontamination, line_templates, mixing, quality, similarity
+from donorlens.llm import decontamination, line_templates, mixing, quality, similarity, text_classes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, item_id long"
@@ -73,6 +73,14 @@ def test_near_duplicates_match_brute_force(docs):
         assert {got[i]["class_id"] for i in (5, 40, 41)} == {5}
 
 
+def test_text_classes_match_near_duplicates(docs):
+    F = similarity.F
+    texts = docs.where("text IS NOT NULL").select(F.xxhash64("text").alias("doc_id"), "text").distinct()
+    expected = {r["doc_id"]: r["class_id"] for r in similarity.near_duplicates(texts).collect() if r["n_links"]}
+    found = text_classes.text_classes(docs)
+    assert {r["text_id"]: r["class_id"] for r in found.collect()} == expected and len(expected) == 13
+
+
 def test_large_buckets_keep_every_class(spark):
     """Chains of edits, whose ends aren't linked to each other, in buckets far above their limit."""
     rows = []
