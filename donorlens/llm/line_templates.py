@@ -86,9 +86,12 @@ def follow_templates(inside: DataFrame, depth: int, min_documents: int, similari
     # Two shapes that share ``least`` places share one of these, the rarest of each.
     rarest = F.explode(F.expr("slice(shape, 1, size(shape) - least + 1)")).alias("place")
     templates = stored(known.dropDuplicates(["name"]).select(F.col("shape").alias("template"), rarest), "line-templates")
+    # A shape is repeated for each of its places, so places that no template has go first.
+    shared = lookup_side(stored(templates.select("place").distinct(), "line-templates"))
+    rare = others.select("row", "at", "shape", "least", rarest).join(shared, "place", "left_semi")
     # One template is enough, however many are alike.
     near = F.expr("o.place = t.place AND size(array_intersect(template, shape)) >= least")
-    follow = others.select("row", "at", "shape", "least", rarest).alias("o").join(templates.alias("t"), near, "left_semi")
+    follow = rare.alias("o").join(templates.alias("t"), near, "left_semi")
     return known.select("row", "at").union(follow.select("row", "at").distinct())
 
 
